@@ -17,7 +17,10 @@ hold one class only has no finite optimum and predicts that class.
 
 from __future__ import annotations
 
+import logging
 import sys
+import time
+
 import numpy as np
 from pyspark import StorageLevel
 from pyspark import cloudpickle
@@ -30,6 +33,8 @@ from pluvio.plans.shared import BROADCAST_ROW_LIMIT
 # jobs run without installing this package on every executor.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LOG = logging.getLogger(__name__)
+
 SINGLE_CLASS = "single_class"
 CONVERGED = "converged"
 NOT_CONVERGED = "not_converged"
@@ -57,7 +62,7 @@ def _newton_update(batches, m: int):
             hess = np.zeros((m, m))
             for (i, j), v in zip(pairs, h):
                 hess[i, j] = hess[j, i] = v
-            grad = np.asarray(g, dtype=float)
+            grad = np.array(g, dtype=float)
             for k, s in enumerate(sd, start=1):
                 if not s > 0:
                     hess[k, :] = 0.0
@@ -125,7 +130,8 @@ def fit_grouped_logistic(
         groups = coef.count()
         schema = coef.schema
 
-        for _ in range(max_iter):
+        for iteration in range(1, max_iter + 1):
+            started = time.time()
             current = _maybe_broadcast(coef, groups)
             joined = data.join(current.filter(F.col("status") != SINGLE_CLASS), keys)
             z = [
@@ -148,6 +154,7 @@ def fit_grouped_logistic(
             step_input = coef.join(_maybe_broadcast(sums, groups), keys, "left")
             coef = step_input.mapInPandas(lambda it: _newton_update(it, m), schema).checkpoint(eager=True)
             largest = coef.agg(F.max("step")).first()[0]
+            LOG.info("newton step %d: largest change %s (%.2fs)", iteration, largest, time.time() - started)
             if largest is None or largest < tol:
                 break
 

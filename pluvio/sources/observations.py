@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions import present_text, reading
+from pluvio.plans.shared import spread_small_scan
 
 # The 23 observation columns, in the feed's standard order.
 RAW_COLUMNS = (
@@ -114,6 +115,7 @@ def with_source_row_id(spark: SparkSession, path: str, columns=None) -> DataFram
         F.col("_metadata.file_path").alias("_file_path"),
         F.col("_metadata.row_index").alias("_row_index"),
     )
+    located = spread_small_scan(located)
     per_file = located.groupBy("_file_name", "_file_path").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per input file: an unpartitioned running total is cheap here.
     order = Window.orderBy("_file_name", "_file_path").rowsBetween(Window.unboundedPreceding, -1)
@@ -131,4 +133,4 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
     """Raw observations as stored, all 24 columns, schema checked."""
     df = spark.read.parquet(path)
     require_columns(df, (*RAW_COLUMNS, ARRIVAL_COLUMN), "observations")
-    return df.select(*RAW_COLUMNS, ARRIVAL_COLUMN)
+    return spread_small_scan(df.select(*RAW_COLUMNS, ARRIVAL_COLUMN))
