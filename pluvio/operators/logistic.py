@@ -43,41 +43,54 @@ NOT_CONVERGED = "not_converged"
 # binds when a model's classes are (nearly) separable.
 MAX_STEP = 20.0
 
+# Up to this many models, the per-model sums of a step (a few dozen numbers
+# each) are collected and solved on the driver, as MLlib does with its
+# gradients; beyond it the solve itself runs distributed.
+DRIVER_SOLVE_LIMIT = 50_000
+
 
 def _pairs(m: int):
     return [(i, j) for i in range(m) for j in range(i, m)]
 
 
+def newton_step(beta, sd, g, h, m: int):
+    """One Newton step from gradient ``g`` and upper-triangle Hessian ``h``.
+
+    Features with zero spread are held at 0. Returns ``(new beta, largest change)``.
+    """
+    beta = np.asarray(beta, dtype=float)
+    hess = np.zeros((m, m))
+    for (i, j), v in zip(_pairs(m), h):
+        hess[i, j] = hess[j, i] = v
+    grad = np.array(g, dtype=float)
+    for k, s in enumerate(sd, start=1):
+        if not s > 0:
+            hess[k, :] = 0.0
+            hess[:, k] = 0.0
+            hess[k, k] = 1.0
+            grad[k] = 0.0
+    try:
+        delta = np.linalg.solve(hess, grad)
+    except np.linalg.LinAlgError:
+        delta = np.linalg.lstsq(hess, grad, rcond=None)[0]
+    largest = float(np.max(np.abs(delta))) if delta.size else 0.0
+    if largest > MAX_STEP:
+        delta = delta * (MAX_STEP / largest)
+        largest = MAX_STEP
+    return beta + delta, largest
+
+
 def _newton_update(batches, m: int):
-    pairs = _pairs(m)
     for pdf in batches:
         betas = []
         steps = []
         for beta, sd, g, h, status in zip(pdf["beta"], pdf["sd"], pdf["_g"], pdf["_h"], pdf["status"]):
-            beta = np.asarray(beta, dtype=float)
             if status == SINGLE_CLASS or g is None or h is None:
-                betas.append(beta)
+                betas.append(np.asarray(beta, dtype=float))
                 steps.append(0.0)
                 continue
-            hess = np.zeros((m, m))
-            for (i, j), v in zip(pairs, h):
-                hess[i, j] = hess[j, i] = v
-            grad = np.array(g, dtype=float)
-            for k, s in enumerate(sd, start=1):
-                if not s > 0:
-                    hess[k, :] = 0.0
-                    hess[:, k] = 0.0
-                    hess[k, k] = 1.0
-                    grad[k] = 0.0
-            try:
-                delta = np.linalg.solve(hess, grad)
-            except np.linalg.LinAlgError:
-                delta = np.linalg.lstsq(hess, grad, rcond=None)[0]
-            largest = float(np.max(np.abs(delta))) if delta.size else 0.0
-            if largest > MAX_STEP:
-                delta = delta * (MAX_STEP / largest)
-                largest = MAX_STEP
-            betas.append(beta + delta)
+            new_beta, largest = newton_step(beta, sd, g, h, m)
+            betas.append(new_beta)
             steps.append(largest)
         yield pdf.drop(columns=["_g", "_h"]).assign(beta=betas, step=steps)
 
@@ -86,6 +99,74 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROW_LIMIT else df
 
 
+def _step_sums(data: DataFrame, keys, dim: int):
+    """A function from the current coefficient table to per-model gradient and Hessian sums."""
+    m = dim + 1
+    x = [F.col("_x")[k] for k in range(dim)]
+
+    def sums(coef: DataFrame, broadcast: bool) -> DataFrame:
+        current = coef.filter(F.col("status") != SINGLE_CLASS).select(*keys, "mu", "sd", "beta")
+        joined = data.join(F.broadcast(current) if broadcast else current, keys)
+        z = [
+            F.when(F.col("sd")[k] > 0, (x[k] - F.col("mu")[k]) / F.col("sd")[k]).otherwise(F.lit(0.0))
+            for k in range(dim)
+        ]
+        u = [F.lit(1.0), *z]
+        eta = F.col("beta")[0]
+        for k in range(1, m):
+            eta = eta + F.col("beta")[k] * u[k]
+        rows = joined.select(*keys, "_y", F.array(*u).alias("_u"), eta.alias("_eta"))
+        rows = rows.withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta"))))
+        resid = F.col("_y") - F.col("_p")
+        weight = F.col("_p") * (F.lit(1.0) - F.col("_p"))
+        return rows.groupBy(*keys).agg(
+            F.array(*[F.sum(resid * F.col("_u")[i]) for i in range(m)]).alias("_g"),
+            F.array(*[F.sum(weight * F.col("_u")[i] * F.col("_u")[j]) for i, j in _pairs(m)]).alias("_h"),
+        )
+
+    return sums
+
+
+def _iterate_on_driver(spark, coef: DataFrame, step_sums, keys, m: int, max_iter: int, tol: float) -> DataFrame:
+    """Newton steps with one aggregation job each; the small coefficient table lives on the driver."""
+    schema = coef.schema
+    state = {tuple(r[k] for k in keys): r.asDict() for r in coef.collect()}
+    current = coef
+    for iteration in range(1, max_iter + 1):
+        started = time.time()
+        sums = {tuple(r[k] for k in keys): (r["_g"], r["_h"]) for r in step_sums(current, True).collect()}
+        largest = 0.0
+        for key, row in state.items():
+            if row["status"] == SINGLE_CLASS or key not in sums:
+                row["step"] = 0.0
+                continue
+            beta, change = newton_step(row["beta"], row["sd"], *sums[key], m)
+            row["beta"] = [float(b) for b in beta]
+            row["step"] = change
+            largest = max(largest, change)
+        current = spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in state.values()], schema)
+        LOG.info("newton step %d: largest change %s (%.2fs)", iteration, largest, time.time() - started)
+        if largest < tol:
+            break
+    return current
+
+
+def _iterate_distributed(coef: DataFrame, step_sums, keys, m: int, groups: int, max_iter: int,
+                         tol: float) -> DataFrame:
+    """Newton steps for very many models: the solves run in tasks, the table is checkpointed."""
+    schema = coef.schema
+    for iteration in range(1, max_iter + 1):
+        started = time.time()
+        sums = step_sums(coef, groups <= BROADCAST_ROW_LIMIT)
+        step_input = coef.join(_maybe_broadcast(sums, groups), keys, "left")
+        coef = step_input.mapInPandas(lambda it: _newton_update(it, m), schema).checkpoint(eager=True)
+        largest = coef.agg(F.max("step")).first()[0]
+        LOG.info("newton step %d: largest change %s (%.2fs)", iteration, largest, time.time() - started)
+        if largest is None or largest < tol:
+            break
+    return coef
+
+
 def fit_grouped_logistic(
     train: DataFrame,
     keys,
@@ -128,35 +209,11 @@ def fit_grouped_logistic(
             F.when(single, F.lit(SINGLE_CLASS)).otherwise(F.lit(NOT_CONVERGED)).alias("status"),
         ).checkpoint(eager=True)
         groups = coef.count()
-        schema = coef.schema
-
-        for iteration in range(1, max_iter + 1):
-            started = time.time()
-            current = _maybe_broadcast(coef, groups)
-            joined = data.join(current.filter(F.col("status") != SINGLE_CLASS), keys)
-            z = [
-                F.when(F.col("sd")[k] > 0, (x[k] - F.col("mu")[k]) / F.col("sd")[k]).otherwise(F.lit(0.0))
-                for k in range(dim)
-            ]
-            u = [F.lit(1.0), *z]
-            eta = u[0] * F.col("beta")[0]
-            for k in range(1, m):
-                eta = eta + F.col("beta")[k] * u[k]
-            rows = joined.select(*keys, "_y", F.array(*u).alias("_u"), eta.alias("_eta"))
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta")))
-            rows = rows.withColumn("_p", p)
-            resid = F.col("_y") - F.col("_p")
-            weight = F.col("_p") * (F.lit(1.0) - F.col("_p"))
-            sums = rows.groupBy(*keys).agg(
-                F.array(*[F.sum(resid * F.col("_u")[i]) for i in range(m)]).alias("_g"),
-                F.array(*[F.sum(weight * F.col("_u")[i] * F.col("_u")[j]) for i, j in _pairs(m)]).alias("_h"),
-            )
-            step_input = coef.join(_maybe_broadcast(sums, groups), keys, "left")
-            coef = step_input.mapInPandas(lambda it: _newton_update(it, m), schema).checkpoint(eager=True)
-            largest = coef.agg(F.max("step")).first()[0]
-            LOG.info("newton step %d: largest change %s (%.2fs)", iteration, largest, time.time() - started)
-            if largest is None or largest < tol:
-                break
+        step_sums = _step_sums(data, keys, dim)
+        if groups <= DRIVER_SOLVE_LIMIT:
+            coef = _iterate_on_driver(data.sparkSession, coef, step_sums, keys, m, max_iter, tol)
+        else:
+            coef = _iterate_distributed(coef, step_sums, keys, m, groups, max_iter, tol)
 
         sd = F.col("sd")
         beta = F.col("beta")
