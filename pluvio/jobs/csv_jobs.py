@@ -74,3 +74,16 @@ def raw_csv_to_clean_csv(spark: SparkSession, path: str, output: str):
     clean = clean_weather(typed, extra_missing=F.col("_extra_missing"), keys=("file_name", "row_id"))
     write_clean_csv(clean, output, partition_by=["file_name"])
     return clean, raw_csv.rejected_raw_files(lines)
+
+
+# DuckDB statement of drop_header_rows over the clean_lines table.
+LINES_WITHOUT_HEADERS_SQL = r"""
+WITH lines AS (
+  SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS line FROM clean_lines
+), headers AS (
+  SELECT file_name, line AS header FROM lines WHERE line_no = 0
+)
+SELECT l.file_name, l.line_no, l.line
+FROM lines l LEFT JOIN headers h USING (file_name)
+WHERE l.line IS DISTINCT FROM h.header
+"""

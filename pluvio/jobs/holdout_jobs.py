@@ -72,3 +72,84 @@ def approx_p_rain_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdout_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, whether all experiments were scored on the same holdout rows."""
     return reports.holdout_consistency(_scored(spark, tables_dir), _specs(spark, tables_dir))
+
+
+# DuckDB statements of what the reports above return, over the same tables.
+_COUNTS_SQL = """
+WITH scored AS (
+  SELECT DISTINCT ON (run_id, spec_id, row_id) run_id, spec_id, row_id, label, prediction
+  FROM scored_holdouts
+), counts AS (
+  SELECT run_id, spec_id,
+         CAST(count(*) FILTER (WHERE label = 0 AND prediction = 0) AS BIGINT) AS tn,
+         CAST(count(*) FILTER (WHERE label = 0 AND prediction = 1) AS BIGINT) AS fp,
+         CAST(count(*) FILTER (WHERE label = 1 AND prediction = 0) AS BIGINT) AS fn,
+         CAST(count(*) FILTER (WHERE label = 1 AND prediction = 1) AS BIGINT) AS tp
+  FROM scored GROUP BY run_id, spec_id
+), scores AS (
+  SELECT c.run_id, c.spec_id, s.model, s.target, s.feature_set, c.tn, c.fp, c.fn, c.tp,
+         CASE WHEN c.tn + c.fp > 0 THEN 2.0 * c.tn / (2 * c.tn + c.fp + c.fn) END AS f1
+  FROM counts c LEFT JOIN experiment_specs s USING (spec_id)
+)
+"""
+
+CONFUSION_CELLS_SQL = _COUNTS_SQL + """
+SELECT run_id, spec_id, actual, predicted, n FROM (
+  SELECT run_id, spec_id, CAST(0.0 AS DOUBLE) AS actual, CAST(0.0 AS DOUBLE) AS predicted, tn AS n FROM counts
+  UNION ALL SELECT run_id, spec_id, 0.0, 1.0, fp FROM counts
+  UNION ALL SELECT run_id, spec_id, 1.0, 0.0, fn FROM counts
+  UNION ALL SELECT run_id, spec_id, 1.0, 1.0, tp FROM counts)
+"""
+
+F1_BY_LABEL_SQL = _COUNTS_SQL + """
+SELECT run_id, spec_id, label, actual, predicted, correct,
+       CASE WHEN actual > 0 THEN 2.0 * correct / (actual + predicted) END AS f1
+FROM (
+  SELECT run_id, spec_id, CAST(0.0 AS DOUBLE) AS label, tn + fp AS actual, tn + fn AS predicted, tn AS correct FROM counts
+  UNION ALL
+  SELECT run_id, spec_id, 1.0, fn + tp, fp + tp, tp FROM counts)
+"""
+
+HOLDOUT_SCORES_SQL = _COUNTS_SQL + "SELECT * FROM scores"
+
+ALWAYS_DRY_BASELINE_SQL = _COUNTS_SQL + """
+SELECT run_id, spec_id, f1,
+       CASE WHEN tn + fp > 0 THEN 2.0 * (tn + fp) / (2 * (tn + fp) + fn + tp) END AS baseline_f1,
+       f1 - CASE WHEN tn + fp > 0 THEN 2.0 * (tn + fp) / (2 * (tn + fp) + fn + tp) END AS lift
+FROM scores
+"""
+
+POOLED_CONFUSION_SQL = _COUNTS_SQL + """
+SELECT spec_id, tn, fp, fn, tp,
+       CASE WHEN tn + fp > 0 THEN 2.0 * tn / (2 * tn + fp + fn) END AS f1_dry,
+       CASE WHEN fn + tp > 0 THEN 2.0 * tp / (2 * tp + fn + fp) END AS f1_rain
+FROM (
+  SELECT e.spec_id,
+         CAST(coalesce(sum(s.tn), 0) AS BIGINT) AS tn, CAST(coalesce(sum(s.fp), 0) AS BIGINT) AS fp,
+         CAST(coalesce(sum(s.fn), 0) AS BIGINT) AS fn, CAST(coalesce(sum(s.tp), 0) AS BIGINT) AS tp
+  FROM experiment_specs e LEFT JOIN scores s USING (spec_id) GROUP BY e.spec_id)
+"""
+
+SCORE_SPREAD_SQL = _COUNTS_SQL + """
+SELECT e.spec_id, e.model, e.feature_set, e.target,
+       CAST(count(s.run_id) AS BIGINT) AS runs, CAST(count(s.f1) AS BIGINT) AS scored,
+       avg(s.f1) AS mean_f1, min(s.f1) AS min_f1, max(s.f1) AS max_f1
+FROM experiment_specs e LEFT JOIN scores s USING (spec_id)
+GROUP BY e.spec_id, e.model, e.feature_set, e.target
+"""
+
+HOLDOUT_CONSISTENCY_SQL = """
+WITH scored AS (SELECT DISTINCT run_id, spec_id, row_id FROM scored_holdouts),
+run_specs AS (SELECT run_id, count(DISTINCT spec_id) AS specs FROM scored GROUP BY run_id),
+per_row AS (SELECT run_id, row_id, count(*) AS n FROM scored GROUP BY run_id, row_id),
+known AS (SELECT run_id, count(DISTINCT spec_id) AS k FROM scored
+          WHERE spec_id IN (SELECT spec_id FROM experiment_specs) GROUP BY run_id)
+SELECT r.run_id, CAST(r.specs AS BIGINT) AS specs,
+       CAST(count(*) AS BIGINT) AS holdout_rows,
+       CAST(count(*) FILTER (WHERE p.n = r.specs) AS BIGINT) AS shared_rows,
+       count(*) FILTER (WHERE p.n = r.specs) = count(*) AS same_holdout,
+       CAST((SELECT count(DISTINCT spec_id) FROM experiment_specs) - coalesce(max(k.k), 0) AS BIGINT)
+         AS missing_specs
+FROM run_specs r JOIN per_row p USING (run_id) LEFT JOIN known k USING (run_id)
+GROUP BY r.run_id, r.specs
+"""

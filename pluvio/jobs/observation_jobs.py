@@ -199,3 +199,44 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return clean.select("row_id", F.inline(entries), *LABEL_COLUMNS)
 
+
+
+# DuckDB statements of what some jobs above return, over the same tables.
+_NA_TOKENS_SQL = (
+    "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'NULL', 'null', 'None', '<NA>', "
+    "'#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')"
+)
+_DECIMAL_SQL = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _reading_sql(column: str) -> str:
+    text = f"regexp_replace(\"{column}\", '^\\s+|\\s+$', '', 'g')"
+    return (
+        f"CASE WHEN \"{column}\" IS NULL OR \"{column}\" IN {_NA_TOKENS_SQL} THEN NULL "
+        f"WHEN regexp_full_match({text}, {_DECIMAL_SQL}) THEN TRY_CAST({text} AS DOUBLE) END"
+    )
+
+
+def _typed_sql(column: str) -> str:
+    from pluvio.sources.observations import NUMERIC_COLUMNS
+
+    if column in NUMERIC_COLUMNS:
+        return _reading_sql(column)
+    return f"CASE WHEN \"{column}\" IS NULL OR \"{column}\" IN {_NA_TOKENS_SQL} THEN NULL ELSE \"{column}\" END"
+
+
+MISSING_BY_COLUMN_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE ({_typed_sql(c)}) IS NULL) AS BIGINT) AS missing, "
+    f"CAST(count(*) AS BIGINT) AS rows, "
+    f"CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE ({_typed_sql(c)}) IS NULL) / count(*) END AS missing_share "
+    f"FROM observations"
+    for c in RAW_COLUMNS
+)
+
+LABEL_TEXT_COUNTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS label_column, raw_text, n, code, coalesce(code IN (0.0, 1.0), false) AS valid FROM (
+      SELECT "{c}" AS raw_text, CAST(count(*) AS BIGINT) AS n,
+             CASE WHEN "{c}" = 'Yes' THEN 1.0 WHEN "{c}" = 'No' THEN 0.0 ELSE {_reading_sql(c)} END AS code
+      FROM observations GROUP BY "{c}")"""
+    for c in ("RainToday", "RainTomorrow")
+)

@@ -1,7 +1,21 @@
-"""DuckDB SQL stating what some queries return, used to check the Spark jobs.
+"""DuckDB SQL stating what some jobs return, used to check the Spark jobs.
 
 Tables are visible as views under their names (observations, clean_lines,
-scored_holdouts, experiment_specs, feature_sets, ...).
+scored_holdouts, experiment_specs, ...). Each statement lives beside its job;
+this module only gathers them by job name.
 """
 
-QUERIES: dict = {}
+from pluvio.jobs import csv_jobs, holdout_jobs, observation_jobs
+
+QUERIES = {
+    "confusion_matrix": holdout_jobs.CONFUSION_CELLS_SQL,
+    "f_measure": holdout_jobs.F1_BY_LABEL_SQL,
+    "holdout_scores": holdout_jobs.HOLDOUT_SCORES_SQL,
+    "always_dry_baseline": holdout_jobs.ALWAYS_DRY_BASELINE_SQL,
+    "pooled_confusion": holdout_jobs.POOLED_CONFUSION_SQL,
+    "score_summary_across_runs": holdout_jobs.SCORE_SPREAD_SQL,
+    "holdout_consistency": holdout_jobs.HOLDOUT_CONSISTENCY_SQL,
+    "null_audit_raw": observation_jobs.MISSING_BY_COLUMN_SQL,
+    "label_text_audit": observation_jobs.LABEL_TEXT_COUNTS_SQL,
+    "drop_header_rows": csv_jobs.LINES_WITHOUT_HEADERS_SQL,
+}
