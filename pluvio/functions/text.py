@@ -50,16 +50,46 @@ NA_TOKENS = (
 # leading point), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed around a field before it is judged.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+# Characters a plain decimal number may contain.
+DECIMAL_ALPHABET = "0123456789.+-eE"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The same rules as SQL text: typing wide tables builds one expression per
+# column in the JVM instead of a tree of Python-side calls.
+_NA_LIST_SQL = ", ".join(_sql_text(t) for t in NA_TOKENS)
+_WHITE_SPACE_SQL = "' \\t\\n\\r\\u000B\\u000C'"
+
+
+def decimal_sql(name: str) -> str:
+    """SQL text of :func:`parse_decimal` applied to column ``name``."""
+    t = f"btrim(`{name}`, {_WHITE_SPACE_SQL})"
+    return f"CASE WHEN translate({t}, '{DECIMAL_ALPHABET}', '') = '' THEN try_cast({t} AS DOUBLE) END"
+
+
+def present_text_sql(name: str) -> str:
+    """SQL text of :func:`present_text` applied to column ``name``."""
+    return f"CASE WHEN `{name}` NOT IN ({_NA_LIST_SQL}) THEN `{name}` END"
+
+
+def label_code_sql(name: str) -> str:
+    """SQL text of :func:`label_code` applied to column ``name``."""
+    return f"CASE WHEN `{name}` = 'Yes' THEN 1.0D WHEN `{name}` = 'No' THEN 0.0D ELSE {decimal_sql(name)} END"
+
+
 def strip_space(c: Column | str) -> Column:
     """Remove white space (not only blanks) around a text."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_na_text(c: Column | str) -> Column:
@@ -69,9 +99,11 @@ def is_na_text(c: Column | str) -> Column:
 
 
 def present_text(c: Column | str) -> Column:
-    """The text itself, or null when it is missing."""
+    """The text itself, or null when it is missing (null stays null)."""
+    if isinstance(c, str):
+        return F.expr(present_text_sql(c))
     c = _col(c)
-    return F.when(~is_na_text(c), c)
+    return F.when(~c.isin(*NA_TOKENS), c)
 
 
 def parse_decimal(c: Column | str) -> Column:
@@ -79,8 +111,13 @@ def parse_decimal(c: Column | str) -> Column:
 
     ``12,5``, ``1O.4``, ``--``, ``NaN`` and every NA token give null.
     """
+    if isinstance(c, str):
+        return F.expr(decimal_sql(c))
     t = strip_space(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    # Within this alphabet Spark's double cast accepts exactly the decimal
+    # syntax of DECIMAL_PATTERN (an empty text casts to null), and a character
+    # check is far cheaper than a regular expression per field.
+    return F.when(F.translate(t, DECIMAL_ALPHABET, "") == "", t.try_cast("double"))
 
 
 def parse_decimal_or_nan(c: Column | str) -> Column:
@@ -96,8 +133,12 @@ def parse_whole_number(c: Column | str) -> Column:
 
 
 def reading(c: Column | str) -> Column:
-    """A numeric observation field: NA tokens and unreadable text give null."""
-    return parse_decimal(present_text(c))
+    """A numeric observation field: NA tokens and unreadable text give null.
+
+    No NA token is a decimal number (each holds a letter or ``#``, or is
+    empty), so the decimal test alone rejects them.
+    """
+    return parse_decimal(c)
 
 
 def label_code(c: Column | str) -> Column:
@@ -106,11 +147,13 @@ def label_code(c: Column | str) -> Column:
     Any other present text gives its value as a decimal number, else null, so
     ``yes`` and `` Yes`` give null while ``1`` gives 1.0.
     """
+    if isinstance(c, str):
+        return F.expr(label_code_sql(c))
     c = _col(c)
     return (
         F.when(c == "Yes", F.lit(1.0))
         .when(c == "No", F.lit(0.0))
-        .otherwise(parse_decimal(present_text(c)))
+        .otherwise(parse_decimal(c))
     )
 
 

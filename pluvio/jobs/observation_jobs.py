@@ -25,7 +25,7 @@ from pluvio.operators.cleaning import (
 from pluvio.operators.splits import grouped_split, keyed_split, random_split, split_balance
 from pluvio.plans.shared import shared_path
 from pluvio.plans.study import feature_set_order, feature_set_columns
-from pluvio.sources.clean_csv import FEATURE_COLUMNS, LABEL_COLUMNS
+from pluvio.sources.clean_csv import CLEAN_COLUMNS, FEATURE_COLUMNS, LABEL_COLUMNS
 from pluvio.sources.observations import (
     ARRIVAL_COLUMN,
     RAW_COLUMNS,
@@ -85,8 +85,19 @@ def clean_weather_job(spark: SparkSession, tables_dir: str, output: str | None =
     earlier output there is replaced.
     """
     clean = modelling_table(spark, tables_dir)
-    write_clean_csv(clean, output or shared_path(spark, "clean_weather_csv"))
-    return clean
+    path = output or shared_path(spark, "clean_weather_csv")
+    write_clean_csv(clean, path)
+    return read_clean_csv_folder(spark, path)
+
+
+def read_clean_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV folder written by the cleaning job, read back with its declared schema.
+
+    Doubles are written in their shortest round-trip form, so the values read
+    back are exactly the values computed.
+    """
+    schema = "row_id bigint, " + ", ".join(f"{c} double" for c in CLEAN_COLUMNS[1:])
+    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
 
 
 def preview_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
