@@ -193,15 +193,18 @@ def stream_upsert_station_day(spark: SparkSession, source: str, output: str, che
 
 
 def stream_windowed_station_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                                   glob: str | None = None, late_limit: str = "8 days") -> DataFrame:
+                                   glob: str | None = None, late_limit: str = "8 days",
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily observation counts per station with a watermark that drops too-late rows.
 
     Event time is the observation's day (``Date`` as ``YYYY-MM-DD``). As rows
     arrive, the watermark trails the newest day seen by ``late_limit``; a row
     for a day older than that arrives too late and is not counted, and the
-    state of closed days is released.
+    state of closed days is released. The watermark advances between
+    micro-batches; ``max_files_per_trigger`` bounds how many arriving files
+    one batch takes.
     """
-    stream = read_stream(spark, source, RAW_SCHEMA_DDL, glob)
+    stream = read_stream(spark, source, RAW_SCHEMA_DDL, glob, max_files_per_trigger)
     day = F.when(
         F.col("Date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
         F.to_timestamp(F.try_to_date(F.col("Date"), "yyyy-MM-dd")),
