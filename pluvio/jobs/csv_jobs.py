@@ -29,6 +29,16 @@ def clean_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_csv.clean_line_rejects(read_table(spark, tables_dir, "clean_lines"))
 
 
+def rejected_clean_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean hand-off files rejected whole: reason, bad lines, the first one, data lines."""
+    return clean_csv.rejected_clean_files(read_table(spark, tables_dir, "clean_lines"))
+
+
+def rejected_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw observation files rejected whole: missing columns or lines longer than the header."""
+    return raw_csv.rejected_raw_files(read_table(spark, tables_dir, "raw_lines"))
+
+
 def raw_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw-file lines that are not well-formed data rows, with the reason."""
     return raw_csv.raw_line_rejects(read_table(spark, tables_dir, "raw_lines"))

@@ -7,6 +7,9 @@ Logistic experiments are fitted together; trees and forests through MLlib.
 
 from __future__ import annotations
 
+import logging
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from pluvio.plans import study
 from pluvio.plans.study import Spec
 from pluvio.sources.clean_csv import CLEAN_COLUMNS, FEATURE_COLUMNS, parse_clean_lines
 
+LOG = logging.getLogger(__name__)
+
 SCORE_COLUMNS = ("model", "target", "feature_set", "n_test", "tn", "fp", "fn", "tp", "f1")
 
 
@@ -110,11 +115,14 @@ def station_holdout_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def per_station_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One rain-tomorrow logistic model per station, trained and tested on its own rows."""
-    rows = keyed_split(station_rows(spark, tables_dir))
-    specs = [Spec(1, "logistic", "all", FEATURE_COLUMNS, "rain_tomorrow")]
-    run = study.run_logistic(rows, specs, group_cols=("station",))
-    counts = confusion_counts(run.scored, ["station"])
-    return score_row(counts, ["station"])
+    rows = keyed_split(station_rows(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        specs = [Spec(1, "logistic", "all", FEATURE_COLUMNS, "rain_tomorrow")]
+        run = study.run_logistic(rows, specs, group_cols=("station",))
+        counts = confusion_counts(run.scored, ["station"])
+        return score_row(counts, ["station"]).checkpoint(eager=True)
+    finally:
+        rows.unpersist()
 
 
 def _tree_specs(spark, tables_dir, models=("tree", "forest")) -> list:
@@ -212,29 +220,60 @@ def clean_file_rows(lines: DataFrame) -> DataFrame:
     return rows.withColumn("split", keyed_side(key))
 
 
-def clean_file_study(spark: SparkSession, lines: DataFrame, feature_sets: DataFrame | None = None):
+def left_out_rows(rows: DataFrame, specs) -> DataFrame:
+    """Per spec: typed rows, and rows left out of its fit (a feature or the target unusable)."""
+    wide = rows.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(~study.usable_for(s)).alias(f"spec_{s.spec_id}") for s in specs],
+    )
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(s.spec_id).cast("bigint").alias("spec_id"),
+                F.lit(s.feature_set).alias("feature_set"),
+                F.lit(s.target).alias("target"),
+                F.col(f"spec_{s.spec_id}").alias("left_out"),
+            )
+            for s in specs
+        ]
+    )
+    return wide.select(F.inline(cells), "rows")
+
+
+def clean_file_study(spark: SparkSession, lines: DataFrame, feature_sets: DataFrame | None = None) -> dict:
     """The logistic part of the study from clean hand-off lines.
 
-    Returns ``(audit, scores, comparison)``: the null audit of the typed
-    table, every fit's scores with the rows it left out, and the feature
-    comparison.
+    Returns a dict of DataFrames: ``null_audit`` of the typed table,
+    ``left_out`` rows per fit, ``scores`` of every fit and the feature
+    ``comparison``.
     """
     columns = study.feature_set_columns(feature_sets)
     order = study.feature_set_order(feature_sets)
     rows = clean_file_rows(lines)
-    audit = null_counts(rows, CLEAN_COLUMNS, floating=CLEAN_COLUMNS[1:])
     specs = _logistic_specs(columns, order, ("rain_today", "rain_tomorrow"))
     scores = study.run_specs(spark, rows, specs, keys=("file_name", "line_no"))
-    comparison = study.feature_comparison(scores, order)
-    return audit, scores, comparison
+    return {
+        "null_audit": null_counts(rows, CLEAN_COLUMNS, floating=CLEAN_COLUMNS[1:]),
+        "left_out": left_out_rows(rows, specs),
+        "scores": scores,
+        "comparison": study.feature_comparison(scores, order),
+    }
 
 
 def clean_file_logistic_study(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Twelve logistic fits from the clean hand-off lines, reported per feature set."""
-    _, _, comparison = clean_file_study(
+    """Twelve logistic fits from the clean hand-off lines, reported per feature set.
+
+    The null audit of the typed table and the rows each fit leaves out are
+    reported in the log (one and twelve rows) before the comparison is returned.
+    """
+    report = clean_file_study(
         spark, clean_lines_table(spark, tables_dir), read_table(spark, tables_dir, "feature_sets")
     )
-    return comparison
+    LOG.info("null audit of the hand-off rows: %s", report["null_audit"].first().asDict())
+    for r in report["left_out"].collect():
+        LOG.info("spec %s (%s, %s) leaves out %s of %s rows", r["spec_id"], r["feature_set"], r["target"],
+                 r["left_out"], r["rows"])
+    return report["comparison"]
 
 
 def rain_prediction_study(spark: SparkSession, clean_csv_path: str, experiment_specs: DataFrame,

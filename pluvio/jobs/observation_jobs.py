@@ -6,6 +6,8 @@ Every job takes the Spark session and the folder that holds the tables
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,11 +83,12 @@ def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_weather_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The whole cleaning job: writes the modelling table as a CSV folder and returns it.
 
-    ``output`` defaults to a fixed folder under the shared checkpoint folder;
-    earlier output there is replaced.
+    ``output`` defaults to a folder under the shared checkpoint folder named
+    after the source folder; earlier output there is replaced.
     """
     clean = modelling_table(spark, tables_dir)
-    path = output or shared_path(spark, "clean_weather_csv")
+    tag = hashlib.md5(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    path = output or shared_path(spark, "clean_weather_csv", tag)
     write_clean_csv(clean, path)
     return read_clean_csv_folder(spark, path)
 

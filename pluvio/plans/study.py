@@ -133,11 +133,16 @@ def spec_table(spark: SparkSession, specs) -> DataFrame:
     )
 
 
+def usable_for(spec) -> "F.Column":
+    """True for rows a spec can use: target 0.0 or 1.0, no feature null or NaN."""
+    return _usable(spec.columns, spec.target)
+
+
 def _usable(columns, target: str):
     ok = F.col(target).isin(0.0, 1.0)
     for c in columns:
         ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-    return ok
+    return F.coalesce(ok, F.lit(False))
 
 
 def experiment_rows(base: DataFrame, specs, dim: int, keys=("row_id",), group_cols=()) -> DataFrame:
