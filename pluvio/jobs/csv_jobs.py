@@ -72,8 +72,9 @@ def raw_csv_to_clean_csv(spark: SparkSession, path: str, output: str):
     """The first script on CSV files: raw files by header to the clean CSV hand-off.
 
     Extra columns a file carries take part in the missing-value filter. The
-    clean table is written under ``output`` (one folder per source file, row
-    id first, replacing earlier output) and returned with the rejected files.
+    clean table is written as a new version under ``output`` (one folder per
+    source file, row id first; the newest version replaces earlier ones for
+    readers) and returned with the rejected files.
     """
     lines = read_text_lines(spark, path)
     bound = raw_csv.bound_raw_rows(lines)

@@ -84,13 +84,13 @@ def clean_weather_job(spark: SparkSession, tables_dir: str, output: str | None =
     """The whole cleaning job: writes the modelling table as a CSV folder and returns it.
 
     ``output`` defaults to a folder under the shared checkpoint folder named
-    after the source folder; earlier output there is replaced.
+    after the source folder. Each run adds a new version there, which replaces
+    the earlier ones for readers; the returned table is the version written.
     """
     clean = modelling_table(spark, tables_dir)
     tag = hashlib.md5(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    path = output or shared_path(spark, "clean_weather_csv", tag)
-    write_clean_csv(clean, path)
-    return read_clean_csv_folder(spark, path)
+    folder = output or shared_path(spark, "clean_weather_csv", tag)
+    return read_clean_csv_folder(spark, write_clean_csv(clean, folder))
 
 
 def read_clean_csv_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.functions import NA_TOKENS, label_code, station_name, strip_space
-from pluvio.plans.shared import join_small
+from pluvio.plans.shared import join_small, new_version_name
 from pluvio.sources.clean_csv import CLEAN_COLUMNS
 from pluvio.sources.observations import ARRIVAL_COLUMN, RAW_COLUMNS, require_columns
 
@@ -81,18 +81,22 @@ def drop_incomplete_rows_keyed(typed: DataFrame, keys, extra_missing=None) -> Da
     return typed.filter(complete).select(*keys, *REQUIRED_COLUMNS)
 
 
-def write_clean_csv(clean: DataFrame, path: str, partition_by=None) -> None:
-    """Write the modelling table as a CSV folder with a header, row id first.
+def write_clean_csv(clean: DataFrame, folder: str, partition_by=None) -> str:
+    """Write the modelling table as a CSV hand-off with a header, row id first.
 
-    Earlier output at ``path`` is replaced. Parts are written in parallel; the
-    folder, not a single file, is the hand-off.
+    Each run writes a new ``version=<time>-<id>`` folder under ``folder`` and
+    returns its path; the newest committed version replaces earlier output for
+    every reader (``pluvio.plans.shared.latest_version``), and nothing earlier is
+    deleted. Parts are written in parallel; the folder is the hand-off.
     """
     ordered = clean.select(*[c for c in clean.columns if c == "row_id"],
                            *[c for c in clean.columns if c != "row_id"])
-    writer = ordered.write.mode("overwrite").option("header", True)
+    path = f"{folder.rstrip('/')}/{new_version_name()}"
+    writer = ordered.write.mode("errorifexists").option("header", True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+    return path
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:

@@ -77,3 +77,30 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def committed_folders(spark: SparkSession, pattern: str) -> list:
+    """Folders matching a glob whose write job committed (they hold ``_SUCCESS``), sorted.
+
+    Listing goes through the Hadoop file system of the path, so it works for
+    any store the cluster reads.
+    """
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(pattern.rstrip("/") + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(marker) or []
+    return sorted(str(s.getPath().getParent().toString()) for s in statuses)
+
+
+def new_version_name() -> str:
+    """A folder name that sorts after every earlier one: UTC time plus a random suffix."""
+    import datetime
+
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"version={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest committed ``version=...`` folder under ``folder``, if any."""
+    found = committed_folders(spark, folder.rstrip("/") + "/version=*")
+    return found[-1] if found else None

@@ -7,8 +7,9 @@ and writes durable output:
 * appends go to a file sink, which records committed batches so a restart
   neither loses nor repeats rows;
 * running results (counts, merged tables) are written per micro-batch into
-  ``epoch=<batch id>`` folders, replaced whole if a batch is replayed after a
-  failure; readers take the newest epoch of each key.
+  ``epoch=<batch id>/attempt=<id>`` folders; a batch replayed after a failure
+  writes another attempt, and readers take one committed attempt per batch
+  and the newest batch of each key. Nothing is deleted.
 
 ``run_available`` processes everything present and stops, which is how a
 scheduled job (or a test) drives these streams; the same queries also run
@@ -17,12 +18,16 @@ continuously with a processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions import label_code, station_name
 from pluvio.operators.cleaning import REQUIRED_COLUMNS, is_missing_text
 from pluvio.operators.metrics import confusion_counts, dry_f1
+from pluvio.plans.shared import committed_folders
 from pluvio.sources.observations import ARRIVAL_COLUMN, RAW_COLUMNS, RAW_SCHEMA_DDL, typed_column
 
 SCORED_SCHEMA_DDL = (
@@ -51,24 +56,46 @@ def run_available(writer, checkpoint: str) -> None:
 
 def _epoch_writer(output: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+        # A replayed batch writes a new attempt folder; nothing is deleted.
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(f"{output}/epoch={epoch_id}/attempt={attempt}")
 
     return write
 
 
+def committed_epochs(spark: SparkSession, output: str) -> dict:
+    """``epoch -> folder`` of one committed attempt per micro-batch.
+
+    Every committed attempt of a batch holds the same rows (a replay reads the
+    same offsets from the same state), so the first one in name order is taken.
+    """
+    chosen = {}
+    for folder in committed_folders(spark, f"{output.rstrip('/')}/epoch=*/attempt=*"):
+        epoch = int(re.search(r"epoch=(\d+)", folder).group(1))
+        chosen.setdefault(epoch, folder)
+    return chosen
+
+
 def latest_by_key(spark: SparkSession, output: str, keys, schema: str) -> DataFrame:
-    """The newest epoch's row for every key of an epoch-versioned output folder."""
-    try:
-        versions = spark.read.parquet(output)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return spark.createDataFrame([], schema)
-        raise
+    """The newest batch's row for every key of an epoch-versioned output folder.
+
+    The newest version of a key is found with a ``max`` over
+    ``(epoch, row)`` per key, which Spark combines in every task.
+    """
+    epochs = committed_epochs(spark, output)
+    if not epochs:
+        return spark.createDataFrame([], schema)
+    versions = spark.read.schema(schema).parquet(*epochs.values()).withColumn(
+        "epoch", F.regexp_extract(F.col("_metadata.file_path"), r"epoch=(\d+)", 1).cast("bigint")
+    )
+    columns = [c for c in versions.columns if c != "epoch"]
     if not keys:
         newest = versions.agg(F.max("epoch").alias("epoch"))
-        return versions.join(newest, "epoch").drop("epoch")
-    order = Window.partitionBy(*keys).orderBy(F.desc("epoch"))
-    return versions.withColumn("_r", F.row_number().over(order)).filter("_r = 1").drop("_r", "epoch")
+        return versions.join(F.broadcast(newest), "epoch").select(*columns)
+    values = [c for c in columns if c not in keys]
+    packed = F.struct(F.col("epoch"), *[F.col(c) for c in values]).alias("_v")
+    latest = versions.groupBy(*keys).agg(F.max(packed).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*columns)
 
 
 # -- cleaning -----------------------------------------------------------------
