@@ -153,3 +153,40 @@ SELECT r.run_id, CAST(r.specs AS BIGINT) AS specs,
 FROM run_specs r JOIN per_row p USING (run_id) LEFT JOIN known k USING (run_id)
 GROUP BY r.run_id, r.specs
 """
+
+_FEATURE_PIVOT_SQL = _COUNTS_SQL + """
+, runs AS (SELECT DISTINCT run_id FROM scored_holdouts),
+skeleton AS (SELECT r.run_id, f.position, f.feature_set FROM runs r, feature_sets f),
+pivoted AS (
+  SELECT run_id, feature_set,
+         max(f1) FILTER (WHERE target = 'rain_today') AS f1_today,
+         max(f1) FILTER (WHERE target = 'rain_tomorrow') AS f1_tomorrow
+  FROM scores WHERE model = 'logistic' GROUP BY run_id, feature_set
+), comparison AS (
+  SELECT f.run_id, CAST(f.position AS INTEGER) AS position, f.feature_set, p.f1_today, p.f1_tomorrow
+  FROM skeleton f LEFT JOIN pivoted p USING (run_id, feature_set)
+)
+"""
+
+FEATURE_COMPARISON_SQL = _FEATURE_PIVOT_SQL + "SELECT * FROM comparison"
+
+SHORTLIST_SQL = _FEATURE_PIVOT_SQL + """
+SELECT run_id, CAST(rank AS INTEGER) AS rank, position, feature_set, f1 FROM (
+  SELECT run_id, position, feature_set, f1_tomorrow AS f1,
+         row_number() OVER (PARTITION BY run_id ORDER BY f1_tomorrow DESC, position) AS rank
+  FROM comparison WHERE f1_tomorrow IS NOT NULL)
+WHERE rank <= 2
+"""
+
+MODEL_COMPARISON_SQL = _COUNTS_SQL + """
+, runs AS (SELECT DISTINCT run_id FROM scored_holdouts),
+model_list AS (SELECT * FROM (VALUES (1, 'logistic'), (2, 'tree'), (3, 'forest')) AS m(position, model)),
+pivoted AS (
+  SELECT run_id, model,
+         max(f1) FILTER (WHERE feature_set = 'humidity') AS f1_humidity,
+         max(f1) FILTER (WHERE feature_set = 'all') AS f1_all
+  FROM scores WHERE target = 'rain_tomorrow' GROUP BY run_id, model
+)
+SELECT r.run_id, CAST(m.position AS INTEGER) AS position, m.model, p.f1_humidity, p.f1_all
+FROM runs r CROSS JOIN model_list m LEFT JOIN pivoted p ON p.run_id = r.run_id AND p.model = m.model
+"""

@@ -254,3 +254,71 @@ LABEL_TEXT_COUNTS_SQL = " UNION ALL ".join(
       FROM observations GROUP BY "{c}")"""
     for c in ("RainToday", "RainTomorrow")
 )
+
+
+def _clean_rows_sql() -> str:
+    """DuckDB rows of the modelling table (without row ids), from the raw observations."""
+    complete = " AND ".join(f"({_typed_sql(c)}) IS NOT NULL" for c in REQUIRED_COLUMNS)
+
+    def code(c):
+        return f"CASE WHEN \"{c}\" = 'Yes' THEN 1.0 WHEN \"{c}\" = 'No' THEN 0.0 ELSE {_reading_sql(c)} END"
+
+    n = {c: _reading_sql(c) for c in RAW_COLUMNS if c not in ("Date", "Location", "RainToday", "RainTomorrow")}
+    return (
+        f"SELECT CAST({n['WindGustSpeed']} AS DOUBLE) AS wind_gust, "
+        f"CAST(({n['Cloud9am']} + {n['Cloud3pm']}) / 2 AS DOUBLE) AS cloud, "
+        f"CAST(({n['Pressure9am']} + {n['Pressure3pm']}) / 2 AS DOUBLE) AS pressure, "
+        f"CAST(({n['Humidity9am']} + {n['Humidity3pm']}) / 2 AS DOUBLE) AS humidity, "
+        f"CAST(({n['Temp9am']} + {n['Temp3pm']} + {n['MinTemp']} + {n['MaxTemp']}) / 4 AS DOUBLE) AS temp, "
+        f"CAST({code('RainToday')} AS DOUBLE) AS rain_today, CAST({code('RainTomorrow')} AS DOUBLE) AS rain_tomorrow "
+        f"FROM observations WHERE {complete}"
+    )
+
+
+_STATION_SQL = (
+    "CASE WHEN \"Location\" IS NULL OR trim(\"Location\") = '' OR \"Location\" IN " + _NA_TOKENS_SQL +
+    " THEN NULL ELSE lower(nfc_normalize(trim(\"Location\"))) END"
+)
+
+LABEL_BALANCE_SQL = "WITH clean AS (" + _clean_rows_sql() + ") " + " UNION ALL ".join(
+    f"""SELECT '{t}' AS target, CAST(count(*) AS BIGINT) AS rows,
+           CAST(count(*) FILTER (WHERE {t} = 0) AS BIGINT) AS dry,
+           CAST(count(*) FILTER (WHERE {t} = 1) AS BIGINT) AS rain,
+           CAST(count(*) - count(*) FILTER (WHERE {t} IN (0, 1)) AS BIGINT) AS other,
+           CASE WHEN count(*) FILTER (WHERE {t} IN (0, 1)) > 0
+                THEN count(*) FILTER (WHERE {t} = 1) / count(*) FILTER (WHERE {t} IN (0, 1)) END AS rain_share
+       FROM clean"""
+    for t in LABEL_COLUMNS
+)
+
+FEATURE_SUMMARY_SQL = "WITH clean AS (" + _clean_rows_sql() + ") " + " UNION ALL ".join(
+    f"""SELECT '{c}' AS feature, CAST(count({c}) AS BIGINT) AS n, min({c}) AS min, max({c}) AS max,
+           avg({c}) AS mean, CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS stddev FROM clean"""
+    for c in (*FEATURE_COLUMNS, *LABEL_COLUMNS)
+)
+
+CLEAN_YIELD_BY_STATION_SQL = f"""
+WITH rows AS (
+  SELECT {_STATION_SQL} AS station,
+         ({" AND ".join(f"({_typed_sql(c)}) IS NOT NULL" for c in REQUIRED_COLUMNS)}) AS kept,
+         CASE WHEN "RainToday" = 'Yes' THEN 1.0 WHEN "RainToday" = 'No' THEN 0.0 ELSE {_reading_sql("RainToday")} END AS today,
+         CASE WHEN "RainTomorrow" = 'Yes' THEN 1.0 WHEN "RainTomorrow" = 'No' THEN 0.0 ELSE {_reading_sql("RainTomorrow")} END AS tomorrow
+  FROM observations
+)
+SELECT station, CAST(count(*) AS BIGINT) AS raw_rows, CAST(count(*) FILTER (WHERE kept) AS BIGINT) AS clean_rows,
+       count(*) FILTER (WHERE kept) / count(*) AS kept_share,
+       CASE WHEN count(*) FILTER (WHERE kept AND today IN (0, 1)) > 0 THEN
+         count(*) FILTER (WHERE kept AND today = 1) / count(*) FILTER (WHERE kept AND today IN (0, 1)) END
+         AS rain_today_share,
+       CASE WHEN count(*) FILTER (WHERE kept AND tomorrow IN (0, 1)) > 0 THEN
+         count(*) FILTER (WHERE kept AND tomorrow = 1) / count(*) FILTER (WHERE kept AND tomorrow IN (0, 1)) END
+         AS rain_tomorrow_share
+FROM rows GROUP BY station
+"""
+
+MISSING_BY_STATION_SQL = "WITH rows AS (SELECT " + _STATION_SQL + " AS station, * FROM observations) " + " UNION ALL ".join(
+    f"SELECT station, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(*) FILTER (WHERE ({_typed_sql(c)}) IS NULL) AS BIGINT) AS missing FROM rows GROUP BY station"
+    for c in RAW_COLUMNS
+    if c != "Location"
+)

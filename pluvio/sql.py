@@ -18,4 +18,11 @@ QUERIES = {
     "null_audit_raw": observation_jobs.MISSING_BY_COLUMN_SQL,
     "label_text_audit": observation_jobs.LABEL_TEXT_COUNTS_SQL,
     "drop_header_rows": csv_jobs.LINES_WITHOUT_HEADERS_SQL,
+    "label_balance": observation_jobs.LABEL_BALANCE_SQL,
+    "feature_summary": observation_jobs.FEATURE_SUMMARY_SQL,
+    "clean_yield_by_station": observation_jobs.CLEAN_YIELD_BY_STATION_SQL,
+    "null_audit_by_station": observation_jobs.MISSING_BY_STATION_SQL,
+    "feature_comparison": holdout_jobs.FEATURE_COMPARISON_SQL,
+    "shortlist_feature_sets": holdout_jobs.SHORTLIST_SQL,
+    "model_comparison": holdout_jobs.MODEL_COMPARISON_SQL,
 }

@@ -22,14 +22,21 @@ JOBS = {
     "null_audit_raw": observation_jobs.null_audit_raw,
     "label_text_audit": observation_jobs.label_text_audit,
     "drop_header_rows": csv_jobs.drop_header_rows,
+    "label_balance": observation_jobs.label_balance,
+    "feature_summary": observation_jobs.feature_summary,
+    "clean_yield_by_station": observation_jobs.clean_yield_by_station,
+    "null_audit_by_station": observation_jobs.null_audit_by_station,
+    "feature_comparison": holdout_jobs.feature_comparison,
+    "shortlist_feature_sets": holdout_jobs.shortlist_feature_sets,
+    "model_comparison": holdout_jobs.model_comparison,
 }
 
 
 def _norm(value):
     if isinstance(value, float):
-        return "nan" if math.isnan(value) else round(value, 9)
+        return "nan" if math.isnan(value) else float(f"{value:.9g}")
     if hasattr(value, "is_finite"):
-        return round(float(value), 9)
+        return float(f"{float(value):.9g}")
     return value
 
 
