@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.functions import is_missing_value, label_code, station_name
-from pluvio.sources.observations import ARRIVAL_COLUMN, NUMERIC_COLUMNS, RAW_COLUMNS
+from pluvio.sources.observations import ARRIVAL_COLUMN, RAW_COLUMNS
 
 
 def _unpivot(one_row: DataFrame, columns, name_col: str, value_cols: dict) -> DataFrame:
@@ -253,7 +253,6 @@ def approx_station_days(observations: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 __all__ = [
-    "NUMERIC_COLUMNS",
     "approx_quantiles",
     "approx_station_days",
     "clean_yield_by_station",

@@ -17,7 +17,7 @@ build the plan; data rows never are.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +59,6 @@ class Spec:
     seed: int = 200
     train_fraction: float = 0.8
     report_confusion: bool = False
-    extra: dict = field(default_factory=dict, compare=False)
 
 
 def feature_set_columns(feature_sets: DataFrame | None = None) -> dict:

@@ -34,6 +34,7 @@ __all__ = [
 # many lines and offset by the skipped lines of earlier buckets.
 POSITION_BUCKET = 1 << 20
 
+# Reasons a raw line is not a data row, in the order they are checked.
 REASONS = ("blank", "repeated_header", "too_few_fields", "too_many_fields")
 
 

@@ -1,7 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
-
 from pluvio.sources import clean_csv, raw_csv
 from pluvio.sources.text_lines import read_text_lines
 
@@ -77,4 +75,3 @@ def test_dense_positions_match_brute_force(spark, monkeypatch):
     got = {r["line_no"]: r["row_id"] for r in raw_csv.dense_positions(df, "keep").collect()}
     kept = [i for i, k in zip(range(1, 200), keep) if k]
     assert got == {line: pos for pos, line in enumerate(kept)}
-    assert F is not None

@@ -2,7 +2,6 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import functions as F
 
 from pluvio.operators.logistic import SINGLE_CLASS, fit_grouped_logistic, score_grouped_logistic
 

@@ -7,7 +7,6 @@ import re
 import unicodedata
 
 import numpy as np
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 

@@ -7,7 +7,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pluvio.functions import label_code
 from pluvio.operators.audits import missing_by_column
 from pluvio.operators.cleaning import clean_weather, latest_station_day
 from pluvio.plans.holdout_reports import holdout_scores
@@ -45,7 +44,6 @@ def test_clean_stream_survives_reruns(spark, scratch, observations):
     expected = clean_weather(typed.withColumnRenamed("_loc", "_location"), keys=("_location", "received_at"))
     cols = ["received_at", "wind_gust", "cloud", "pressure", "humidity", "temp", "rain_today", "rain_tomorrow"]
     assert _norm(again.select(*cols).collect()) == _norm(expected.select(*cols).collect())
-    assert label_code is not None
 
 
 def test_upsert_and_null_audit_streams(spark, scratch, observations):
