@@ -322,3 +322,18 @@ MISSING_BY_STATION_SQL = "WITH rows AS (SELECT " + _STATION_SQL + " AS station,
     for c in RAW_COLUMNS
     if c != "Location"
 )
+
+LATE_ARRIVALS_SQL = f"""
+WITH rows AS (
+  SELECT {_STATION_SQL} AS station, received_at,
+         CASE WHEN regexp_full_match("Date", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime("Date", '%Y-%m-%d') AS DATE) END AS day
+  FROM observations
+), delays AS (
+  SELECT station, day, (epoch_us(received_at) / 1e6 - epoch(CAST(day AS TIMESTAMP))) / 86400.0 AS delay
+  FROM rows WHERE station IS NOT NULL
+)
+SELECT station, CAST(count(*) AS BIGINT) AS rows, CAST(count(day) AS BIGINT) AS dated,
+       CAST(count(*) FILTER (WHERE delay > 8) AS BIGINT) AS late, max(delay) AS max_delay_days
+FROM delays GROUP BY station
+"""

@@ -25,4 +25,5 @@ QUERIES = {
     "feature_comparison": holdout_jobs.FEATURE_COMPARISON_SQL,
     "shortlist_feature_sets": holdout_jobs.SHORTLIST_SQL,
     "model_comparison": holdout_jobs.MODEL_COMPARISON_SQL,
+    "late_arrivals": observation_jobs.LATE_ARRIVALS_SQL,
 }
