@@ -174,7 +174,7 @@ def fit_grouped_logistic(
     features: str = "features",
     label: str = "label",
     max_iter: int = 30,
-    tol: float = 1e-9,
+    tol: float = 1e-6,
 ) -> DataFrame:
     """Fit one maximum-likelihood logistic model per group of ``keys``.
 
@@ -183,6 +183,11 @@ def fit_grouped_logistic(
     1.0). Returns one row per group: ``n_train``, ``n_rain``, ``status``,
     ``intercept``, ``coefficients`` (array<double>, original units) and
     ``constant_class`` (the class predicted by single-class models).
+
+    Iteration starts from the intercept-only optimum (the log-odds of rain in
+    the training rows) and stops when no standardized coefficient moves by
+    ``tol`` or more; Newton's quadratic convergence leaves an error of the
+    order of ``tol`` squared.
     """
     keys = list(keys)
     m = dim + 1
@@ -204,7 +209,12 @@ def fit_grouped_logistic(
             "n_rain",
             "mu",
             "sd",
-            F.array(*[F.lit(0.0)] * m).alias("beta"),
+            F.array(
+                F.when(single, F.lit(0.0)).otherwise(
+                    F.log(F.col("n_rain") / (F.col("n_train") - F.col("n_rain")))
+                ),
+                *[F.lit(0.0)] * dim,
+            ).alias("beta"),
             F.lit(None).cast("double").alias("step"),
             F.when(single, F.lit(SINGLE_CLASS)).otherwise(F.lit(NOT_CONVERGED)).alias("status"),
         ).checkpoint(eager=True)
