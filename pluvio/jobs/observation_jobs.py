@@ -159,6 +159,11 @@ def late_arrivals(spark: SparkSession, tables_dir: str, limit_days: float = 8.0)
     return audits.late_arrivals(observations(spark, tables_dir), limit_days)
 
 
+def station_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: distinct dated days against the span from first to last day."""
+    return audits.station_day_coverage(observations(spark, tables_dir))
+
+
 def approx_station_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct station-days (within a few percent) and the rows counted."""
     obs = observations(spark, tables_dir)
@@ -337,3 +342,16 @@ SELECT station, CAST(count(*) AS BIGINT) AS rows, CAST(count(day) AS BIGINT) AS
        CAST(count(*) FILTER (WHERE delay > 8) AS BIGINT) AS late, max(delay) AS max_delay_days
 FROM delays GROUP BY station
 """
+
+STATION_DAY_COVERAGE_SQL = f"""
+WITH days AS (
+  SELECT DISTINCT {_STATION_SQL} AS station,
+         CASE WHEN regexp_full_match("Date", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime("Date", '%Y-%m-%d') AS DATE) END AS day
+  FROM observations
+)
+SELECT station, CAST(count(*) AS BIGINT) AS dated_days, CAST(min(day) AS VARCHAR) AS first_day,
+       CAST(max(day) AS VARCHAR) AS last_day, CAST(max(day) - min(day) + 1 AS BIGINT) AS span_days,
+       count(*) / (max(day) - min(day) + 1) AS coverage
+FROM days WHERE station IS NOT NULL AND day IS NOT NULL GROUP BY station
+"""

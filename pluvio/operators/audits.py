@@ -205,14 +205,51 @@ def approx_quantiles(df: DataFrame, columns, probabilities, accuracy: int = 1000
     return wide.select(F.inline(F.array(*rows)))
 
 
+def valid_day(date_text="Date"):
+    """The day of a ``YYYY-MM-DD`` text that is a real calendar date, else null."""
+    text = F.col(date_text) if isinstance(date_text, str) else date_text
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def station_day_coverage(observations: DataFrame) -> DataFrame:
+    """Per station: distinct dated days, first and last day, span and covered share.
+
+    Pairs of raw location text and day are made distinct first (combined in
+    every task), so the station key is looked up once per distinct text and
+    a busy station never gathers its rows in one task.
+    """
+    from pluvio.operators.cleaning import with_station
+
+    pairs = (
+        observations.select("Location", valid_day("Date").alias("day"))
+        .filter(F.col("day").isNotNull() & F.col("Location").isNotNull())
+        .distinct()
+    )
+    keyed = with_station(pairs).filter(F.col("station").isNotNull())
+    days = keyed.select("station", "day").distinct()
+    per_station = days.groupBy("station").agg(
+        F.count(F.lit(1)).alias("dated_days"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+    span = F.datediff("last_day", "first_day") + 1
+    return per_station.select(
+        "station",
+        "dated_days",
+        F.col("first_day").cast("string").alias("first_day"),
+        F.col("last_day").cast("string").alias("last_day"),
+        span.cast("bigint").alias("span_days"),
+        (F.col("dated_days") / span).alias("coverage"),
+    )
+
+
 def late_arrivals(observations: DataFrame, limit_days: float = 8.0) -> DataFrame:
     """Per station: rows, rows with a valid ``YYYY-MM-DD`` date, late rows and the longest delay.
 
     A row is late when it arrived more than ``limit_days`` after 00:00 UTC of
     the day it describes.
     """
-    date_text = F.col("Date")
-    day = F.when(date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(date_text, "yyyy-MM-dd"))
+    day = valid_day("Date")
     delay = (F.unix_micros(F.col(ARRIVAL_COLUMN)) / 1e6 - F.unix_date(day).cast("double") * 86400.0) / 86400.0
     by_text = observations.groupBy("Location").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -260,6 +297,8 @@ __all__ = [
     "label_balance",
     "label_text_audit",
     "late_arrivals",
+    "station_day_coverage",
+    "valid_day",
     "missing_by_column",
     "missing_by_station",
     "null_counts",

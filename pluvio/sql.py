@@ -26,4 +26,5 @@ QUERIES = {
     "shortlist_feature_sets": holdout_jobs.SHORTLIST_SQL,
     "model_comparison": holdout_jobs.MODEL_COMPARISON_SQL,
     "late_arrivals": observation_jobs.LATE_ARRIVALS_SQL,
+    "station_day_coverage": observation_jobs.STATION_DAY_COVERAGE_SQL,
 }

@@ -30,6 +30,7 @@ JOBS = {
     "shortlist_feature_sets": holdout_jobs.shortlist_feature_sets,
     "model_comparison": holdout_jobs.model_comparison,
     "late_arrivals": observation_jobs.late_arrivals,
+    "station_day_coverage": observation_jobs.station_day_coverage,
 }
 
 
