@@ -13,8 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Row limit under which a measured lookup table is broadcast to every task.
+# Limits under which a measured lookup table is broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -56,16 +57,33 @@ def join_small(
     """Join ``big`` with a derived lookup table, broadcasting it only when measured small.
 
     ``small`` is checkpointed to the shared folder (so its lineage is cut and a
-    lost executor does not recompute it) and counted; when it holds at most
-    ``max_rows`` rows it is broadcast, otherwise the join is left to the
-    planner as a shuffle join.
+    lost executor does not recompute it) and measured: its rows and its
+    approximate size (text lengths, 8 bytes for every other value). Within
+    ``max_rows`` and :data:`BROADCAST_BYTE_LIMIT` it is broadcast, otherwise the
+    join is left to the planner as a shuffle join.
     """
     small = small.checkpoint(eager=True)
-    if small.count() <= max_rows:
+    rows, size = measure(small)
+    if rows <= max_rows and size <= BROADCAST_BYTE_LIMIT:
         small = F.broadcast(small)
     return big.join(small, on=on, how=how)
 
 
+def measure(df: DataFrame) -> tuple:
+    """``(rows, approximate bytes)`` of a table, in one aggregation job."""
+    widths = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if f.dataType.typeName() == "string"
+        else F.coalesce(F.size(F.col(f.name)) * 8, F.lit(8)) if f.dataType.typeName() == "array"
+        else F.lit(8)
+        for f in df.schema.fields
+    ]
+    total = F.lit(0)
+    for w in widths:
+        total = total + w
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(total), F.lit(0)).alias("bytes")).first()
+    return int(row["rows"]), int(row["bytes"])
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
