@@ -99,14 +99,64 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROW_LIMIT else df
 
 
+# Up to this many models, the driver passes the coefficients of a step to the
+# tasks as one map literal in the plan instead of a broadcast join.
+LITERAL_PARAMETER_LIMIT = 500
+
+
+def _sql_value(value, data_type: str) -> str:
+    if data_type == "string":
+        return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if data_type in ("double", "float"):
+        return f"CAST('{float(value)!r}' AS DOUBLE)"
+    return f"CAST({int(value)} AS {data_type.upper()})"
+
+
+def _parameter_map(state: dict, keys, key_types: dict):
+    """A map literal from model key to its ``mu``, ``sd`` and ``beta`` arrays."""
+    entries = []
+    for key, row in state.items():
+        if row["status"] == SINGLE_CLASS or any(v is None for v in key):
+            continue
+        if len(keys) == 1:
+            key_sql = _sql_value(key[0], key_types[keys[0]])
+        else:
+            key_sql = "named_struct(" + ", ".join(
+                f"'{k}', {_sql_value(v, key_types[k])}" for k, v in zip(keys, key)
+            ) + ")"
+        arrays = ", ".join(
+            f"'{name}', array({', '.join(_sql_value(v, 'double') for v in row[name])})"
+            for name in ("mu", "sd", "beta")
+        )
+        entries.append(f"{key_sql}, named_struct({arrays})")
+    return F.expr("map(" + ", ".join(entries) + ")") if entries else None
+
+
 def _step_sums(data: DataFrame, keys, dim: int):
-    """A function from the current coefficient table to per-model gradient and Hessian sums."""
+    """A function from the current coefficients to per-model gradient and Hessian sums.
+
+    The coefficients come as a table (joined to the rows, broadcast when
+    small) or, for few models, as a driver-side dict turned into a map
+    literal, which spares a broadcast job per step.
+    """
     m = dim + 1
     x = [F.col("_x")[k] for k in range(dim)]
-
-    def sums(coef: DataFrame, broadcast: bool) -> DataFrame:
-        current = coef.filter(F.col("status") != SINGLE_CLASS).select(*keys, "mu", "sd", "beta")
-        joined = data.join(F.broadcast(current) if broadcast else current, keys)
+    key_types = {f.name: f.dataType.simpleString() for f in data.schema.fields if f.name in keys}
+
+    def sums(coef, broadcast: bool) -> DataFrame:
+        if isinstance(coef, dict):
+            params = _parameter_map(coef, keys, key_types)
+            if params is None:
+                return None
+            key = F.col(keys[0]) if len(keys) == 1 else F.struct(*[F.col(k).alias(k) for k in keys])
+            looked = data.withColumn("_params", F.try_element_at(params, key)).filter(F.col("_params").isNotNull())
+            joined = looked.select(
+                *keys, "_x", "_y", F.col("_params.mu").alias("mu"), F.col("_params.sd").alias("sd"),
+                F.col("_params.beta").alias("beta"),
+            )
+        else:
+            current = coef.filter(F.col("status") != SINGLE_CLASS).select(*keys, "mu", "sd", "beta")
+            joined = data.join(F.broadcast(current) if broadcast else current, keys)
         z = [
             F.when(F.col("sd")[k] > 0, (x[k] - F.col("mu")[k]) / F.col("sd")[k]).otherwise(F.lit(0.0))
             for k in range(dim)
@@ -131,10 +181,12 @@ def _iterate_on_driver(spark, coef: DataFrame, step_sums, keys, m: int, max_iter
     """Newton steps with one aggregation job each; the small coefficient table lives on the driver."""
     schema = coef.schema
     state = {tuple(r[k] for k in keys): r.asDict() for r in coef.collect()}
+    literal = len(state) <= LITERAL_PARAMETER_LIMIT
     current = coef
     for iteration in range(1, max_iter + 1):
         started = time.time()
-        sums = {tuple(r[k] for k in keys): (r["_g"], r["_h"]) for r in step_sums(current, True).collect()}
+        step = step_sums(state if literal else current, True)
+        sums = {} if step is None else {tuple(r[k] for k in keys): (r["_g"], r["_h"]) for r in step.collect()}
         largest = 0.0
         for key, row in state.items():
             if row["status"] == SINGLE_CLASS or key not in sums:
@@ -144,10 +196,13 @@ def _iterate_on_driver(spark, coef: DataFrame, step_sums, keys, m: int, max_iter
             row["beta"] = [float(b) for b in beta]
             row["step"] = change
             largest = max(largest, change)
-        current = spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in state.values()], schema)
+        if not literal:
+            current = spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in state.values()], schema)
         LOG.info("newton step %d: largest change %s (%.2fs)", iteration, largest, time.time() - started)
         if largest < tol:
             break
+    if literal:
+        current = spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in state.values()], schema)
     return current
 
 

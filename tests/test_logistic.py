@@ -42,3 +42,19 @@ def test_scoring_rules(spark):
     assert 0.0 < scored["a"]["p_rain"] < 1.0
     assert scored["c"]["prediction"] == 0.0 and scored["c"]["p_rain"] == 0.0
     assert scored["z"]["prediction"] == 0.0 and scored["z"]["p_rain"] is None
+
+
+def test_solve_paths_agree(spark, monkeypatch):
+    import pluvio.operators.logistic as logistic
+
+    rows = [(g, x, y) for g, seed in (("a", 3), ("b's", 4)) for x, y in _made_up_rows(seed, 300, [6.0, 0.05, -0.008, 0.2])]
+    df = spark.createDataFrame(rows, "g string, features array<double>, label double")
+    literal = {r["g"]: r for r in fit_grouped_logistic(df, ["g"], 3).collect()}
+    monkeypatch.setattr(logistic, "LITERAL_PARAMETER_LIMIT", 0)
+    joined = {r["g"]: r for r in fit_grouped_logistic(df, ["g"], 3).collect()}
+    monkeypatch.setattr(logistic, "DRIVER_SOLVE_LIMIT", 0)
+    distributed = {r["g"]: r for r in fit_grouped_logistic(df, ["g"], 3).collect()}
+    for g in ("a", "b's"):
+        for other in (joined, distributed):
+            assert other[g]["intercept"] == pytest.approx(literal[g]["intercept"], rel=1e-9)
+            assert other[g]["coefficients"] == pytest.approx(literal[g]["coefficients"], rel=1e-9)
