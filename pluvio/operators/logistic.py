@@ -177,12 +177,15 @@ def _step_sums(data: DataFrame, keys, dim: int):
     return sums
 
 
-def _iterate_on_driver(spark, coef: DataFrame, step_sums, keys, m: int, max_iter: int, tol: float) -> DataFrame:
+def _iterate_on_driver(spark, rows, schema, step_sums, keys, m: int, max_iter: int, tol: float) -> DataFrame:
     """Newton steps with one aggregation job each; the small coefficient table lives on the driver."""
-    schema = coef.schema
-    state = {tuple(r[k] for k in keys): r.asDict() for r in coef.collect()}
+    state = {tuple(r[k] for k in keys): r.asDict() for r in rows}
     literal = len(state) <= LITERAL_PARAMETER_LIMIT
-    current = coef
+
+    def as_table():
+        return spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in state.values()], schema)
+
+    current = None if literal else as_table()
     for iteration in range(1, max_iter + 1):
         started = time.time()
         step = step_sums(state if literal else current, True)
@@ -197,13 +200,11 @@ def _iterate_on_driver(spark, coef: DataFrame, step_sums, keys, m: int, max_iter
             row["step"] = change
             largest = max(largest, change)
         if not literal:
-            current = spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in state.values()], schema)
+            current = as_table()
         LOG.info("newton step %d: largest change %s (%.2fs)", iteration, largest, time.time() - started)
         if largest < tol:
             break
-    if literal:
-        current = spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in state.values()], schema)
-    return current
+    return as_table()
 
 
 def _iterate_distributed(coef: DataFrame, step_sums, keys, m: int, groups: int, max_iter: int,
@@ -258,7 +259,7 @@ def fit_grouped_logistic(
             F.array(*[F.coalesce(F.stddev_pop(v), F.lit(0.0)) for v in x]).alias("sd"),
         )
         single = (F.col("n_rain") == 0) | (F.col("n_rain") == F.col("n_train"))
-        coef = stats.select(
+        start = stats.select(
             *keys,
             "n_train",
             "n_rain",
@@ -272,13 +273,15 @@ def fit_grouped_logistic(
             ).alias("beta"),
             F.lit(None).cast("double").alias("step"),
             F.when(single, F.lit(SINGLE_CLASS)).otherwise(F.lit(NOT_CONVERGED)).alias("status"),
-        ).checkpoint(eager=True)
-        groups = coef.count()
+        )
         step_sums = _step_sums(data, keys, dim)
-        if groups <= DRIVER_SOLVE_LIMIT:
-            coef = _iterate_on_driver(data.sparkSession, coef, step_sums, keys, m, max_iter, tol)
+        first = start.limit(DRIVER_SOLVE_LIMIT + 1).collect()
+        on_driver = len(first) <= DRIVER_SOLVE_LIMIT
+        if on_driver:
+            coef = _iterate_on_driver(data.sparkSession, first, start.schema, step_sums, keys, m, max_iter, tol)
         else:
-            coef = _iterate_distributed(coef, step_sums, keys, m, groups, max_iter, tol)
+            coef = start.checkpoint(eager=True)
+            coef = _iterate_distributed(coef, step_sums, keys, m, coef.count(), max_iter, tol)
 
         sd = F.col("sd")
         beta = F.col("beta")
@@ -287,7 +290,7 @@ def fit_grouped_logistic(
         for k in range(dim):
             shift = shift + F.when(sd[k] > 0, beta[k + 1] * F.col("mu")[k] / sd[k]).otherwise(F.lit(0.0))
         single = F.col("status") == SINGLE_CLASS
-        return coef.select(
+        models = coef.select(
             *keys,
             "n_train",
             "n_rain",
@@ -300,7 +303,9 @@ def fit_grouped_logistic(
             F.when(single, F.when(F.col("n_rain") > 0, F.lit(1.0)).otherwise(F.lit(0.0))).alias(
                 "constant_class"
             ),
-        ).checkpoint(eager=True)
+        )
+        # A driver-side table has no lineage to cut; a distributed one is checkpointed.
+        return models if on_driver else models.checkpoint(eager=True)
     finally:
         data.unpersist()
 
