@@ -50,7 +50,7 @@ NA_TOKENS = (
 # leading point), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# White space removed around a field before it is judged.
+# White space removed around a field before it is read.
 WHITE_SPACE = " \t\n\r\f\u000b"
 
 # Characters a plain decimal number may contain.

@@ -88,7 +88,7 @@ def missing_by_station(typed: DataFrame) -> DataFrame:
 def clean_yield_by_station(typed: DataFrame, kept, rain_today, rain_tomorrow) -> DataFrame:
     """Per station: raw rows, rows kept by cleaning, and rain shares among kept rows.
 
-    ``kept`` is the boolean cleaning verdict of a typed row; ``rain_today`` and
+    ``kept`` is the boolean cleaning outcome of a typed row; ``rain_today`` and
     ``rain_tomorrow`` are its encoded labels.
     """
     usable_today = kept & rain_today.isin(0.0, 1.0)

@@ -91,7 +91,7 @@ def rejected_raw_files(lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.count_if(F.col("reason") == "too_many_fields").alias("too_many_lines"))
     )
-    verdict = headers.join(over_long, "file_name", "left").select(
+    outcome = headers.join(over_long, "file_name", "left").select(
         "file_name",
         F.when(F.size("missing_columns") > 0, F.lit("missing_columns"))
         .when(F.coalesce(F.col("too_many_lines"), F.lit(0)) > 0, F.lit("too_many_fields"))
@@ -99,7 +99,7 @@ def rejected_raw_files(lines: DataFrame) -> DataFrame:
         "missing_columns",
         F.coalesce(F.col("too_many_lines"), F.lit(0)).alias("too_many_lines"),
     )
-    return verdict.filter(F.col("reason").isNotNull())
+    return outcome.filter(F.col("reason").isNotNull())
 
 
 def dense_positions(df: DataFrame, keep: str, lines_before: int = 1) -> DataFrame:

@@ -10,6 +10,7 @@ def _write(folder, name, text):
 
 
 def test_text_lines_positions_round_trip(spark, scratch):
+    # Made-up file contents, with carriage returns, blank lines and a repeated header.
     files = {
         "a.csv": ["h1,h2", "1,2", "", "3,4\r", "h1,h2", "5,6"],
         "b.csv": ["\r"],
@@ -28,6 +29,7 @@ def _lines(spark, files):
 
 
 def test_clean_lines_reader(spark):
+    # Made-up hand-off lines, including corrupted cells and a ragged file.
     header = ",WindGustSpeed,cloud,pressure,humidity,temp,RainToday,RainTomorrow"
     files = {
         "good.csv": [header + "\r", "0,40,4.5,1008.5,46.5,17.75,0,1\r", header, '7,"4,5",NaN,1000,50,20,Yes,1.0'],
@@ -45,6 +47,7 @@ def test_clean_lines_reader(spark):
 
 
 def test_raw_lines_reader_binds_by_header(spark):
+    # Made-up station files: shuffled header with a note column, and two bad files.
     names = list(raw_csv.RAW_COLUMNS)
     shuffled = names[::-1] + ["StationNote"]
     row = {c: str(i) for i, c in enumerate(names)}

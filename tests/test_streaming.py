@@ -91,7 +91,7 @@ def test_windowed_counts_drop_late_rows(spark, scratch):
 
     at = dt.datetime(2020, 2, 1, tzinfo=dt.timezone.utc)
     # Made-up rows: three days at one station, then a row for a day far behind the
-    # newest. Spark judges late rows against the watermark of the batch before,
+    # newest. Spark compares late rows with the watermark of the batch before,
     # so the late row arrives two batches after the rows that advance it.
     write("observations_1.parquet", [{"Location": "A", "Date": "2020-01-30", "received_at": at},
                                      {"Location": "a ", "Date": "2020-01-31", "received_at": at}])
