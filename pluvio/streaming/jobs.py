@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions import label_code, station_name
+from pluvio.operators.audits import valid_day
 from pluvio.operators.cleaning import REQUIRED_COLUMNS, is_missing_text
 from pluvio.operators.metrics import confusion_counts, dry_f1
 from pluvio.plans.shared import committed_folders
@@ -232,10 +233,8 @@ def stream_windowed_station_counts(spark: SparkSession, source: str, output: str
     one batch takes.
     """
     stream = read_stream(spark, source, RAW_SCHEMA_DDL, glob, max_files_per_trigger)
-    day = F.when(
-        F.col("Date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.to_timestamp(F.try_to_date(F.col("Date"), "yyyy-MM-dd")),
-    )
+    # Midnight UTC of the observation day, whatever the session time zone.
+    day = F.timestamp_seconds(F.unix_date(valid_day("Date")).cast("bigint") * 86400)
     dated = stream.filter(~is_missing_text("Location")).select(
         station_name(F.col("Location")).alias("station"), day.alias("day")
     ).filter(F.col("day").isNotNull())
@@ -243,7 +242,13 @@ def stream_windowed_station_counts(spark: SparkSession, source: str, output: str
         dated.withWatermark("day", late_limit)
         .groupBy("station", F.window("day", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .select("station", F.to_date(F.col("w.start")).cast("string").alias("Date"), "n")
+        .select(
+            "station",
+            F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
+            .cast("string")
+            .alias("Date"),
+            "n",
+        )
     )
     run_available(counts.writeStream.outputMode("update").foreachBatch(_epoch_writer(output)), checkpoint)
     return latest_by_key(spark, output, ("station", "Date"), "station string, Date string, n bigint")
