@@ -98,3 +98,88 @@ SELECT l.file_name, l.line_no, l.line
 FROM lines l LEFT JOIN headers h USING (file_name)
 WHERE l.line IS DISTINCT FROM h.header
 """
+
+# The quote-aware field split and the typing rules of the line readers, in DuckDB.
+_FIELD_PATTERN_SQL = """'(?:^|,)("(?:[^"]|"")*"|[^,]*)'"""
+_WHITE_SPACE_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
+
+def _fields_sql(line: str) -> str:
+    return (
+        f"list_transform(regexp_extract_all({line}, {_FIELD_PATTERN_SQL}, 1), lambda x: "
+        "CASE WHEN length(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
+        "THEN replace(x[2:length(x) - 1], '\"\"', '\"') ELSE x END)"
+    )
+
+
+def _decimal_sql(text: str) -> str:
+    t = f"trim({text}, {_WHITE_SPACE_SQL})"
+    return f"CASE WHEN translate({t}, '0123456789.+-eE', '') = '' THEN TRY_CAST({t} AS DOUBLE) END"
+
+
+def _decimal_or_nan_sql(text: str) -> str:
+    t = f"trim({text}, {_WHITE_SPACE_SQL})"
+    return f"CASE WHEN lower({t}) = 'nan' THEN CAST('NaN' AS DOUBLE) ELSE {_decimal_sql(text)} END"
+
+
+_CLEAN_DATA_SQL = f"""
+WITH lines AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM clean_lines
+), headers AS (
+  SELECT file_name, line AS header FROM lines WHERE line_no = 0
+), data AS (
+  SELECT l.file_name, l.line_no, l.line, {_fields_sql("l.line")} AS f
+  FROM lines l LEFT JOIN headers h USING (file_name)
+  WHERE l.line_no <> 0 AND l.line IS DISTINCT FROM h.header
+), stats AS (
+  SELECT file_name, CAST(count(*) AS BIGINT) AS file_rows,
+         count(*) FILTER (WHERE len(f) <> 8) AS bad FROM data GROUP BY file_name
+), typed AS (
+  SELECT d.file_name, d.line_no,
+         CASE WHEN {_decimal_sql("f[1]")} = floor({_decimal_sql("f[1]")}) AND abs({_decimal_sql("f[1]")}) < 9e18
+              THEN CAST({_decimal_sql("f[1]")} AS BIGINT) END AS row_id,
+         {_decimal_or_nan_sql("f[2]")} AS wind_gust, {_decimal_or_nan_sql("f[3]")} AS cloud,
+         {_decimal_or_nan_sql("f[4]")} AS pressure, {_decimal_or_nan_sql("f[5]")} AS humidity,
+         {_decimal_or_nan_sql("f[6]")} AS temp, {_decimal_or_nan_sql("f[7]")} AS rain_today,
+         {_decimal_or_nan_sql("f[8]")} AS rain_tomorrow
+  FROM data d JOIN stats s USING (file_name) WHERE s.bad = 0
+)
+"""
+
+WRONG_WIDTH_LINES_SQL = _CLEAN_DATA_SQL + """
+SELECT d.file_name, d.line_no, CAST(len(d.f) AS INTEGER) AS fields, s.file_rows
+FROM data d JOIN stats s USING (file_name) WHERE len(d.f) <> 8
+"""
+
+TYPED_CLEAN_ROWS_SQL = _CLEAN_DATA_SQL + "SELECT * FROM typed"
+
+_MISSING = {
+    "row_id": "row_id IS NULL",
+    **{c: f"({c} IS NULL OR isnan({c}))" for c in CLEAN_COLUMNS[1:]},
+}
+
+CLEAN_NULL_COUNTS_SQL = _CLEAN_DATA_SQL + "SELECT " + ", ".join(
+    f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS {c}" for c, cond in _MISSING.items()
+) + " FROM typed"
+
+CLEAN_NULL_COUNTS_BY_FILE_SQL = _CLEAN_DATA_SQL + "SELECT file_name, CAST(count(*) AS BIGINT) AS rows, " + ", ".join(
+    f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS {c}" for c, cond in _MISSING.items()
+) + " FROM typed GROUP BY file_name"
+
+RAW_LINE_REASONS_SQL = f"""
+WITH lines AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM raw_lines
+), headers AS (
+  SELECT file_name, line AS header, len(regexp_extract_all(line, {_FIELD_PATTERN_SQL}, 1)) AS expected
+  FROM lines WHERE line_no = 0
+), body AS (
+  SELECT l.file_name, l.line_no, l.line, h.header, h.expected,
+         len(regexp_extract_all(l.line, {_FIELD_PATTERN_SQL}, 1)) AS n
+  FROM lines l JOIN headers h USING (file_name) WHERE l.line_no <> 0
+)
+SELECT file_name, line_no,
+       CASE WHEN line = '' THEN 'blank' WHEN line = header THEN 'repeated_header'
+            WHEN n < expected THEN 'too_few_fields' ELSE 'too_many_fields' END AS reason,
+       CAST(CASE WHEN line = '' THEN 0 ELSE n END AS INTEGER) AS fields, CAST(expected AS INTEGER) AS expected
+FROM body WHERE line = '' OR line = header OR n <> expected
+"""

@@ -27,4 +27,9 @@ QUERIES = {
     "model_comparison": holdout_jobs.MODEL_COMPARISON_SQL,
     "late_arrivals": observation_jobs.LATE_ARRIVALS_SQL,
     "station_day_coverage": observation_jobs.STATION_DAY_COVERAGE_SQL,
+    "clean_line_rejects": csv_jobs.WRONG_WIDTH_LINES_SQL,
+    "read_clean_csv": csv_jobs.TYPED_CLEAN_ROWS_SQL,
+    "null_audit": csv_jobs.CLEAN_NULL_COUNTS_SQL,
+    "null_audit_by_file": csv_jobs.CLEAN_NULL_COUNTS_BY_FILE_SQL,
+    "raw_line_rejects": csv_jobs.RAW_LINE_REASONS_SQL,
 }

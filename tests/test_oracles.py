@@ -7,6 +7,8 @@ import duckdb
 import pytest
 
 from pluvio.jobs import csv_jobs, holdout_jobs, observation_jobs
+from pluvio.jobs.observation_jobs import read_table
+from pluvio.sources import clean_csv
 from pluvio.sql import QUERIES
 
 TABLES = ("observations", "clean_lines", "raw_lines", "scored_holdouts", "experiment_specs", "feature_sets")
@@ -31,6 +33,11 @@ JOBS = {
     "model_comparison": holdout_jobs.model_comparison,
     "late_arrivals": observation_jobs.late_arrivals,
     "station_day_coverage": observation_jobs.station_day_coverage,
+    "clean_line_rejects": csv_jobs.clean_line_rejects,
+    "read_clean_csv": lambda spark, folder: clean_csv.parse_clean_lines(read_table(spark, folder, "clean_lines")),
+    "null_audit": csv_jobs.null_audit,
+    "null_audit_by_file": csv_jobs.null_audit_by_file,
+    "raw_line_rejects": csv_jobs.raw_line_rejects,
 }
 
 
