@@ -355,3 +355,31 @@ SELECT station, CAST(count(*) AS BIGINT) AS dated_days, CAST(min(day) AS VARCHAR
        count(*) / (max(day) - min(day) + 1) AS coverage
 FROM days WHERE station IS NOT NULL AND day IS NOT NULL GROUP BY station
 """
+
+DISTINCT_OBSERVATIONS_SQL = (
+    "SELECT DISTINCT " + ", ".join(f'"{c}"' for c in RAW_COLUMNS)
+    + ", timezone('UTC', received_at) AS received_at FROM observations"
+)
+
+TYPED_OBSERVATIONS_SQL = (
+    "SELECT " + ", ".join(f"{_typed_sql(c)} AS \"{c}\"" for c in RAW_COLUMNS)
+    + ", timezone('UTC', received_at) AS received_at FROM observations"
+)
+
+_MISSING_TEXT_SQL = "({c} IS NULL OR trim({c}) = '' OR {c} IN " + _NA_TOKENS_SQL + ")"
+
+LATEST_STATION_DAY_SQL = f"""
+WITH usable AS (
+  SELECT DISTINCT * FROM observations
+  WHERE NOT {_MISSING_TEXT_SQL.format(c='"Location"')} AND NOT {_MISSING_TEXT_SQL.format(c='"Date"')}
+), ranked AS (
+  SELECT lower(nfc_normalize(trim("Location"))) AS station, *,
+         row_number() OVER (
+           PARTITION BY lower(nfc_normalize(trim("Location"))), "Date"
+           ORDER BY received_at DESC, {", ".join(f'"{c}" DESC NULLS LAST' for c in RAW_COLUMNS)}
+         ) AS version_rank
+  FROM usable
+)
+SELECT station, {", ".join(f'"{c}"' for c in RAW_COLUMNS)}, timezone('UTC', received_at) AS received_at
+FROM ranked WHERE version_rank = 1
+"""

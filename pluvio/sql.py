@@ -32,4 +32,7 @@ QUERIES = {
     "null_audit": csv_jobs.CLEAN_NULL_COUNTS_SQL,
     "null_audit_by_file": csv_jobs.CLEAN_NULL_COUNTS_BY_FILE_SQL,
     "raw_line_rejects": csv_jobs.RAW_LINE_REASONS_SQL,
+    "dedupe_observations": observation_jobs.DISTINCT_OBSERVATIONS_SQL,
+    "read_raw_observations": observation_jobs.TYPED_OBSERVATIONS_SQL,
+    "latest_station_day": observation_jobs.LATEST_STATION_DAY_SQL,
 }

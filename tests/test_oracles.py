@@ -1,5 +1,6 @@
 """Spark jobs against DuckDB statements of the same results, on tables with odd rows."""
 
+import datetime
 import math
 import os
 
@@ -38,10 +39,15 @@ JOBS = {
     "null_audit": csv_jobs.null_audit,
     "null_audit_by_file": csv_jobs.null_audit_by_file,
     "raw_line_rejects": csv_jobs.raw_line_rejects,
+    "dedupe_observations": observation_jobs.dedupe_observations,
+    "read_raw_observations": observation_jobs.read_raw_observations,
+    "latest_station_day": observation_jobs.latest_station_day_job,
 }
 
 
 def _norm(value):
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         return "nan" if math.isnan(value) else float(f"{value:.9g}")
     if hasattr(value, "is_finite"):
