@@ -133,7 +133,8 @@ WITH lines AS (
   WHERE l.line_no <> 0 AND l.line IS DISTINCT FROM h.header
 ), stats AS (
   SELECT file_name, CAST(count(*) AS BIGINT) AS file_rows,
-         count(*) FILTER (WHERE len(f) <> 8) AS bad FROM data GROUP BY file_name
+         count(*) FILTER (WHERE len(f) <> 8) AS bad,
+         min(line_no) FILTER (WHERE len(f) <> 8) AS first_bad FROM data GROUP BY file_name
 ), typed AS (
   SELECT d.file_name, d.line_no,
          CASE WHEN {_decimal_sql("f[1]")} = floor({_decimal_sql("f[1]")}) AND abs({_decimal_sql("f[1]")}) < 9e18
@@ -183,3 +184,9 @@ SELECT file_name, line_no,
        CAST(CASE WHEN line = '' THEN 0 ELSE n END AS INTEGER) AS fields, CAST(expected AS INTEGER) AS expected
 FROM body WHERE line = '' OR line = header OR n <> expected
 """
+
+REJECTED_CLEAN_FILES_SQL = _CLEAN_DATA_SQL + """
+SELECT file_name, 'wrong_width' AS reason, CAST(bad AS BIGINT) AS bad_lines,
+       CAST(first_bad AS BIGINT) AS first_bad_line, file_rows
+FROM stats WHERE bad > 0
+"""

@@ -35,4 +35,5 @@ QUERIES = {
     "dedupe_observations": observation_jobs.DISTINCT_OBSERVATIONS_SQL,
     "read_raw_observations": observation_jobs.TYPED_OBSERVATIONS_SQL,
     "latest_station_day": observation_jobs.LATEST_STATION_DAY_SQL,
+    "rejected_clean_files": csv_jobs.REJECTED_CLEAN_FILES_SQL,
 }
