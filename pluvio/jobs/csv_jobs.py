@@ -190,3 +190,29 @@ SELECT file_name, 'wrong_width' AS reason, CAST(bad AS BIGINT) AS bad_lines,
        CAST(first_bad AS BIGINT) AS first_bad_line, file_rows
 FROM stats WHERE bad > 0
 """
+
+REJECTED_RAW_FILES_SQL = f"""
+WITH lines AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM raw_lines
+), headers AS (
+  SELECT file_name, line AS header, {_fields_sql("line")} AS names,
+         len(regexp_extract_all(line, {_FIELD_PATTERN_SQL}, 1)) AS expected
+  FROM lines WHERE line_no = 0
+), body AS (
+  SELECT l.file_name, l.line, h.header, h.expected, len(regexp_extract_all(l.line, {_FIELD_PATTERN_SQL}, 1)) AS n
+  FROM lines l JOIN headers h USING (file_name) WHERE l.line_no <> 0
+), over_long AS (
+  SELECT file_name, count(*) FILTER (WHERE line <> '' AND line <> header AND n > expected) AS too_many
+  FROM body GROUP BY file_name
+), outcome AS (
+  SELECT h.file_name,
+         list_filter([{", ".join(repr(c) for c in raw_csv.RAW_COLUMNS)}], lambda c: NOT list_contains(h.names, c))
+           AS missing_columns,
+         CAST(coalesce(o.too_many, 0) AS BIGINT) AS too_many_lines
+  FROM headers h LEFT JOIN over_long o USING (file_name)
+)
+SELECT file_name,
+       CASE WHEN len(missing_columns) > 0 THEN 'missing_columns' ELSE 'too_many_fields' END AS reason,
+       missing_columns, too_many_lines
+FROM outcome WHERE len(missing_columns) > 0 OR too_many_lines > 0
+"""

@@ -36,4 +36,5 @@ QUERIES = {
     "read_raw_observations": observation_jobs.TYPED_OBSERVATIONS_SQL,
     "latest_station_day": observation_jobs.LATEST_STATION_DAY_SQL,
     "rejected_clean_files": csv_jobs.REJECTED_CLEAN_FILES_SQL,
+    "rejected_raw_files": csv_jobs.REJECTED_RAW_FILES_SQL,
 }
