@@ -21,15 +21,16 @@ BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state: ``spark.checkpoint.dir``.
 
-    Raises when the session names none; a local machine folder would not be
-    visible to other executors, so this never picks one by itself.
+    The configured folder itself is returned, not the folder with a random name
+    that Spark makes in it for each application, so that a restarted application
+    finds the state it left. Raises when the session names none; a local machine
+    folder would not be visible to other executors, so this never picks one.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir() or root
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    root = root or context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
