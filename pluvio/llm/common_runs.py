@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.words import Words, run_hashes, slices
 
-#: A run is common if it occurs as often as this share of the number of documents.
-COMMON_SHARE = 1 / 500
-#: Occurrences in a slice of texts below which a run isn't reported.
-LEAST = 4
+#: Bytes of text in which runs are counted together, and how often a run must occur in them to be reported.
+COUNT_BYTES, LEAST = 16 << 20, 4
 #: The most frequent runs that are kept, a few megabytes.
 MOST_RUNS = 200_000
 
@@ -26,19 +24,18 @@ MOST_RUNS = 200_000
 def common_runs(docs: DataFrame, length: int, lower: bool = False) -> np.ndarray:
     """Hashes of the common runs of ``length`` words, the rarest first.
 
-    A run that is common in the corpus is as common in at least one slice, so each
-    task reports only the runs that are common in one of its slices.
+    Each task reports only runs that occur several times in a few thousand texts, as
+    common ones do somewhere in the corpus; most runs occur once and are never sent.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, COUNT_BYTES):
             words = Words(batch.column("text"), lower)
             runs = np.sort(run_hashes(words.hashes(), length))
-            least = max(LEAST, int(COMMON_SHARE * batch.num_rows))
-            found = np.unique(runs[least - 1 :][runs[least - 1 :] == runs[: len(runs) - least + 1]])
+            found = np.unique(runs[LEAST - 1 :][runs[LEAST - 1 :] == runs[: 1 - LEAST]])
             n = np.searchsorted(runs, found, "right") - np.searchsorted(runs, found)
             yield pa.RecordBatch.from_pydict({"run": found.view(np.int64), "n": n.astype(np.int64)})
 
     counts = docs.select("text").mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
-    common = counts.where(F.col("n") >= COMMON_SHARE * docs.count()).orderBy(F.desc("n"), "run").limit(MOST_RUNS)
+    common = counts.orderBy(F.desc("n"), "run").limit(MOST_RUNS)
     return np.array([row["run"] for row in common.collect()][::-1], np.int64).view(np.uint64)

@@ -33,10 +33,10 @@ from pluvio.llm.words import Words, run_hashes, slices
 
 #: Words of a shingle, and the least similarity of linked sets in percent.
 SHINGLE, SIMILARITY = 5, 80
-#: 64-bit parts of a set's parity sketch, for the suffix filter.
-SKETCH = 16
-#: Comparisons with one set are spread over this many tasks.
-SPREAD = 16
+#: 64-bit words of a set's sketch, for the suffix filter; and of a second one for sets of more than LONG shingles.
+SKETCH, LONG_SKETCH, LONG = 16, 256, 1000
+#: Comparisons with one set that are made in the same task.
+TOGETHER = 256
 
 
 def shingle_sets(texts: pa.Array, common: np.ndarray) -> Iterator[np.ndarray]:
@@ -67,17 +67,17 @@ def prefix_length(n: int) -> int:
     return n - (n * SIMILARITY + 99) // 100 + 1 if n else 0
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """Bits that tell for each of 1024 parts of all shingles whether the set has an odd number of them.
+def sketch(shingles: np.ndarray, words: int) -> np.ndarray:
+    """Bits that tell for each part of all shingles whether the set has an odd number of them.
 
     Two sketches differ in at most as many bits as the sets differ in shingles.
     """
-    odd = np.bincount((shingles % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) % 2
+    odd = np.bincount((shingles % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) % 2
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """doc, key, n, node, and the prefix and sketch of every document's set.
+    """doc, key, n, node, and the prefix and sketches of every document's set.
 
     Documents with equal sets have the same node. Within a slice of texts only the
     first of them carries the prefix.
@@ -85,7 +85,7 @@ def prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sizes, nodes, heads, sketches, seen = [], [], [], [], set()
+            sizes, nodes, heads, sketches, longer, seen = [], [], [], [], [], set()
             for shingles in shingle_sets(batch.column("text"), common):
                 node = xxh64_intdigest(shingles.tobytes()) - (1 << 63)
                 new = len(shingles) and node not in seen
@@ -93,13 +93,16 @@ def prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 sizes.append(len(shingles))
                 nodes.append(node)
                 heads.append(shingles[: prefix_length(len(shingles))].view(np.int64) if new else None)
-                sketches.append(sketch(shingles) if new else None)
+                sketches.append(sketch(shingles, SKETCH) if new else None)
+                longer.append(sketch(shingles, LONG_SKETCH) if new and len(shingles) > LONG else None)
             columns = {"doc": batch.column("doc"), "key": batch.column("key")}
             columns |= {"n": pa.array(sizes, pa.int32()), "node": pa.array(nodes, pa.int64())}
-            columns |= {"prefix": pa.array(heads, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.list_(pa.int64()))}
+            for name, values in (("prefix", heads), ("sketch", sketches), ("long_sketch", longer)):
+                columns[name] = pa.array(values, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "doc bigint, key bigint, n int, node bigint, prefix array<bigint>, sketch array<bigint>"
+    arrays = "prefix array<bigint>, sketch array<bigint>, long_sketch array<bigint>"
+    schema = f"doc bigint, key bigint, n int, node bigint, {arrays}"
     return docs.select("doc", "key", "text").mapInArrow(prepare, schema)
 
 
@@ -136,31 +139,48 @@ def star_candidates(postings: DataFrame) -> DataFrame:
     return pairs.where(_may_link()).select("a", "b", "n_a", "n_b").distinct()
 
 
-def cross_candidates(postings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a shingle and are in different components.
+def cross_candidates(postings: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs of nodes that share a shingle, are in different components and pass the filters.
 
     One of the two is outside the largest component of the nodes with this shingle.
+    All filters are part of the join, so that pairs they drop are never written.
     """
     rows = join_measured(postings, labels, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
+    of_shingle = Window.partitionBy("shingle")
     of_component = F.count(F.lit(1)).over(Window.partitionBy("shingle", "component"))
-    largest = F.max(F.struct("members", "component")).over(Window.partitionBy("shingle"))
+    largest = F.max(F.struct("members", "component")).over(of_shingle)
     rows = rows.withColumn("members", of_component).withColumn("main", largest["component"] == F.col("component"))
-    rows = stored(rows.drop("members"), "open-shingles")
-    left = rows.where("not main").selectExpr("shingle", "node as a", "n as n_a", "at as at_a", "component as of_a")
-    right = rows.selectExpr("shingle", "node as b", "n as n_b", "at as at_b", "component as of_b", "main")
-    pairs = left.join(right, "shingle").where("of_a != of_b and (main or a < b)").where(_may_link())
-    return pairs.select("a", "b", "n_a", "n_b").distinct()
+    rows = rows.withColumn("closed", F.min("main").over(of_shingle)).where("not closed")
+    rows = stored(rows.select("shingle", "node", "n", "at", "component", "main"), "open-shingles")
+    rows = join_measured(rows, sketches.select("node", "sketch"), ["node"])
+    columns = ["node", "n", "at", "component", "main", "sketch"]
+    left, right = (rows.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in columns]) for end in "ab")
+    apart = "component_a != component_b and (main_b or node_a < node_b)"
+    pairs = left.where("not main_a").join(right, "shingle").where(apart).where(_may_link())
+    pairs = pairs.where(_small_difference(_different_bits("sketch_a", "sketch_b")))
+    return pairs.selectExpr("node_a as a", "node_b as b", "n_a", "n_b").distinct()
+
+
+def _small_difference(differ: Column) -> Column:
+    """Whether sets of n_a and n_b shingles can be linked if they differ in at least so many.
+
+    Sets with similarity s differ in at most (1 - s) / (1 + s) of n_a + n_b shingles.
+    """
+    return differ * (100 + SIMILARITY) <= (F.col("n_a") + F.col("n_b")) * (100 - SIMILARITY)
+
+
+def _different_bits(a: str, b: str, words: int = SKETCH) -> Column:
+    return F.expr(" + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(words)))
 
 
 def _near_enough(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs whose sketches don't prove them too different."""
     for end in ("a", "b"):
-        pairs = join_measured(pairs, sketches.toDF(end, f"sketch_{end}"), [end])
-    differ = F.aggregate(
-        F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
-    )
-    # Sets of n_a and n_b shingles with similarity s differ in at most (1 - s) / (1 + s) of n_a + n_b.
-    return pairs.where(differ * (100 + SIMILARITY) <= (F.col("n_a") + F.col("n_b")) * (100 - SIMILARITY)).select("a", "b")
+        pairs = join_measured(pairs, sketches.toDF(end, f"sketch_{end}", f"long_{end}"), [end])
+    bits = F.zip_with("long_a", "long_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    of_long = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    differ = F.coalesce(of_long, _different_bits("sketch_a", "sketch_b"))
+    return pairs.where(_small_difference(differ)).select("a", "b")
 
 
 def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
@@ -169,7 +189,8 @@ def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, common: np.ndar
     The set of b is sent to that of a. Where very many are compared with one, they
     are spread over tasks, each of which gets the set of a too.
     """
-    visits = pairs.select("a", F.col("b").alias("node"), F.pmod("b", F.lit(SPREAD)).alias("part"))
+    parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("a")) / TOGETHER)
+    visits = pairs.select("a", F.col("b").alias("node"), F.pmod("b", parts).alias("part"))
     visits = visits.union(visits.select("a", F.col("a").alias("node"), "part").distinct())
     visits = visits.groupBy("node").agg(F.collect_list(F.struct("a", "part")).alias("visits"))
     holder = sets.groupBy("node").agg(F.min(F.struct("doc", "key")).alias("holder"))
@@ -213,7 +234,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     common = common_runs(docs, SHINGLE, lower=True)
     sets = stored(prefixes(docs, common), "shingle-sets")
     postings = stored(shared_postings(sets), "postings")
-    sketches = sets.where("sketch is not null").groupBy("node").agg(F.first("sketch").alias("sketch"))
+    sketches = sets.where("sketch is not null").groupBy("node").agg(
+        F.first("sketch").alias("sketch"), F.first("long_sketch").alias("long_sketch")
+    )
     sketches = stored(sketches.join(postings.select("node").distinct(), "node", "left_semi"), "sketches")
 
     def links(candidates: DataFrame) -> DataFrame:
@@ -221,7 +244,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         return stored(compared(pairs, docs, sets, common), "near-copies")
 
     to_centres = links(star_candidates(postings))
-    across = links(cross_candidates(postings, components(to_centres)))
+    across = links(cross_candidates(postings, components(to_centres), sketches))
     rows = join_measured(sets.select("doc", "key", "n", "node"), components(to_centres.union(across)), ["node"], "left")
     rows = rows.withColumn("component", F.coalesce("component", "node"))
     smallest = rows.where("n > 0").groupBy("component").agg(F.min("doc").alias("smallest"))

@@ -30,7 +30,7 @@ from pluvio.llm.words import Words, covered, run_hashes, slices, sums
 WINDOW, RUN = 50, 5
 
 #: Bytes of text whose super-k-mers are packed together.
-PACK_BYTES = 16 << 20
+PACK_BYTES = 8 << 20
 
 _SUPER = pa.schema(
     [
