@@ -275,4 +275,7 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     first = groups.where("n > 0").groupBy("component").agg(F.min(F.struct("doc", "key")).alias("first"))
     groups = join_measured(groups, stored(first, "first-of-groups"), ["component"], "left")
     kept = (F.col("n") == 0) | (F.struct("doc", "key") == F.col("first"))
-    return rows_that_stay(docs, groups.select("doc", "key", kept.alias("kept")), text_key(), "near-copy-decisions")
+    # Rows that share id and text are the same document several times: one of them goes.
+    repeats = groups.where("n > 0").groupBy("doc", "key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    decided = groups.select("doc", "key", kept.alias("kept")).union(repeats.select("doc", "key", F.lit(False)))
+    return rows_that_stay(docs, decided, text_key(), "near-copy-decisions")
