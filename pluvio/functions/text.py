@@ -128,8 +128,8 @@ def parse_decimal_or_nan(c: Column | str) -> Column:
 
 def parse_whole_number(c: Column | str) -> Column:
     """Text to bigint when it is a decimal with a whole value, else null."""
-    v = parse_decimal(c)
-    return F.when((v == F.floor(v)) & (F.abs(v) < 9.0e18), v.cast("bigint"))
+    v = F.when(parse_decimal(c).isNotNull(), strip_space(c).try_cast("decimal(38,18)"))
+    return F.when(v == F.floor(v), v.try_cast("bigint"))
 
 
 def reading(c: Column | str) -> Column:

@@ -251,9 +251,12 @@ def clean_file_study(spark: SparkSession, lines: DataFrame, feature_sets: DataFr
     order = study.feature_set_order(feature_sets)
     rows = clean_file_rows(lines)
     specs = _logistic_specs(columns, order, ("rain_today", "rain_tomorrow"))
+    # Eager, so that the audit is there before the first fit.
+    audit = null_counts(rows, CLEAN_COLUMNS, floating=CLEAN_COLUMNS[1:]).checkpoint()
+    LOG.info("null audit of the hand-off rows: %s", audit.first().asDict())
     scores = study.run_specs(spark, rows, specs, keys=("file_name", "line_no"))
     return {
-        "null_audit": null_counts(rows, CLEAN_COLUMNS, floating=CLEAN_COLUMNS[1:]),
+        "null_audit": audit,
         "left_out": left_out_rows(rows, specs),
         "scores": scores,
         "comparison": study.feature_comparison(scores, order),
@@ -269,7 +272,6 @@ def clean_file_logistic_study(spark: SparkSession, tables_dir: str) -> DataFrame
     report = clean_file_study(
         spark, clean_lines_table(spark, tables_dir), read_table(spark, tables_dir, "feature_sets")
     )
-    LOG.info("null audit of the hand-off rows: %s", report["null_audit"].first().asDict())
     for r in report["left_out"].collect():
         LOG.info("spec %s (%s, %s) leaves out %s of %s rows", r["spec_id"], r["feature_set"], r["target"],
                  r["left_out"], r["rows"])
@@ -290,7 +292,7 @@ def rain_prediction_study(spark: SparkSession, clean_csv_path: str, experiment_s
 
     lines = read_text_lines(spark, clean_csv_path)
     rows = clean_file_rows(lines)
-    audit = null_counts(rows, CLEAN_COLUMNS, floating=CLEAN_COLUMNS[1:])
+    audit = null_counts(rows, CLEAN_COLUMNS, floating=CLEAN_COLUMNS[1:]).checkpoint()
     specs = study.load_specs(experiment_specs, feature_sets)
     scores = study.run_specs(spark, rows, specs, keys=("file_name", "line_no"))
     order = study.feature_set_order(feature_sets)

@@ -141,7 +141,7 @@ def latest_station_day(observations: DataFrame) -> DataFrame:
     """
     require_columns(observations, (*RAW_COLUMNS, ARRIVAL_COLUMN), "observations")
     usable = observations.filter(~is_missing_text("Location") & ~is_missing_text("Date"))
-    keyed = with_station(usable)
+    keyed = with_station(usable).filter("station is not null")
     version = F.struct(F.col(ARRIVAL_COLUMN).alias("_at"), *[F.col(c) for c in RAW_COLUMNS])
     latest = keyed.groupBy("station", "Date").agg(F.max(version).alias("_v"))
     return latest.select(

@@ -85,19 +85,6 @@ def measure(df: DataFrame) -> tuple:
     return int(row["rows"]), int(row["bytes"])
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large input already arrives in many splits and is left alone (no
-    shuffle); a small one stored as a single block would otherwise run every
-    following stage in one task.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def committed_folders(spark: SparkSession, pattern: str) -> list:
     """Folders matching a glob whose write job committed (they hold ``_SUCCESS``), sorted.
 

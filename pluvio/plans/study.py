@@ -42,8 +42,6 @@ FEATURE_SETS = (
 # The study's three model families in report order.
 MODELS = ((1, "logistic"), (2, "tree"), (3, "forest"))
 
-MAX_SPECS = 10_000
-
 
 @dataclass(frozen=True)
 class Spec:
@@ -65,9 +63,7 @@ def feature_set_columns(feature_sets: DataFrame | None = None) -> dict:
     """``feature_set -> columns`` from a feature-set table, or the study's defaults."""
     if feature_sets is None:
         return {name: tuple(cols) for _, name, cols in FEATURE_SETS}
-    rows = feature_sets.select("feature_set", "columns").limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError("feature-set table is larger than a configuration table can be")
+    rows = feature_sets.select("feature_set", "columns").collect()
     return {r["feature_set"]: tuple(r["columns"]) for r in rows}
 
 
@@ -75,7 +71,7 @@ def feature_set_order(feature_sets: DataFrame | None = None) -> list:
     """``[(position, feature_set)]`` in report order."""
     if feature_sets is None:
         return [(p, n) for p, n, _ in FEATURE_SETS]
-    rows = feature_sets.select("position", "feature_set").limit(MAX_SPECS + 1).collect()
+    rows = feature_sets.select("position", "feature_set").collect()
     return sorted((int(r["position"]), r["feature_set"]) for r in rows)
 
 
@@ -101,9 +97,7 @@ def default_specs() -> list:
 def load_specs(experiment_specs: DataFrame, feature_sets: DataFrame | None = None) -> list:
     """Specs from an experiment table joined (on the driver) with feature-set columns."""
     columns = feature_set_columns(feature_sets)
-    rows = experiment_specs.limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError("experiment table is larger than a configuration table can be")
+    rows = experiment_specs.collect()
     specs = []
     for r in sorted(rows, key=lambda r: r["spec_id"]):
         d = r.asDict()
@@ -116,8 +110,8 @@ def load_specs(experiment_specs: DataFrame, feature_sets: DataFrame | None = Non
                 target=d["target"],
                 max_depth=None if d.get("max_depth") is None else int(d["max_depth"]),
                 num_trees=None if d.get("num_trees") is None else int(d["num_trees"]),
-                seed=int(d.get("seed") or 200),
-                train_fraction=float(d.get("train_fraction") or 0.8),
+                seed=200 if d.get("seed") is None else int(d["seed"]),
+                train_fraction=0.8 if d.get("train_fraction") is None else float(d["train_fraction"]),
                 report_confusion=bool(d.get("report_confusion")),
             )
         )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions import present_text, reading
-from pluvio.plans.shared import spread_small_scan
+from pluvio.plans.shared import join_small
 
 # The 23 observation columns, in the feed's standard order.
 RAW_COLUMNS = (
@@ -103,8 +103,8 @@ def with_source_row_id(spark: SparkSession, path: str, columns=None) -> DataFram
     Position is ``offset of the file + row index within the file``: Parquet
     gives each row's index in its file (``_metadata.row_index``) whatever the
     split, and per-file offsets come from a running total over the per-file
-    row counts, in file-name order. That count table has one row per file, a
-    bound known from the file listing, so it is broadcast back.
+    row counts, in file-name order. That count table has one row per file and is
+    joined back, broadcast if measured small.
     """
     raw = spark.read.parquet(path)
     require_columns(raw, RAW_COLUMNS, "observations")
@@ -115,16 +115,13 @@ def with_source_row_id(spark: SparkSession, path: str, columns=None) -> DataFram
         F.col("_metadata.file_path").alias("_file_path"),
         F.col("_metadata.row_index").alias("_row_index"),
     )
-    located = spread_small_scan(located)
     per_file = located.groupBy("_file_name", "_file_path").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per input file: an unpartitioned running total is cheap here.
     order = Window.orderBy("_file_name", "_file_path").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select(
         "_file_path", F.coalesce(F.sum("_rows").over(order), F.lit(0)).alias("_offset")
     )
-    if len(raw.inputFiles()) <= 100_000:
-        offsets = F.broadcast(offsets)
-    return located.join(offsets, "_file_path").select(
+    return join_small(located, offsets, "_file_path").select(
         (F.col("_offset") + F.col("_row_index")).alias("row_id"), *cols
     )
 
@@ -133,4 +130,4 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
     """Raw observations as stored, all 24 columns, schema checked."""
     df = spark.read.parquet(path)
     require_columns(df, (*RAW_COLUMNS, ARRIVAL_COLUMN), "observations")
-    return spread_small_scan(df.select(*RAW_COLUMNS, ARRIVAL_COLUMN))
+    return df.select(*RAW_COLUMNS, ARRIVAL_COLUMN)

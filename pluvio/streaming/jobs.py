@@ -36,15 +36,19 @@ SCORED_SCHEMA_DDL = (
 )
 
 
+#: Files that one micro-batch takes, so that a first run over a large table is many batches.
+FILES_PER_BATCH = 1000
+
+
 def read_stream(spark: SparkSession, folder: str, schema: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files arriving in ``folder`` (optionally matching ``glob``)."""
+    """A stream of the Parquet files arriving in ``folder`` (or in what matches ``glob`` there).
+
+    A table may be a single file or a folder of part files.
+    """
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob}" if glob else folder)
 
 
 def run_available(writer, checkpoint: str) -> None:
@@ -196,7 +200,7 @@ def station_day_versions(stream: DataFrame) -> DataFrame:
         station_name(F.col("Location")).alias("station"),
         "Date",
         F.struct(F.col(ARRIVAL_COLUMN).alias("_at"), *[F.col(c) for c in RAW_COLUMNS]).alias("_v"),
-    )
+    ).filter("station is not null")
 
 
 def stream_upsert_station_day(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -226,18 +230,20 @@ def stream_windowed_station_counts(spark: SparkSession, source: str, output: str
     """Daily observation counts per station with a watermark that drops too-late rows.
 
     Event time is the observation's day (``Date`` as ``YYYY-MM-DD``). As rows
-    arrive, the watermark trails the newest day seen by ``late_limit``; a row
-    for a day older than that arrives too late and is not counted, and the
-    state of closed days is released. The watermark advances between
-    micro-batches; ``max_files_per_trigger`` bounds how many arriving files
+    arrive, a row that came more than ``late_limit`` after its day is not counted,
+    nor is one dated after its arrival. So the newest day seen follows arrival,
+    and the watermark, which trails it, only releases the state of closed days; ``max_files_per_trigger`` bounds how many arriving files
     one batch takes.
     """
     stream = read_stream(spark, source, RAW_SCHEMA_DDL, glob, max_files_per_trigger)
     # Midnight UTC of the observation day, whatever the session time zone.
     day = F.timestamp_seconds(F.unix_date(valid_day("Date")).cast("bigint") * 86400)
     dated = stream.filter(~is_missing_text("Location")).select(
-        station_name(F.col("Location")).alias("station"), day.alias("day")
-    ).filter(F.col("day").isNotNull())
+        station_name(F.col("Location")).alias("station"), day.alias("day"), ARRIVAL_COLUMN
+    )
+    # Judged by its own arrival: not dated after it, and not later than the limit.
+    in_time = F.expr(f"day <= {ARRIVAL_COLUMN} + interval 1 day and day >= {ARRIVAL_COLUMN} - interval {late_limit} - interval 1 day")
+    dated = dated.filter(F.col("station").isNotNull() & in_time)
     counts = (
         dated.withWatermark("day", late_limit)
         .groupBy("station", F.window("day", "1 day").alias("w"))

@@ -90,13 +90,13 @@ def test_windowed_counts_drop_late_rows(spark, scratch):
     import time
 
     at = dt.datetime(2020, 2, 1, tzinfo=dt.timezone.utc)
-    # Made-up rows: three days at one station, then a row for a day far behind the
-    # newest. Spark compares late rows with the watermark of the batch before,
-    # so the late row arrives two batches after the rows that advance it.
+    # Made-up rows: three days at one station, one dated far ahead, and one that arrives
+    # a month late, in the same batch as others.
     write("observations_1.parquet", [{"Location": "A", "Date": "2020-01-30", "received_at": at},
                                      {"Location": "a ", "Date": "2020-01-31", "received_at": at}])
-    write("observations_2.parquet", [{"Location": "A", "Date": "2020-02-01", "received_at": at}])
-    write("observations_3.parquet", [{"Location": "A", "Date": "2020-01-01", "received_at": at}])
+    write("observations_2.parquet", [{"Location": "A", "Date": "2099-02-01", "received_at": at},
+                                     {"Location": "A", "Date": "2020-01-01", "received_at": at}])
+    write("observations_3.parquet", [{"Location": "A", "Date": "2020-02-01", "received_at": at}])
     out = streams.stream_windowed_station_counts(
         spark, source, os.path.join(scratch, "wo"), os.path.join(scratch, "wc"), "observations*.parquet",
         max_files_per_trigger=1,
