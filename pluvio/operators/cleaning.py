@@ -5,8 +5,8 @@ with a missing value in any remaining column, then derives the five daily
 features (wind gust; mean cloud, pressure and humidity of the 9am and 3pm
 readings; mean of the two temperature readings and two extremes) and encodes
 the two rain labels. Row identity (``row_id``) is assigned before filtering,
-so ids keep their gaps. The whole job is one scan, one filter and one
-projection: no shuffle.
+so ids keep their gaps. Cleaning itself is one filter and one projection;
+only the counts per file behind the row ids are shuffled.
 """
 
 from __future__ import annotations
