@@ -74,6 +74,11 @@ def holdout_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.holdout_consistency(_scored(spark, tables_dir), _specs(spark, tables_dir))
 
 
+def rain_threshold_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per experiment, the threshold that would have detected rain best over all runs."""
+    return reports.best_rain_thresholds(_scored(spark, tables_dir))
+
+
 # DuckDB statements of what the reports above return, over the same tables.
 _COUNTS_SQL = """
 WITH scored AS (
@@ -190,3 +195,27 @@ pivoted AS (
 SELECT r.run_id, CAST(m.position AS INTEGER) AS position, m.model, p.f1_humidity, p.f1_all
 FROM runs r CROSS JOIN model_list m LEFT JOIN pivoted p ON p.run_id = r.run_id AND p.model = m.model
 """
+
+RAIN_THRESHOLDS_SQL = """
+WITH scored AS (
+  SELECT DISTINCT ON (run_id, spec_id, row_id) spec_id, label, p_rain FROM scored_holdouts
+), usable AS (
+  SELECT * FROM scored WHERE p_rain IS NOT NULL AND NOT isnan(p_rain) AND label IN (0, 1)
+), totals AS (
+  SELECT spec_id, sum(label) AS rain, sum(1 - label) AS dry,
+         sum(label) FILTER (WHERE p_rain > 0.5) AS tp, count(*) FILTER (WHERE p_rain > 0.5) AS predicted
+  FROM usable GROUP BY spec_id HAVING sum(label) > 0
+), tried AS (
+  SELECT DISTINCT spec_id, p_rain,
+         sum(label) OVER above AS tp, sum(1 - label) OVER above AS fp
+  FROM usable WINDOW above AS (PARTITION BY spec_id ORDER BY p_rain DESC RANGE UNBOUNDED PRECEDING)
+), ranked AS (
+  SELECT t.*, rain, dry, 2 * t.tp / (t.tp + t.fp + rain) AS f1,
+         coalesce(2 * totals.tp, 0) / (predicted + rain) AS f1_half,
+         row_number() OVER (PARTITION BY spec_id ORDER BY 2 * t.tp / (t.tp + t.fp + rain) DESC, p_rain DESC) AS place
+  FROM tried t JOIN totals USING (spec_id)
+)
+SELECT spec_id, p_rain AS threshold, CAST(dry - fp AS BIGINT) AS tn, CAST(fp AS BIGINT) AS fp,
+       CAST(rain - tp AS BIGINT) AS fn, CAST(tp AS BIGINT) AS tp, f1 AS f1_rain, f1_half AS f1_rain_half
+FROM ranked WHERE place = 1
+"""

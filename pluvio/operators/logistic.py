@@ -4,15 +4,19 @@ The study fits one unpenalized logistic model (with intercept) per
 experiment, and some reports fit one per station. Fitting them one after
 another repeats a full iterative solve per model. Here all models advance
 together: each Newton step is a single ``groupBy(model key)`` aggregation of
-the gradient and Hessian over the training rows, which Spark pre-aggregates
-in every task, so a step costs one pass over the data whatever the number of
-models and however skewed they are. Only the per-model sums (a few dozen
-numbers each) reach a small ``mapInPandas`` that solves the Newton systems;
-the coefficient table is checkpointed after every step to cut lineage.
-
-Features are standardized per model internally for conditioning; the
-returned coefficients are on the original units. A model whose training rows
-hold one class only has no finite optimum and predicts that class.
+the loss, gradient and Hessian over the training rows, which Spark
+pre-aggregates in every task, so a step costs one pass over the data whatever
+the number of models and however skewed they are.
+
+Models that come from configuration (experiments, folds, years) are solved on
+the driver, which passes their coefficients to the tasks within the plan.
+Models of groups found in the data (stations) can be any number: these are
+solved in tasks, and their table is checkpointed after every step.
+
+A step that makes the fit worse is taken back by half until it doesn't. Features
+are standardized per model internally for conditioning; the returned
+coefficients are on the original units. A model whose training rows hold one
+class only has no finite optimum and predicts that class.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ import sys
 import time
 
 import numpy as np
-from pyspark import StorageLevel
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,22 +47,19 @@ NOT_CONVERGED = "not_converged"
 # binds when a model's classes are (nearly) separable.
 MAX_STEP = 20.0
 
-# Up to this many models, the per-model sums of a step (a few dozen numbers
-# each) are collected and solved on the driver, as MLlib does with its
-# gradients; beyond it the solve itself runs distributed.
-DRIVER_SOLVE_LIMIT = 50_000
+# A loss may grow by this share before a step counts as worse (rounding of sums).
+ROUNDING = 1e-9
 
 
 def _pairs(m: int):
     return [(i, j) for i in range(m) for j in range(i, m)]
 
 
-def newton_step(beta, sd, g, h, m: int):
-    """One Newton step from gradient ``g`` and upper-triangle Hessian ``h``.
+def newton_step(sd, g, h, m: int):
+    """The Newton step from gradient ``g`` and upper-triangle Hessian ``h``.
 
-    Features with zero spread are held at 0. Returns ``(new beta, largest change)``.
+    Features with zero spread are held at 0.
     """
-    beta = np.asarray(beta, dtype=float)
     hess = np.zeros((m, m))
     for (i, j), v in zip(_pairs(m), h):
         hess[i, j] = hess[j, i] = v
@@ -74,36 +75,38 @@ def newton_step(beta, sd, g, h, m: int):
     except np.linalg.LinAlgError:
         delta = np.linalg.lstsq(hess, grad, rcond=None)[0]
     largest = float(np.max(np.abs(delta))) if delta.size else 0.0
-    if largest > MAX_STEP:
-        delta = delta * (MAX_STEP / largest)
-        largest = MAX_STEP
-    return beta + delta, largest
+    return delta * (MAX_STEP / largest) if largest > MAX_STEP else delta
 
 
-def _newton_update(batches, m: int):
+def advance(model: dict, loss: float, g, h, m: int) -> dict:
+    """What changes in a model, given the loss and its derivatives at its coefficients.
+
+    ``move`` is the step that led there. If it made the loss worse, half of it is taken back.
+    """
+    move = np.asarray(model["move"], dtype=float)
+    if model["loss"] is not None and not loss <= model["loss"] * (1 + ROUNDING):
+        loss, move, change = model["loss"], move / 2, -move / 2
+    else:
+        move = change = newton_step(model["sd"], g, h, m)
+    beta = np.asarray(model["beta"], dtype=float) + change
+    return {"beta": beta.tolist(), "move": move.tolist(), "loss": float(loss), "step": float(np.max(np.abs(move)))}
+
+
+def _advance_all(batches, m: int):
+    """:func:`advance` for every row of a table of models joined with their sums."""
     for pdf in batches:
-        betas = []
-        steps = []
-        for beta, sd, g, h, status in zip(pdf["beta"], pdf["sd"], pdf["_g"], pdf["_h"], pdf["status"]):
-            if status == SINGLE_CLASS or g is None or h is None:
-                betas.append(np.asarray(beta, dtype=float))
-                steps.append(0.0)
-                continue
-            new_beta, largest = newton_step(beta, sd, g, h, m)
-            betas.append(new_beta)
-            steps.append(largest)
-        yield pdf.drop(columns=["_g", "_h"]).assign(beta=betas, step=steps)
+        rows = []
+        for row in pdf.to_dict("records"):
+            loss, g, h = (row.pop(c) for c in ("_loss", "_g", "_h"))
+            row["loss"] = None if row["loss"] != row["loss"] else row["loss"]
+            rows.append(row | ({"step": 0.0} if g is None else advance(row, loss, g, h, m)))
+        yield pd.DataFrame(rows, columns=[c for c in pdf.columns if c not in ("_loss", "_g", "_h")])
 
 
 def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROW_LIMIT else df
 
 
-# Up to this many models, the driver passes the coefficients of a step to the
-# tasks as one map literal in the plan instead of a broadcast join.
-LITERAL_PARAMETER_LIMIT = 500
-
-
 def _sql_value(value, data_type: str) -> str:
     if data_type == "string":
         return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -136,14 +139,14 @@ def _step_sums(data: DataFrame, keys, dim: int):
     """A function from the current coefficients to per-model gradient and Hessian sums.
 
     The coefficients come as a table (joined to the rows, broadcast when
-    small) or, for few models, as a driver-side dict turned into a map
-    literal, which spares a broadcast job per step.
+    small) or as a driver-side dict turned into a map literal, which spares a
+    broadcast job per step.
     """
     m = dim + 1
     x = [F.col("_x")[k] for k in range(dim)]
     key_types = {f.name: f.dataType.simpleString() for f in data.schema.fields if f.name in keys}
 
-    def sums(coef, broadcast: bool) -> DataFrame:
+    def sums(coef, broadcast: bool = False) -> DataFrame:
         if isinstance(coef, dict):
             params = _parameter_map(coef, keys, key_types)
             if params is None:
@@ -169,7 +172,10 @@ def _step_sums(data: DataFrame, keys, dim: int):
         rows = rows.withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta"))))
         resid = F.col("_y") - F.col("_p")
         weight = F.col("_p") * (F.lit(1.0) - F.col("_p"))
+        eta = F.col("_eta")
+        loss = F.log1p(F.exp(-F.abs(eta))) + F.greatest(eta, F.lit(0.0)) - F.col("_y") * eta
         return rows.groupBy(*keys).agg(
+            F.sum(loss).alias("_loss"),
             F.array(*[F.sum(resid * F.col("_u")[i]) for i in range(m)]).alias("_g"),
             F.array(*[F.sum(weight * F.col("_u")[i] * F.col("_u")[j]) for i, j in _pairs(m)]).alias("_h"),
         )
@@ -180,42 +186,29 @@ def _step_sums(data: DataFrame, keys, dim: int):
 def _iterate_on_driver(spark, rows, schema, step_sums, keys, m: int, max_iter: int, tol: float) -> DataFrame:
     """Newton steps with one aggregation job each; the small coefficient table lives on the driver."""
     state = {tuple(r[k] for k in keys): r.asDict() for r in rows}
-    literal = len(state) <= LITERAL_PARAMETER_LIMIT
-
-    def as_table():
-        return spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in state.values()], schema)
-
-    current = None if literal else as_table()
     for iteration in range(1, max_iter + 1):
         started = time.time()
-        step = step_sums(state if literal else current, True)
-        sums = {} if step is None else {tuple(r[k] for k in keys): (r["_g"], r["_h"]) for r in step.collect()}
+        step = step_sums(state)
         largest = 0.0
-        for key, row in state.items():
-            if row["status"] == SINGLE_CLASS or key not in sums:
-                row["step"] = 0.0
-                continue
-            beta, change = newton_step(row["beta"], row["sd"], *sums[key], m)
-            row["beta"] = [float(b) for b in beta]
-            row["step"] = change
-            largest = max(largest, change)
-        if not literal:
-            current = as_table()
+        for r in step.collect() if step is not None else []:
+            model = state[tuple(r[k] for k in keys)]
+            model.update(advance(model, r["_loss"], r["_g"], r["_h"], m))
+            largest = max(largest, model["step"])
         LOG.info("newton step %d: largest change %s (%.2fs)", iteration, largest, time.time() - started)
         if largest < tol:
             break
-    return as_table()
+    return spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in state.values()], schema)
 
 
 def _iterate_distributed(coef: DataFrame, step_sums, keys, m: int, groups: int, max_iter: int,
                          tol: float) -> DataFrame:
-    """Newton steps for very many models: the solves run in tasks, the table is checkpointed."""
+    """Newton steps for any number of models: the solves run in tasks, the table is checkpointed."""
     schema = coef.schema
     for iteration in range(1, max_iter + 1):
         started = time.time()
         sums = step_sums(coef, groups <= BROADCAST_ROW_LIMIT)
         step_input = coef.join(_maybe_broadcast(sums, groups), keys, "left")
-        coef = step_input.mapInPandas(lambda it: _newton_update(it, m), schema).checkpoint(eager=True)
+        coef = step_input.mapInPandas(lambda it: _advance_all(it, m), schema).checkpoint(eager=True)
         largest = coef.agg(F.max("step")).first()[0]
         LOG.info("newton step %d: largest change %s (%.2fs)", iteration, largest, time.time() - started)
         if largest is None or largest < tol:
@@ -229,6 +222,7 @@ def fit_grouped_logistic(
     dim: int,
     features: str = "features",
     label: str = "label",
+    groups_from_data: bool = False,
     max_iter: int = 30,
     tol: float = 1e-6,
 ) -> DataFrame:
@@ -239,6 +233,8 @@ def fit_grouped_logistic(
     1.0). Returns one row per group: ``n_train``, ``n_rain``, ``status``,
     ``intercept``, ``coefficients`` (array<double>, original units) and
     ``constant_class`` (the class predicted by single-class models).
+    ``train`` is read once per step, so callers persist what it is made of.
+    ``groups_from_data`` tells that the number of groups is not known beforehand.
 
     Iteration starts from the intercept-only optimum (the log-odds of rain in
     the training rows) and stops when no standardized coefficient moves by
@@ -249,65 +245,64 @@ def fit_grouped_logistic(
     m = dim + 1
     data = train.select(
         *keys, F.col(features).alias("_x"), F.col(label).cast("double").alias("_y")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        x = [F.col("_x")[k] for k in range(dim)]
-        stats = data.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n_train"),
-            F.sum("_y").cast("bigint").alias("n_rain"),
-            F.array(*[F.avg(v) for v in x]).alias("mu"),
-            F.array(*[F.coalesce(F.stddev_pop(v), F.lit(0.0)) for v in x]).alias("sd"),
-        )
-        single = (F.col("n_rain") == 0) | (F.col("n_rain") == F.col("n_train"))
-        start = stats.select(
-            *keys,
-            "n_train",
-            "n_rain",
-            "mu",
-            "sd",
-            F.array(
-                F.when(single, F.lit(0.0)).otherwise(
-                    F.log(F.col("n_rain") / (F.col("n_train") - F.col("n_rain")))
-                ),
-                *[F.lit(0.0)] * dim,
-            ).alias("beta"),
-            F.lit(None).cast("double").alias("step"),
-            F.when(single, F.lit(SINGLE_CLASS)).otherwise(F.lit(NOT_CONVERGED)).alias("status"),
-        )
-        step_sums = _step_sums(data, keys, dim)
-        first = start.limit(DRIVER_SOLVE_LIMIT + 1).collect()
-        on_driver = len(first) <= DRIVER_SOLVE_LIMIT
-        if on_driver:
-            coef = _iterate_on_driver(data.sparkSession, first, start.schema, step_sums, keys, m, max_iter, tol)
-        else:
-            coef = start.checkpoint(eager=True)
-            coef = _iterate_distributed(coef, step_sums, keys, m, coef.count(), max_iter, tol)
-
-        sd = F.col("sd")
-        beta = F.col("beta")
-        slopes = [F.when(sd[k] > 0, beta[k + 1] / sd[k]).otherwise(F.lit(0.0)) for k in range(dim)]
-        shift = F.lit(0.0)
-        for k in range(dim):
-            shift = shift + F.when(sd[k] > 0, beta[k + 1] * F.col("mu")[k] / sd[k]).otherwise(F.lit(0.0))
-        single = F.col("status") == SINGLE_CLASS
-        models = coef.select(
-            *keys,
-            "n_train",
-            "n_rain",
-            F.when(single, F.col("status"))
-            .when(F.coalesce(F.col("step"), F.lit(0.0)) < tol, F.lit(CONVERGED))
-            .otherwise(F.lit(NOT_CONVERGED))
-            .alias("status"),
-            F.when(~single, beta[0] - shift).alias("intercept"),
-            F.when(~single, F.array(*slopes)).alias("coefficients"),
-            F.when(single, F.when(F.col("n_rain") > 0, F.lit(1.0)).otherwise(F.lit(0.0))).alias(
-                "constant_class"
+    )
+    x = [F.col("_x")[k] for k in range(dim)]
+    stats = data.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_train"),
+        F.sum("_y").cast("bigint").alias("n_rain"),
+        F.array(*[F.avg(v) for v in x]).alias("mu"),
+        F.array(*[F.coalesce(F.stddev_pop(v), F.lit(0.0)) for v in x]).alias("sd"),
+    )
+    single = (F.col("n_rain") == 0) | (F.col("n_rain") == F.col("n_train"))
+    start = stats.select(
+        *keys,
+        "n_train",
+        "n_rain",
+        "mu",
+        "sd",
+        F.array(
+            F.when(single, F.lit(0.0)).otherwise(
+                F.log(F.col("n_rain") / (F.col("n_train") - F.col("n_rain")))
             ),
-        )
-        # A driver-side table has no lineage to cut; a distributed one is checkpointed.
-        return models if on_driver else models.checkpoint(eager=True)
-    finally:
-        data.unpersist()
+            *[F.lit(0.0)] * dim,
+        ).alias("beta"),
+        F.array(*[F.lit(0.0)] * m).alias("move"),
+        F.lit(None).cast("double").alias("loss"),
+        F.lit(None).cast("double").alias("step"),
+        F.when(single, F.lit(SINGLE_CLASS)).otherwise(F.lit(NOT_CONVERGED)).alias("status"),
+    )
+    step_sums = _step_sums(data, keys, dim)
+    if groups_from_data:
+        coef = start.checkpoint(eager=True)
+        coef = _iterate_distributed(coef, step_sums, keys, m, coef.count(), max_iter, tol)
+    else:
+        coef = _iterate_on_driver(data.sparkSession, start.collect(), start.schema, step_sums, keys, m, max_iter, tol)
+
+    sd = F.col("sd")
+    beta = F.col("beta")
+    slopes = [F.when(sd[k] > 0, beta[k + 1] / sd[k]).otherwise(F.lit(0.0)) for k in range(dim)]
+    shift = F.lit(0.0)
+    for k in range(dim):
+        shift = shift + F.when(sd[k] > 0, beta[k + 1] * F.col("mu")[k] / sd[k]).otherwise(F.lit(0.0))
+    single = F.col("status") == SINGLE_CLASS
+    models = coef.select(
+        *keys,
+        "n_train",
+        "n_rain",
+        F.when(single, F.col("status"))
+        .when(F.coalesce(F.col("step"), F.lit(0.0)) < tol, F.lit(CONVERGED))
+        .otherwise(F.lit(NOT_CONVERGED))
+        .alias("status"),
+        F.when(~single, beta[0] - shift).alias("intercept"),
+        F.when(~single, F.array(*slopes)).alias("coefficients"),
+        F.when(single, F.when(F.col("n_rain") > 0, F.lit(1.0)).otherwise(F.lit(0.0))).alias(
+            "constant_class"
+        ),
+    )
+    unfinished = models.where(F.col("status") == NOT_CONVERGED).count()
+    if unfinished:
+        LOG.warning("%d logistic models had not settled after %d steps", unfinished, max_iter)
+    return models
 
 
 def score_grouped_logistic(

@@ -8,7 +8,7 @@ partial aggregation before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.operators.metrics import (
@@ -146,3 +146,48 @@ def holdout_consistency(scored: DataFrame, specs: DataFrame) -> DataFrame:
             (F.lit(total_specs) - F.coalesce(F.col("_known"), F.lit(0))).cast("bigint").alias("missing_specs"),
         )
     )
+
+
+def best_rain_thresholds(scored: DataFrame) -> DataFrame:
+    """Per experiment, the probability from which predicting rain gives the best F1 of rain.
+
+    All distinct probabilities are tried; ties go to the highest. Rows at or above each
+    one are counted in two steps, within a thousandth of the probability and over the
+    thousandths, so that no task sorts a whole experiment.
+    """
+    rows = distinct_scored(scored).where("p_rain is not null and not isnan(p_rain) and label in (0.0, 1.0)")
+    values = rows.groupBy("spec_id", "p_rain").agg(
+        F.count_if(F.col("label") == RAIN).alias("rain"), F.count_if(F.col("label") == DRY).alias("dry")
+    )
+    values = values.withColumn("part", F.floor(F.col("p_rain") * 1000)).checkpoint()
+    totals = values.groupBy("spec_id").agg(
+        F.sum("rain").alias("all_rain"),
+        F.sum("dry").alias("all_dry"),
+        F.sum(F.when(F.col("p_rain") > 0.5, F.col("rain")).otherwise(0)).alias("tp_half"),
+        F.sum(F.when(F.col("p_rain") > 0.5, F.col("dry")).otherwise(0)).alias("fp_half"),
+    )
+    above = Window.partitionBy("spec_id").orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
+    parts = values.groupBy("spec_id", "part").agg(F.sum("rain").alias("rain"), F.sum("dry").alias("dry"))
+    parts = parts.select(
+        "spec_id", "part", *[F.coalesce(F.sum(c).over(above), F.lit(0)).alias(f"{c}_above") for c in ("rain", "dry")]
+    )
+    within = Window.partitionBy("spec_id", "part").orderBy(F.desc("p_rain"))
+    counted = values.join(parts, ["spec_id", "part"]).join(totals.where("all_rain > 0"), "spec_id").select(
+        "spec_id", "p_rain", "all_rain", "all_dry", "tp_half", "fp_half",
+        (F.col("rain_above") + F.sum("rain").over(within)).alias("tp"),
+        (F.col("dry_above") + F.sum("dry").over(within)).alias("fp"),
+    )
+    f1 = 2 * F.col("tp") / (F.col("tp") + F.col("fp") + F.col("all_rain"))
+    best = counted.groupBy("spec_id").agg(
+        F.max(F.struct(f1.alias("f1"), "p_rain", "tp", "fp", "all_rain", "all_dry", "tp_half", "fp_half")).alias("b")
+    )
+    return best.select("spec_id", "b.*").select(
+        "spec_id",
+        F.col("p_rain").alias("threshold"),
+        (F.col("all_dry") - F.col("fp")).alias("tn"),
+        "fp",
+        (F.col("all_rain") - F.col("tp")).alias("fn"),
+        "tp",
+        F.col("f1").alias("f1_rain"),
+        (2 * F.col("tp_half") / (F.col("tp_half") + F.col("fp_half") + F.col("all_rain"))).alias("f1_rain_half"),
+    )

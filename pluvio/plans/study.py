@@ -170,6 +170,22 @@ class LogisticRun:
     dim: int
 
 
+def fit_logistic(base: DataFrame, specs, keys=("row_id",), group_cols=(), groups_from_data: bool = False) -> DataFrame:
+    """One model per logistic spec (and group), fitted together on the train side of ``base``.
+
+    Only ``base`` is kept in memory during the fit; the rows of each spec are made from it in every step.
+    """
+    dim = max(len(s.columns) for s in specs)
+    kept = base.is_cached
+    base = base if kept else base.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = experiment_rows(base.filter(F.col("split") == TRAIN), specs, dim, keys, group_cols)
+        return fit_grouped_logistic(rows, ["spec_id", *group_cols], dim, groups_from_data=groups_from_data)
+    finally:
+        if not kept:
+            base.unpersist()
+
+
 def run_logistic(base: DataFrame, specs, keys=("row_id",), group_cols=()) -> LogisticRun:
     """Fit every logistic spec on the train side together and score the test side.
 
@@ -178,10 +194,9 @@ def run_logistic(base: DataFrame, specs, keys=("row_id",), group_cols=()) -> Log
     """
     specs = [s for s in specs if s.model == "logistic"]
     dim = max((len(s.columns) for s in specs), default=1)
-    rows = experiment_rows(base, specs, dim, keys, group_cols)
-    model_keys = ["spec_id", *group_cols]
-    models = fit_grouped_logistic(rows.filter(F.col("split") == TRAIN), model_keys, dim)
-    scored = score_grouped_logistic(rows.filter(F.col("split") == TEST), models, model_keys, dim)
+    models = fit_logistic(base, specs, keys, group_cols, groups_from_data=bool(group_cols))
+    rows = experiment_rows(base.filter(F.col("split") == TEST), specs, dim, keys, group_cols)
+    scored = score_grouped_logistic(rows, models, ["spec_id", *group_cols], dim)
     return LogisticRun(models=models, scored=scored, dim=dim)
 
 

@@ -15,6 +15,7 @@ QUERIES = {
     "pooled_confusion": holdout_jobs.POOLED_CONFUSION_SQL,
     "score_summary_across_runs": holdout_jobs.SCORE_SPREAD_SQL,
     "holdout_consistency": holdout_jobs.HOLDOUT_CONSISTENCY_SQL,
+    "rain_threshold_choice": holdout_jobs.RAIN_THRESHOLDS_SQL,
     "null_audit_raw": observation_jobs.MISSING_BY_COLUMN_SQL,
     "label_text_audit": observation_jobs.LABEL_TEXT_COUNTS_SQL,
     "drop_header_rows": csv_jobs.LINES_WITHOUT_HEADERS_SQL,

@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
-from pluvio.operators.logistic import SINGLE_CLASS, fit_grouped_logistic, score_grouped_logistic
+from pluvio.operators.logistic import SINGLE_CLASS, advance, fit_grouped_logistic, score_grouped_logistic
 
 
 def _made_up_rows(seed, n, weights):
@@ -44,17 +44,19 @@ def test_scoring_rules(spark):
     assert scored["z"]["prediction"] == 0.0 and scored["z"]["p_rain"] is None
 
 
-def test_solve_paths_agree(spark, monkeypatch):
-    import pluvio.operators.logistic as logistic
-
+def test_solving_on_the_driver_and_in_tasks_agrees(spark):
     rows = [(g, x, y) for g, seed in (("a", 3), ("b's", 4)) for x, y in _made_up_rows(seed, 300, [6.0, 0.05, -0.008, 0.2])]
-    df = spark.createDataFrame(rows, "g string, features array<double>, label double")
-    literal = {r["g"]: r for r in fit_grouped_logistic(df, ["g"], 3).collect()}
-    monkeypatch.setattr(logistic, "LITERAL_PARAMETER_LIMIT", 0)
-    joined = {r["g"]: r for r in fit_grouped_logistic(df, ["g"], 3).collect()}
-    monkeypatch.setattr(logistic, "DRIVER_SOLVE_LIMIT", 0)
-    distributed = {r["g"]: r for r in fit_grouped_logistic(df, ["g"], 3).collect()}
+    df = spark.createDataFrame(rows + [("c", [1.0, 2.0, 3.0], 0.0)], "g string, features array<double>, label double")
+    on_driver = {r["g"]: r for r in fit_grouped_logistic(df, ["g"], 3).collect()}
+    in_tasks = {r["g"]: r for r in fit_grouped_logistic(df, ["g"], 3, groups_from_data=True).collect()}
+    assert on_driver["c"] == in_tasks["c"]
     for g in ("a", "b's"):
-        for other in (joined, distributed):
-            assert other[g]["intercept"] == pytest.approx(literal[g]["intercept"], rel=1e-9)
-            assert other[g]["coefficients"] == pytest.approx(literal[g]["coefficients"], rel=1e-9)
+        assert in_tasks[g]["status"] == on_driver[g]["status"] == "converged"
+        assert in_tasks[g]["intercept"] == pytest.approx(on_driver[g]["intercept"], rel=1e-9)
+        assert in_tasks[g]["coefficients"] == pytest.approx(on_driver[g]["coefficients"], rel=1e-9)
+
+
+def test_a_step_that_makes_the_fit_worse_is_halved():
+    model = {"beta": [4.0, 0.0], "move": [4.0, 0.0], "loss": 10.0, "sd": [1.0]}
+    changed = advance(model, 12.0, [0.0, 0.0], [1.0, 0.0, 1.0], 2)
+    assert changed == {"beta": [2.0, 0.0], "move": [2.0, 0.0], "loss": 10.0, "step": 2.0}

@@ -22,6 +22,7 @@ JOBS = {
     "pooled_confusion": holdout_jobs.pooled_confusion,
     "score_summary_across_runs": holdout_jobs.score_summary_across_runs,
     "holdout_consistency": holdout_jobs.holdout_consistency,
+    "rain_threshold_choice": holdout_jobs.rain_threshold_choice,
     "null_audit_raw": observation_jobs.null_audit_raw,
     "label_text_audit": observation_jobs.label_text_audit,
     "drop_header_rows": csv_jobs.drop_header_rows,
