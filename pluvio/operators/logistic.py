@@ -50,6 +50,10 @@ MAX_STEP = 20.0
 # A loss may grow by this share before a step counts as worse (rounding of sums).
 ROUNDING = 1e-9
 
+# A model has settled once a step promises to lower the loss by less than this per row.
+# Where a rule separates (some of) the classes, the coefficients would grow for ever.
+LEAST_GAIN = 1e-9
+
 
 def _pairs(m: int):
     return [(i, j) for i in range(m) for j in range(i, m)]
@@ -83,13 +87,15 @@ def advance(model: dict, loss: float, g, h, m: int) -> dict:
 
     ``move`` is the step that led there. If it made the loss worse, half of it is taken back.
     """
-    move = np.asarray(model["move"], dtype=float)
+    move, settled = np.asarray(model["move"], dtype=float), False
     if model["loss"] is not None and not loss <= model["loss"] * (1 + ROUNDING):
         loss, move, change = model["loss"], move / 2, -move / 2
     else:
         move = change = newton_step(model["sd"], g, h, m)
+        settled = float(np.dot(g, move)) / 2 < LEAST_GAIN * model["n_train"]
     beta = np.asarray(model["beta"], dtype=float) + change
-    return {"beta": beta.tolist(), "move": move.tolist(), "loss": float(loss), "step": float(np.max(np.abs(move)))}
+    step = 0.0 if settled else float(np.max(np.abs(move)))
+    return {"beta": beta.tolist(), "move": move.tolist(), "loss": float(loss), "step": step}
 
 
 def _advance_all(batches, m: int):
@@ -237,9 +243,8 @@ def fit_grouped_logistic(
     ``groups_from_data`` tells that the number of groups is not known beforehand.
 
     Iteration starts from the intercept-only optimum (the log-odds of rain in
-    the training rows) and stops when no standardized coefficient moves by
-    ``tol`` or more; Newton's quadratic convergence leaves an error of the
-    order of ``tol`` squared.
+    the training rows). It stops when every standardized coefficient moves by
+    less than ``tol``, or when steps no longer lower the loss (``LEAST_GAIN``).
     """
     keys = list(keys)
     m = dim + 1
