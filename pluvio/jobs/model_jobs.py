@@ -137,14 +137,17 @@ def classifier_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decision_tree_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Splits and leaf votes of each tree spec's fitted Gini tree."""
-    base = _split_base(spark, tables_dir)
+    base = _split_base(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
-    for s in _tree_specs(spark, tables_dir, ("tree",)):
-        usable = base.filter(F.col(s.target).isin(0.0, 1.0) & (F.col("split") == TRAIN))
-        usable = usable.select(*s.columns, F.col(s.target).alias("label"))
-        fitted = tree_pipeline(s.columns, "tree", "label", s.max_depth, None, s.seed).fit(usable)
-        nodes = tree_nodes(spark, fitted.stages[-1], list(s.columns))
-        parts.append(nodes.select(F.lit(s.spec_id).cast("bigint").alias("spec_id"), F.lit(s.feature_set).alias("feature_set"), "*"))
+    try:
+        for s in _tree_specs(spark, tables_dir, ("tree",)):
+            usable = base.filter(F.col(s.target).isin(0.0, 1.0) & (F.col("split") == TRAIN))
+            usable = usable.select(*s.columns, F.col(s.target).alias("label"))
+            fitted = tree_pipeline(s.columns, "tree", "label", s.max_depth, None, s.seed).fit(usable)
+            nodes = tree_nodes(spark, fitted.stages[-1], list(s.columns))
+            parts.append(nodes.select(F.lit(s.spec_id).cast("bigint").alias("spec_id"), F.lit(s.feature_set).alias("feature_set"), "*"))
+    finally:
+        base.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -153,17 +156,20 @@ def decision_tree_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout predictions of each forest spec's seeded 20-tree, depth-5 forest."""
-    base = _split_base(spark, tables_dir)
+    base = _split_base(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
-    for s in _tree_specs(spark, tables_dir, ("forest",)):
-        usable = base.filter(F.col(s.target).isin(0.0, 1.0)).select(
-            "row_id", "split", *s.columns, F.col(s.target).alias("label")
-        )
-        fitted = tree_pipeline(s.columns, "forest", "label", s.max_depth, s.num_trees, s.seed).fit(
-            usable.filter(F.col("split") == TRAIN)
-        )
-        scored = score_with(fitted, usable.filter(F.col("split") == TEST), ["row_id", "label"])
-        parts.append(scored.select(F.lit(s.spec_id).cast("bigint").alias("spec_id"), "*"))
+    try:
+        for s in _tree_specs(spark, tables_dir, ("forest",)):
+            usable = base.filter(F.col(s.target).isin(0.0, 1.0)).select(
+                "row_id", "split", *s.columns, F.col(s.target).alias("label")
+            )
+            fitted = tree_pipeline(s.columns, "forest", "label", s.max_depth, s.num_trees, s.seed).fit(
+                usable.filter(F.col("split") == TRAIN)
+            )
+            scored = score_with(fitted, usable.filter(F.col("split") == TEST), ["row_id", "label"])
+            parts.append(scored.select(F.lit(s.spec_id).cast("bigint").alias("spec_id"), "*"))
+    finally:
+        base.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -264,40 +264,43 @@ def feature_comparison(scores: DataFrame, order, keys=()) -> DataFrame:
     ``order`` is ``[(position, feature_set)]``; one row per feature set (per
     ``keys`` group), null where a spec is missing.
     """
-    logistic = scores.filter(F.col("model") == "logistic")
-    pivot = logistic.groupBy(*keys, "feature_set").agg(
-        F.max(F.when(F.col("target") == "rain_today", F.col("f1"))).alias("f1_today"),
-        F.max(F.when(F.col("target") == "rain_tomorrow", F.col("f1"))).alias("f1_tomorrow"),
-    )
-    skeleton = F.array(
-        *[F.struct(F.lit(p).cast("int").alias("position"), F.lit(n).alias("feature_set")) for p, n in order]
-    )
-    if keys:
-        frame = scores.select(*keys).distinct().select(*keys, F.inline(skeleton))
-    else:
-        frame = scores.sparkSession.range(1).select(F.inline(skeleton))
-    return frame.join(pivot, [*keys, "feature_set"], "left").select(
-        *keys, "position", "feature_set", "f1_today", "f1_tomorrow"
-    )
+    rows = [
+        (position, name, {
+            "f1_today": ("logistic", name, "rain_today"),
+            "f1_tomorrow": ("logistic", name, "rain_tomorrow"),
+        })
+        for position, name in order
+    ]
+    return _report(scores, "feature_set", rows, keys)
 
 
 def model_comparison(scores: DataFrame, keys=(), target: str = "rain_tomorrow",
                      sets=("humidity", "all")) -> DataFrame:
     """Per model family: no-rain F1 on humidity alone and on all features, for one target."""
-    chosen = scores.filter(F.col("target") == target)
-    pivot = chosen.groupBy(*keys, "model").agg(
-        *[F.max(F.when(F.col("feature_set") == s, F.col("f1"))).alias(f"f1_{s}") for s in sets]
-    )
-    skeleton = F.array(
-        *[F.struct(F.lit(p).cast("int").alias("position"), F.lit(m).alias("model")) for p, m in MODELS]
-    )
-    if keys:
-        frame = scores.select(*keys).distinct().select(*keys, F.inline(skeleton))
-    else:
-        frame = scores.sparkSession.range(1).select(F.inline(skeleton))
-    return frame.join(pivot, [*keys, "model"], "left").select(
-        *keys, "position", "model", *[f"f1_{s}" for s in sets]
-    )
+    rows = [(position, model, {f"f1_{s}": (model, s, target) for s in sets}) for position, model in MODELS]
+    return _report(scores, "model", rows, keys)
+
+
+def _report(scores: DataFrame, name_column: str, rows, keys) -> DataFrame:
+    """A fixed list of rows per ``keys`` group, each cell the F1 of one (model, feature set, target).
+
+    All cells are computed in one aggregation, so the scored rows are read once.
+    """
+    cells = {}
+    for position, _, values in rows:
+        for column, (model, feature_set, target) in values.items():
+            here = (F.col("model") == model) & (F.col("feature_set") == feature_set) & (F.col("target") == target)
+            cells[f"{column}_{position}"] = F.max(F.when(here, F.col("f1")))
+    wide = scores.groupBy(*keys).agg(*[value.alias(name) for name, value in cells.items()])
+    entries = [
+        F.struct(
+            F.lit(position).cast("int").alias("position"),
+            F.lit(name).alias(name_column),
+            *[F.col(f"{column}_{position}").alias(column) for column in values],
+        )
+        for position, name, values in rows
+    ]
+    return wide.select(*keys, F.inline(F.array(*entries)))
 
 
 def shortlist(comparison: DataFrame, k: int = 2, keys=()) -> DataFrame:
