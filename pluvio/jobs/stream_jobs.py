@@ -47,8 +47,9 @@ def stream_upsert_station_day(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def windowed_station_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily counts per station with a watermark dropping rows that arrive too late."""
-    output, checkpoint = _locations(spark, tables_dir, "windowed_counts")
+    """Daily counts per station, without rows that arrive too late."""
+    # State of "windowed_counts", as earlier versions kept it, can't be continued.
+    output, checkpoint = _locations(spark, tables_dir, "station_day_counts")
     return streams.stream_windowed_station_counts(
         spark, tables_dir, output, checkpoint, "observations*.parquet"
     )

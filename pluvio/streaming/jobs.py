@@ -227,34 +227,23 @@ def stream_upsert_station_day(spark: SparkSession, source: str, output: str, che
 def stream_windowed_station_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
                                    glob: str | None = None, late_limit: str = "8 days",
                                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily observation counts per station with a watermark that drops too-late rows.
+    """Running observation counts per station and ``Date``, without rows that arrive too late.
 
-    Event time is the observation's day (``Date`` as ``YYYY-MM-DD``). As rows
-    arrive, a row that came more than ``late_limit`` after its day is not counted,
-    nor is one dated after its arrival. So the newest day seen follows arrival,
-    and the watermark, which trails it, only releases the state of closed days; ``max_files_per_trigger`` bounds how many arriving files
-    one batch takes.
+    Whether a row counts is decided by its own day and arrival time, so neither the
+    order of files nor their number in a batch matters. The counts have no watermark:
+    files with older days may follow at any time, and the state is one number for each
+    station and day. ``max_files_per_trigger`` bounds how many arriving files one batch
+    takes.
     """
     stream = read_stream(spark, source, RAW_SCHEMA_DDL, glob, max_files_per_trigger)
     # Midnight UTC of the observation day, whatever the session time zone.
     day = F.timestamp_seconds(F.unix_date(valid_day("Date")).cast("bigint") * 86400)
     dated = stream.filter(~is_missing_text("Location")).select(
-        station_name(F.col("Location")).alias("station"), day.alias("day"), ARRIVAL_COLUMN
+        station_name(F.col("Location")).alias("station"), "Date", day.alias("day"), ARRIVAL_COLUMN
     )
     # Judged by its own arrival: not dated after it, and not later than the limit.
     in_time = F.expr(f"day <= {ARRIVAL_COLUMN} + interval 1 day and day >= {ARRIVAL_COLUMN} - interval {late_limit} - interval 1 day")
     dated = dated.filter(F.col("station").isNotNull() & in_time)
-    counts = (
-        dated.withWatermark("day", late_limit)
-        .groupBy("station", F.window("day", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            "station",
-            F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
-            .cast("string")
-            .alias("Date"),
-            "n",
-        )
-    )
+    counts = dated.groupBy("station", "Date").agg(F.count(F.lit(1)).alias("n"))
     run_available(counts.writeStream.outputMode("update").foreachBatch(_epoch_writer(output)), checkpoint)
     return latest_by_key(spark, output, ("station", "Date"), "station string, Date string, n bigint")

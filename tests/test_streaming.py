@@ -1,7 +1,9 @@
 """Streams fed in several arrivals, re-run over the same checkpoint, against the batch jobs."""
 
+import datetime as dt
 import math
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -75,6 +77,35 @@ def test_score_stream_counts_copies_once(spark, scratch, data_dir):
     assert _norm(got.collect()) == _norm(expected.select(*got.columns).collect())
 
 
+def _write_observations(source, name, rows):
+    """A file of (Location, Date, received_at) rows, written after the files before it."""
+    time.sleep(0.05)
+    schema = pa.schema([(c, pa.string()) for c in RAW_COLUMNS] + [("received_at", pa.timestamp("us", tz="UTC"))])
+    rows = [dict(zip(("Location", "Date", "received_at"), row)) for row in rows]
+    os.makedirs(source, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(source, name))
+
+
+def _windowed_counts(spark, scratch, source):
+    out = streams.stream_windowed_station_counts(
+        spark, source, os.path.join(scratch, "wo"), os.path.join(scratch, "wc"), "observations*.parquet",
+        max_files_per_trigger=1,
+    )
+    return {tuple(row) for row in out.collect()}
+
+
+def test_windowed_counts_keep_older_days_of_later_files(spark, scratch):
+    source = os.path.join(scratch, "w")
+    # Made-up rows, each received the day after its Date.
+    march, january = (("A", f"2020-{m:02d}-01", dt.datetime(2020, m, 2, tzinfo=dt.timezone.utc)) for m in (3, 1))
+    _write_observations(source, "observations_1.parquet", [march])
+    _write_observations(source, "observations_2.parquet", [march])
+    _write_observations(source, "observations_3.parquet", [january])
+    assert _windowed_counts(spark, scratch, source) == {("a", "2020-03-01", 2), ("a", "2020-01-01", 1)}
+    _write_observations(source, "observations_4.parquet", [january])
+    assert _windowed_counts(spark, scratch, source) == {("a", "2020-03-01", 2), ("a", "2020-01-01", 2)}
+
+
 def test_windowed_counts_drop_late_rows(spark, scratch):
     source = os.path.join(scratch, "w")
     os.makedirs(source)
@@ -86,9 +117,6 @@ def test_windowed_counts_drop_late_rows(spark, scratch):
         cols["received_at"] = [r["received_at"] for r in rows]
         pq.write_table(pa.table(cols, schema=schema), os.path.join(source, name))
 
-    import datetime as dt
-    import time
-
     at = dt.datetime(2020, 2, 1, tzinfo=dt.timezone.utc)
     # Made-up rows: three days at one station, one dated far ahead, and one that arrives
     # a month late, in the same batch as others.
