@@ -225,25 +225,23 @@ def stream_upsert_station_day(spark: SparkSession, source: str, output: str, che
 
 
 def stream_windowed_station_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                                   glob: str | None = None, late_limit: str = "8 days",
+                                   glob: str | None = None, limit_days: float = 8.0,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Running observation counts per station and ``Date``, without rows that arrive too late.
 
-    Whether a row counts is decided by its own day and arrival time, so neither the
-    order of files nor their number in a batch matters. The counts have no watermark:
-    files with older days may follow at any time, and the state is one number for each
-    station and day. ``max_files_per_trigger`` bounds how many arriving files one batch
-    takes.
+    A row is too late when it arrived more than ``limit_days`` after 00:00 UTC of its
+    day. Only its own day and arrival time decide, so neither the order of files nor
+    their number in a batch matters. The counts have no watermark: files with older days
+    may follow at any time, and the state is one number for each station and day.
+    ``max_files_per_trigger`` bounds how many arriving files one batch takes.
     """
     stream = read_stream(spark, source, RAW_SCHEMA_DDL, glob, max_files_per_trigger)
-    # Midnight UTC of the observation day, whatever the session time zone.
-    day = F.timestamp_seconds(F.unix_date(valid_day("Date")).cast("bigint") * 86400)
-    dated = stream.filter(~is_missing_text("Location")).select(
-        station_name(F.col("Location")).alias("station"), "Date", day.alias("day"), ARRIVAL_COLUMN
-    )
-    # Judged by its own arrival: not dated after it, and not later than the limit.
-    in_time = F.expr(f"day <= {ARRIVAL_COLUMN} + interval 1 day and day >= {ARRIVAL_COLUMN} - interval {late_limit} - interval 1 day")
-    dated = dated.filter(F.col("station").isNotNull() & in_time)
-    counts = dated.groupBy("station", "Date").agg(F.count(F.lit(1)).alias("n"))
+    day = valid_day("Date")
+    # From 00:00 UTC of the day, in microseconds. A row dated after its arrival isn't late.
+    delay = F.unix_micros(F.col(ARRIVAL_COLUMN)) - F.unix_date(day).cast("bigint") * 86_400_000_000
+    late = F.coalesce(delay > int(limit_days * 86_400_000_000), F.lit(False))
+    in_time = stream.filter(~is_missing_text("Location") & day.isNotNull() & ~late)
+    dated = in_time.select(station_name(F.col("Location")).alias("station"), "Date").filter("station is not null")
+    counts = dated.groupBy("station", "Date").agg(F.count(F.lit(1)).alias("rows"))
     run_available(counts.writeStream.outputMode("update").foreachBatch(_epoch_writer(output)), checkpoint)
-    return latest_by_key(spark, output, ("station", "Date"), "station string, Date string, n bigint")
+    return latest_by_key(spark, output, ("station", "Date"), "station string, Date string, rows bigint")

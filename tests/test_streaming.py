@@ -4,12 +4,13 @@ import datetime as dt
 import math
 import os
 import time
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pluvio.operators.audits import missing_by_column
+from pluvio.operators.audits import late_arrivals, missing_by_column
 from pluvio.operators.cleaning import clean_weather, latest_station_day
 from pluvio.plans.holdout_reports import holdout_scores
 from pluvio.sources.observations import RAW_COLUMNS, type_observations
@@ -108,26 +109,23 @@ def test_windowed_counts_keep_older_days_of_later_files(spark, scratch):
 
 def test_windowed_counts_drop_late_rows(spark, scratch):
     source = os.path.join(scratch, "w")
-    os.makedirs(source)
-    schema = pa.schema([(c, pa.string()) for c in RAW_COLUMNS] + [("received_at", pa.timestamp("us", tz="UTC"))])
-
-    def write(name, rows):
-        time.sleep(0.05)
-        cols = {c: [r.get(c) for r in rows] for c in RAW_COLUMNS}
-        cols["received_at"] = [r["received_at"] for r in rows]
-        pq.write_table(pa.table(cols, schema=schema), os.path.join(source, name))
-
     at = dt.datetime(2020, 2, 1, tzinfo=dt.timezone.utc)
-    # Made-up rows: three days at one station, one dated far ahead, and one that arrives
-    # a month late, in the same batch as others.
-    write("observations_1.parquet", [{"Location": "A", "Date": "2020-01-30", "received_at": at},
-                                     {"Location": "a ", "Date": "2020-01-31", "received_at": at}])
-    write("observations_2.parquet", [{"Location": "A", "Date": "2099-02-01", "received_at": at},
-                                     {"Location": "A", "Date": "2020-01-01", "received_at": at}])
-    write("observations_3.parquet", [{"Location": "A", "Date": "2020-02-01", "received_at": at}])
-    out = streams.stream_windowed_station_counts(
-        spark, source, os.path.join(scratch, "wo"), os.path.join(scratch, "wc"), "observations*.parquet",
-        max_files_per_trigger=1,
-    )
-    got = {(r["station"], r["Date"]): r["n"] for r in out.collect()}
-    assert got == {("a", "2020-01-30"): 1, ("a", "2020-01-31"): 1, ("a", "2020-02-01"): 1}
+    # Made-up rows: three days at one station, one dated far ahead, one that arrives a
+    # month late in the same batch as others, and two on either side of the limit.
+    _write_observations(source, "observations_1.parquet", [("A", "2020-01-30", at), ("a ", "2020-01-31", at)])
+    _write_observations(source, "observations_2.parquet", [("A", "2099-02-01", at), ("A", "2020-01-01", at)])
+    _write_observations(source, "observations_3.parquet", [
+        ("A", "2020-02-01", at), ("A", "2020-01-24", at), ("B", "2020-01-24", at + dt.timedelta(microseconds=1)),
+    ])
+    days = ("2020-01-24", "2020-01-30", "2020-01-31", "2020-02-01", "2099-02-01")
+    assert _windowed_counts(spark, scratch, source) == {("a", day, 1) for day in days}
+
+
+def test_windowed_counts_add_up_to_rows_in_time(spark, scratch, observations):
+    source = os.path.join(scratch, "w")
+    _split_into_files(observations, source, "observations", 2)
+    counted = Counter()
+    for station, _, rows in _windowed_counts(spark, scratch, source):
+        counted[station] += rows
+    delays = late_arrivals(spark.read.parquet(source)).collect()
+    assert counted == Counter({row.station: row.dated - row.late for row in delays})
