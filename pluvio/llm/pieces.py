@@ -47,19 +47,19 @@ class Encoder:
         self.marker = self.model.piece_to_id(MARKER)
         self.split = not any(MARKER in piece.lstrip(MARKER) for piece in pieces)
 
-    def entries(self, words: list[bytes]) -> tuple[list[bytes], list[str]]:
-        """The ids of each word, as 32-bit integers in a row, and the text they decode to."""
+    def entries(self, words: list[bytes], decode: bool) -> tuple[list[bytes], list[str]]:
+        """The ids of each word, as 32-bit integers in a row, and the text they decode to if asked for."""
         ids, texts = [], []
         for start in range(0, len(words), 10_000):
             # The model puts a marker before each text, which stands for the word's first space.
             part = [word[1:].decode() for word in words[start : start + 10_000]]
             encoded = [found or [self.marker] for found in self.model.encode(part, num_threads=1)]
             ids += [array("i", found).tobytes() for found in encoded]
-            texts += self.model.decode(encoded, num_threads=1)
+            texts += self.model.decode(encoded, num_threads=1) if decode else []
         return ids, texts
 
-    def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """The ids of each text, and the text that they decode to."""
+    def encode(self, texts: pa.Array, decode: bool = True) -> tuple[pa.Array, pa.Array | None]:
+        """The ids of each text, and the text that they decode to (None without ``decode``)."""
         texts = pc.replace_substring(pc.fill_null(texts, ""), MARKER, " ")
         marked = pc.binary_join_element_wise(" ", texts, "")
         data, bounds = text_bytes(pc.if_else(pc.equal(texts, ""), "", marked))
@@ -75,9 +75,11 @@ class Encoder:
         words = words.dictionary_encode()
         which = words.indices.to_numpy(zero_copy_only=False)
         first = np.searchsorted(starts, bounds)  # words before each text
-        ids, decoded = self.entries(words.dictionary.to_pylist())
+        ids, decoded = self.entries(words.dictionary.to_pylist(), decode)
         data, bounds = _by_position(ids, which)
         ids = pa.ListArray.from_arrays(pa.array(bounds[first] // 4, pa.int32()), pa.array(data.view(np.int32)))
+        if not decode:
+            return ids, None
         data, bounds = _by_position([" " + text for text in decoded], which)
         offsets = pa.py_buffer(bounds[first])
         decoded = pa.Array.from_buffers(pa.large_string(), len(texts), [None, offsets, pa.py_buffer(data)])

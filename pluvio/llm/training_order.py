@@ -1,5 +1,6 @@
 """Sequences of token ids in training order, as shards of fixed stride.
 
+Texts are encoded to the ids of a SentencePiece model, two bytes each, low byte first.
 Documents are joined to one stream of ids, each followed by an end mark, and cut into
 sequences of equal length. A keyed permutation gives every sequence a slot in the
 training order: a Feistel network permutes the numbers below a power of two, and is
@@ -14,7 +15,7 @@ training can resume at any slot with a single seek.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,24 +24,55 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm.tables import read_table, stored, text_or_empty
+from pluvio.llm.pieces import TABLE_BYTES, Encoder, model_path
+from pluvio.llm.tables import read_table, stored
+from pluvio.llm.words import slices
+from pluvio.plans.shared import fresh_shared_path
 
 #: Bytes of a sequence, and sequences of a shard (32 MB).
 LENGTH, PER_SHARD = 2048, 1 << 14
-#: Follows each document. Ids are the bytes of UTF-8, in which this one never occurs.
-END = b"\xff"
+#: Follows each document if the model has no end piece of its own. No id is as high.
+END = b"\xff\xff"
 #: Names the training order.
 KEY = 20_240_229
 ROUNDS = 6
 
 
-def sequences(docs: DataFrame, length: int = LENGTH, end: bytes = END) -> DataFrame:
+def piece_ids(model_file: str) -> tuple[Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], bytes]:
+    """What turns batches of (doc_id, text) into (doc_id, ids), the pieces in two bytes each, and their end mark.
+
+    The end mark is the model's end piece, which no text is encoded to.
+    """
+    with open(model_file, "rb") as file:
+        model = file.read()
+    pieces = Encoder(model).model
+    if pieces.get_piece_size() > 0xFFFF:
+        raise ValueError(f"{model_file} has {pieces.get_piece_size()} pieces, too many for ids of two bytes")
+    end = pieces.eos_id().to_bytes(2, "little") if pieces.eos_id() >= 0 else END
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(model)
+        for batch in slices(batches, TABLE_BYTES):
+            ids, _ = encoder.encode(batch.column("text"), decode=False)
+            offsets = pa.py_buffer(ids.offsets.to_numpy() * np.int32(2))
+            data = pa.py_buffer(ids.values.to_numpy().astype("<u2"))
+            packed = pa.Array.from_buffers(pa.binary(), len(ids), [None, offsets, data])
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "ids": packed})
+
+    return encode, end
+
+
+def sequences(docs: DataFrame, length: int = LENGTH, end: bytes = END, encode: Callable = iter) -> DataFrame:
     """part, at, doc_ids, n_bytes and ids of the sequences of ``docs(doc_id, ids)``.
 
-    ids are bytes: for ids of two bytes, give the end mark two as well and an even
-    length. Each task joins its documents in order; its last sequence is filled up
+    For other columns, ``encode`` turns their batches into such ones, in the same process.
+
+    ids are bytes, and length is a multiple of the end mark's, which is one id. Each task joins its documents in order; its last sequence is filled up
     with end marks after n_bytes. A null document is an end mark only.
     """
+    if length % len(end):
+        raise ValueError(f"sequences of {length} bytes don't hold whole ids of {len(end)}")
+    filling = end * (length // len(end))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, at = TaskContext.get().partitionId(), 0
@@ -55,11 +87,11 @@ def sequences(docs: DataFrame, length: int = LENGTH, end: bytes = END) -> DataFr
                 "at": pa.array(np.arange(at, at + n)),
                 "doc_ids": pa.array([ids[a : b + 1] for a, b in owners], pa.list_(pa.int64())),
                 "n_bytes": pa.array((stops - starts).astype(np.int32)),
-                "ids": pa.array([data[s : s + length].ljust(length, end) for s in starts.tolist()], pa.binary()),
+                "ids": pa.array([data[a:b] + filling[b - a :] for a, b in zip(starts.tolist(), stops.tolist())], pa.binary()),
             }
             return pa.RecordBatch.from_pydict(columns)
 
-        for batch in batches:
+        for batch in encode(batches):
             texts = [(value or b"") + end for value in batch.column("ids").to_pylist()]
             ends = np.append(ends, len(data) + np.cumsum([len(text) for text in texts]))
             ids = ids + batch.column("doc_id").to_pylist()
@@ -74,7 +106,7 @@ def sequences(docs: DataFrame, length: int = LENGTH, end: bytes = END) -> DataFr
             yield rows(1)
 
     schema = "part int, at bigint, doc_ids array<bigint>, n_bytes int, ids binary"
-    return docs.select("doc_id", "ids").mapInArrow(cut, schema)
+    return docs.mapInArrow(cut, schema)
 
 
 def slots(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -95,8 +127,8 @@ def slots(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def in_training_order(cut: DataFrame, key: int = KEY, per_shard: int = PER_SHARD) -> DataFrame:
-    """Stored sequences with slot, shard and row (their place in the shard), a partition for each shard in order."""
+def with_slots(cut: DataFrame, key: int = KEY, per_shard: int = PER_SHARD) -> tuple[DataFrame, int]:
+    """Stored sequences with slot, shard and row (their place in the shard), as they lie, and the number of shards."""
     counts = cut.groupBy("part").agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect()
     n = sum(row["n"] for row in counts)
     before = dict(zip([row["part"] for row in counts], np.cumsum([0, *(row["n"] for row in counts)]).tolist()))
@@ -109,7 +141,12 @@ def in_training_order(cut: DataFrame, key: int = KEY, per_shard: int = PER_SHARD
 
     placed = cut.mapInArrow(place, "doc_ids array<bigint>, n_bytes int, ids binary, slot bigint")
     placed = placed.withColumn("shard", F.expr(f"cast(slot div {per_shard} as int)")).withColumn("row", F.col("slot") % per_shard)
-    return placed.repartitionById(max(1, -(-n // per_shard)), "shard").sortWithinPartitions("slot")
+    return placed, max(1, -(-n // per_shard))
+
+
+def in_training_order(placed: DataFrame, shards: int) -> DataFrame:
+    """The sequences of ``with_slots``, a partition for each shard in order."""
+    return placed.repartitionById(shards, "shard").sortWithinPartitions("slot")
 
 
 def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
@@ -144,11 +181,15 @@ _MANIFEST = pa.schema([("shard", pa.int32()), ("path", pa.string()), ("sequences
 
 
 def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """slot, shard, row, doc_ids, n_bytes and ids of all sequences of the documents table.
+    """Writes the shards of the documents table; returns where each sequence is, with its documents and ids.
 
-    Written as it is, the result has a file for each shard, with its sequences in order.
+    The columns are slot, shard, row, path, doc_ids, n_bytes and ids. The shards go to a
+    new folder in the shared one. Only they are in training order: the result's rows lie
+    as the documents do, so that the ids are shuffled once.
     """
-    docs = read_table(spark, tables_dir, "documents")
-    docs = docs.select("doc_id", F.encode(text_or_empty(), "UTF-8").alias("ids"))
-    ordered = in_training_order(stored(sequences(docs), "sequences"))
-    return ordered.select("slot", "shard", "row", "doc_ids", "n_bytes", "ids")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    encode, end = piece_ids(model_path())
+    placed, n_shards = with_slots(stored(sequences(docs, end=end, encode=encode), "sequences"))
+    shards = write_shards(in_training_order(placed, n_shards), fresh_shared_path(spark, "training-order"))
+    placed = placed.join(F.broadcast(shards.select("shard", "path")), "shard")
+    return placed.select("slot", "shard", "row", "path", "doc_ids", "n_bytes", "ids")

@@ -4,8 +4,9 @@ import re
 from collections import Counter
 
 import numpy as np
+from sentencepiece import SentencePieceProcessor
 
-from pluvio.llm import mixing, training_order, url_rules
+from pluvio.llm import mixing, pieces, training_order, url_rules
 from pluvio.llm.tables import stored
 
 
@@ -81,9 +82,10 @@ def test_slots_are_a_permutation():
 def test_shards_hold_every_document_in_training_order(spark, scratch):
     texts = [b"", None, b"x" * 950] + [f"text {i} ".encode() * (i % 9) for i in range(200)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, ids binary").repartition(3)
-    cut = stored(training_order.sequences(docs, 100), "sequences")
-    ordered = stored(training_order.in_training_order(cut, 5, 40), "ordered")
-    shards = training_order.write_shards(training_order.in_training_order(cut, 5, 40), f"file://{scratch}/shards")
+    cut = stored(training_order.sequences(docs, 100, b"\xff"), "sequences")
+    in_order = training_order.in_training_order(*training_order.with_slots(cut, 5, 40))
+    ordered = stored(in_order, "ordered")
+    shards = training_order.write_shards(in_order, f"file://{scratch}/shards")
     data = b"".join(open(row.path, "rb").read() for row in shards.orderBy("shard").collect())
     rows = ordered.orderBy("slot").collect()
     assert [row.slot for row in rows] == list(range(len(rows)))
@@ -91,7 +93,29 @@ def test_shards_hold_every_document_in_training_order(spark, scratch):
     found = Counter()
     for part in {row.part for row in cut.collect()}:
         stream = b"".join(bytes(r.ids)[: r.n_bytes] for r in cut.where(f"part = {part}").orderBy("at").collect())
-        found.update(stream.split(training_order.END)[:-1])
+        found.update(stream.split(b"\xff")[:-1])
     assert found == Counter(t or b"" for t in texts)
     owners = {i for row in rows for i in row.doc_ids}
     assert owners == set(range(len(texts)))
+
+
+def test_training_order_writes_the_ids_of_pieces(spark, scratch):
+    # Made-up documents.
+    texts = [None, "", "One more text.", "</s> \u6f22\u5b57"] + [f"Text {i} of many words. " * i for i in range(90)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = training_order.training_order(spark, scratch).orderBy("slot").collect()
+    data = b"".join(open(path, "rb").read() for path in sorted({row.path for row in rows}))
+    assert data == b"".join(bytes(row.ids) for row in rows)
+    assert len(data) == len(rows) * training_order.LENGTH
+
+    model = SentencePieceProcessor(model_file=pieces.model_path())
+    expected = Counter(tuple(model.encode(text or "")) for text in texts)
+    encode, end = training_order.piece_ids(pieces.model_path())
+    encoded = [ids for batch in encode(iter(docs.toArrow().to_batches())) for ids in batch.column("ids").to_pylist()]
+    assert Counter(tuple(np.frombuffer(ids, "<u2").tolist()) for ids in encoded) == expected
+    assert end == model.eos_id().to_bytes(2, "little")
+    ids = Counter(np.frombuffer(b"".join(bytes(row.ids)[: row.n_bytes] for row in rows), "<u2").tolist())
+    assert ids == Counter(i for text in texts for i in [*model.encode(text or ""), model.eos_id()])
+    last = [np.frombuffer(bytes(row.ids)[row.n_bytes :], "<u2") for row in rows]
+    assert any(map(len, last)) and all((filling == model.eos_id()).all() for filling in last)
