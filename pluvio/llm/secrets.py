@@ -43,9 +43,10 @@ LEAST_SCORE = 3.5
 LEAST_LITERAL = 8
 
 _COMPILED = {kind: (re.compile(pattern, flags), group, least) for kind, (pattern, flags, group, least) in PATTERNS.items()}
+# Each name is tried from its first character only and no repeat gives back what it took, so that the time stays linear.
 _ASSIGNMENT = re.compile(
-    r"""(?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,80}+)["']?\]?[ \t]{0,8}+(?::=|=>|[:=])(?!=)[ \t]{0,8}+"""
-    r"""(?:"(?P<double>[^"\n]{1,4096})"|'(?P<single>[^'\n]{1,4096})'|(?P<bare>[^\s"',;(){}\[\]]{1,4096}))"""
+    r"""(?<![A-Za-z0-9_.-])[0-9.-]*+(?P<name>[A-Za-z_][A-Za-z0-9_.-]*+)["']?\]?[ \t]*+(?::=|=>|[:=])(?!=)[ \t]*+"""
+    r"""(?:"(?P<double>[^"\n]++)"|'(?P<single>[^'\n]++)'|(?P<bare>[^\s"',;(){}\[\]]++))"""
 )
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.]*")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
@@ -80,18 +81,17 @@ def literal_spans(text: str) -> list[tuple[int, int, str]]:
     if not ("=" in text or ":" in text):
         return []
     literals: dict[str, tuple[int, int]] = {}  # the literal that each name holds at this point of the text
-    scores: dict[tuple[int, int], float] = {}
+    weights: dict[tuple[int, int], int] = {}
     for match in _ASSIGNMENT.finditer(text):
         name, kind = match["name"], match.lastgroup
         span, value = match.span(kind), match[kind]
         if kind == "bare" and _NAME.fullmatch(value) and value in literals:
             span = literals[value]
         literals[name] = span
-        literal = text[slice(*span)]
         weight = name_weight(name)
-        if weight and len(literal) >= LEAST_LITERAL and " " not in literal:
-            scores[span] = max(scores.get(span, 0), weight + randomness(literal))
-    return [(*span, LITERAL) for span, score in scores.items() if score >= LEAST_SCORE]
+        if weight and span[1] - span[0] >= LEAST_LITERAL:
+            weights[span] = max(weights.get(span, 0), weight)
+    return [(*span, LITERAL) for span, weight in weights.items() if weight + randomness(text[slice(*span)]) >= LEAST_SCORE]
 
 
 def _listed(spans: list[tuple[int, int, str]]) -> str:
