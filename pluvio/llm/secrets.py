@@ -1,7 +1,7 @@
 """Secrets in texts: fixed patterns, and literals that reach names which suggest a secret.
 
-Source and configuration text is read as assignments: a name, an assignment sign and
-a quoted literal, a bare value, or other names. Values are passed on from name to
+Source and configuration text is read as assignments: a name, maybe its type, an assignment
+sign and a quoted literal, a bare value, or other names. Values are passed on from name to
 name within the text, so that in ``x = "..."`` and then ``password = x`` the literal
 of x counts as a password. A literal is scored by the most sensitive name it reaches
 and by how random it looks.
@@ -44,8 +44,12 @@ LEAST_LITERAL = 8
 
 _COMPILED = {kind: (re.compile(pattern, flags), group, least) for kind, (pattern, flags, group, least) in PATTERNS.items()}
 # Each name is tried from its first character only and no repeat gives back what it took, so that the time stays linear.
+_TYPE_PART = r"""(?:[^\s=:,;|"'(){}\[\]<>]++|\[(?:[^\[\]\n]++|\[[^\[\]\n]*+\])*+\]|<(?:[^<>\n]++|<[^<>\n]*+>)*+>)++"""
+_TYPE = rf"(?:&'\w++[ \t]++)?{_TYPE_PART}(?:[ \t]*+\|[ \t]*+{_TYPE_PART})*+"
+#: A declared type and its sign. Without a quote after it, the sign stands between blanks: ``a: b=c`` is one value.
+_TYPED = rf"""[?!]?:[ \t]*+(?P<type>{_TYPE})(?:[ \t]*+=(?=[ \t]*+["'])|[ \t]++=(?=[ \t]++[A-Za-z_]))"""
 _ASSIGNMENT = re.compile(
-    r"""(?<![A-Za-z0-9_.-])[0-9.-]*+(?P<name>[A-Za-z_][A-Za-z0-9_.-]*+)["']?\]?[ \t]*+(?::=|=>|[:=])(?!=)[ \t]*+"""
+    rf"""(?<![A-Za-z0-9_.-])[0-9.-]*+(?P<name>[A-Za-z_][A-Za-z0-9_.-]*+)["']?\]?[ \t]*+(?:{_TYPED}|(?::=|=>|[:=])(?!=))[ \t]*+"""
     r"""(?:"(?P<double>[^"\n]++)"|'(?P<single>[^'\n]++)'|(?P<bare>[^\s"',;(){}\[\]]++))"""
 )
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.]*")
@@ -87,6 +91,8 @@ def literal_spans(text: str) -> list[tuple[int, int, str]]:
         span, value = match.span(kind), match[kind]
         if kind == "bare" and _NAME.fullmatch(value) and value in literals:
             span = literals[value]
+        elif kind == "bare" and match["type"]:  # no name that holds a literal: what follows the colon may be the value
+            span = match.span("type")
         literals[name] = span
         weight = name_weight(name)
         if weight and span[1] - span[0] >= LEAST_LITERAL:
