@@ -29,7 +29,7 @@ INLINE = frozenset(
 )
 #: Elements whose text is never shown as part of a page's text.
 UNSEEN = frozenset("head script style noscript template svg canvas iframe object select textarea button datalist".split())
-#: Elements, and words in an element's class, id or role, that mark what surrounds an article.
+#: Elements, and names in an element's class, id or role, that mark what surrounds an article.
 SURROUND_TAGS = frozenset("nav header footer aside form menu dialog".split())
 SURROUND_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -39,6 +39,8 @@ SURROUND_WORDS = frozenset(
 #: Elements and words that mark the article itself.
 ARTICLE_TAGS = frozenset(["article", "main"])
 ARTICLE_WORDS = frozenset("article content entry main post story text".split())
+#: A name with one of these, such as has-sidebar or comments-open, describes an element that holds or lacks such a part.
+DESCRIBING_WORDS = frozenset("has have with without no not layout open closed enabled disabled".split())
 
 #: Capacities: evidence of markup, of a paragraph's length in steps of 80 characters, and of links.
 MARKED, PER_LENGTH, MOST_LENGTH, LINKED, SENTENCE = 24, 2, 6, 8, 2
@@ -51,7 +53,7 @@ _WORD = re.compile(r"[a-z]+")
 class Block(NamedTuple):
     text: str
     linked: int
-    #: Evidence of the nearest marked element around the block: 1 article, -1 surroundings, 0 none.
+    #: Evidence of the nearest marked element around the block: above 0 article, -1 surroundings, 0 none.
     marked: int
     #: The elements around the block, outermost first.
     path: tuple[int, ...]
@@ -64,6 +66,22 @@ class _Element(NamedTuple):
     unseen: bool
 
 
+def name_mark(name: str, single: bool) -> int:
+    """The mark of a whole class name, or of an id or role, which a page has for a single element.
+
+    Names such as entry-content and article-body, and the ids content and main, are 2:
+    they hold within marked surroundings too, where a plain class content may be a widget's.
+    """
+    words = _WORD.findall(name)
+    if DESCRIBING_WORDS.intersection(words):
+        return 0
+    if SURROUND_WORDS.intersection(words):
+        return -1
+    if not ARTICLE_WORDS.intersection(words):
+        return 0
+    return 2 if words[-1] in ARTICLE_WORDS | {"body"} and (single or len(words) > 1 and words[-2] in ARTICLE_WORDS) else 1
+
+
 class BlockParser(HTMLParser):
     """Cuts a page into blocks; missing end tags are allowed."""
 
@@ -95,16 +113,20 @@ class BlockParser(HTMLParser):
         self.elements += 1
         self.links += tag == "a"
         marked = self.mark(tag, attrs) or above.marked
-        if above.marked < 0 and marked > 0 and tag not in ARTICLE_TAGS:
+        if above.marked < 0 and marked == 1:
             marked = above.marked
         self.open.append(_Element(tag, self.elements, marked, above.unseen or tag in UNSEEN))
 
     @staticmethod
     def mark(tag: str, attrs: list[tuple[str, str | None]]) -> int:
-        words = {w for name, value in attrs if name in ("class", "id", "role") for w in _WORD.findall((value or "").lower())}
-        if tag in SURROUND_TAGS or words & SURROUND_WORDS:
+        """-1 for surroundings, 1 for a name of content, 2 for what is content wherever it stands, else 0."""
+        if tag in ("html", "body"):  # their names describe the whole page
+            return 0
+        names = [(key, name) for key, value in attrs if key in ("class", "id", "role") for name in (value or "").lower().split()]
+        marks = [name_mark(name, key != "class") for key, name in names]
+        if tag in SURROUND_TAGS or -1 in marks:
             return -1
-        return 1 if tag in ARTICLE_TAGS or words & ARTICLE_WORDS else 0
+        return 2 if tag in ARTICLE_TAGS else max(marks, default=0)
 
     def end_previous(self, tag: str) -> None:
         """Ends an open paragraph or list item that a new one follows, its end tag missing."""
