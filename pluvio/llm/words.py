@@ -8,7 +8,7 @@ without making a Python object for each word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,11 +52,12 @@ class Words:
 
     first: the number of words before each text, and the number of all words.
     chars: the words' bytes without separators; starts: where each word begins in them.
+    separators: for each of 256 byte values, whether it stands between words.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, separators: np.ndarray = _SPACE):
         data, bounds = text_bytes(texts)
-        inside = ~_SPACE[data]
+        inside = ~separators[data]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         edges = bounds[:-1][bounds[:-1] < bounds[1:]]
@@ -96,6 +97,10 @@ class Words:
         out[np.arange(len(self.chars)) + np.repeat(np.arange(len(self)), np.diff(self.starts))] = self.chars
         return out, starts
 
+    def runs(self, length: int) -> np.ndarray:
+        """Starts of all runs of ``length`` words that lie within one text."""
+        text_of = self.text_of()
+        return np.flatnonzero(text_of[: max(0, len(self) - length + 1)] == text_of[length - 1 :])
 
     def joined_texts(self, kept: np.ndarray) -> pa.Array:
         """Each text's kept words, joined by one space."""
@@ -108,6 +113,15 @@ class Words:
         return pc.utf8_rtrim(texts, " ").cast(pa.string())
 
 
+def digests(joined: np.ndarray, starts: np.ndarray, stops: np.ndarray, digest: Callable[[bytes], int]) -> np.ndarray:
+    """``digest`` of each span of the bytes, as unsigned 64-bit numbers."""
+    data, out = joined.tobytes(), np.empty(len(starts), np.uint64)
+    for k in range(0, len(starts), 1 << 16):  # few Python numbers at once
+        part = slice(k, k + (1 << 16))
+        out[part] = [digest(data[a:b]) for a, b in zip(starts[part].tolist(), stops[part].tolist())]
+    return out
+
+
 def run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of each run of ``length`` successive codes.
 
