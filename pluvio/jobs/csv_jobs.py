@@ -16,6 +16,7 @@ from pluvio.operators.audits import null_counts, null_counts_by
 from pluvio.operators.cleaning import clean_weather, write_clean_csv
 from pluvio.sources import clean_csv, raw_csv
 from pluvio.sources.clean_csv import CLEAN_COLUMNS
+from pluvio.sources.csv_records import read_csv_records
 from pluvio.sources.text_lines import read_text_lines
 
 
@@ -62,19 +63,42 @@ def read_clean_csv_files(spark: SparkSession, path: str):
     return clean_csv.parse_clean_lines(lines), clean_csv.rejected_clean_files(lines)
 
 
-def read_raw_csv_files(spark: SparkSession, path: str):
-    """Read raw observation CSV files bound by header: ``(typed rows, rejected files)``."""
-    lines = read_text_lines(spark, path)
-    return raw_csv.read_raw_csv_lines(lines), raw_csv.rejected_raw_files(lines)
+def read_raw_csv_files(spark: SparkSession, path: str, multiline: bool = False):
+    """Read raw observation CSV files bound by header: ``(typed rows, rejected files)``.
+
+    With ``multiline``, quoted fields may hold line breaks. Files that end inside
+    quotes are then rejected too.
+    """
+    if not multiline:
+        lines = read_text_lines(spark, path)
+        return raw_csv.read_raw_csv_lines(lines), raw_csv.rejected_raw_files(lines)
+    records, unclosed = read_csv_records(spark, path)
+    unclosed = unclosed.selectExpr(
+        "file_name", "'unclosed_quote' AS reason", "array() AS missing_columns", "0L AS too_many_lines"
+    )
+    return raw_csv.read_raw_csv_lines(records), raw_csv.rejected_raw_files(records).union(unclosed)
+
+
+def clean_files_with_notes(spark: SparkSession, path: str, note: str = "StationNote") -> DataFrame:
+    """Raw observation CSV files cleaned, with the note of each row that stays.
+
+    Notes are quoted fields that may run over several lines. They don't take part in
+    the missing-value filter. ``row_id`` counts the rows of all files in the order of
+    their names.
+    """
+    records, _ = read_csv_records(spark, path)
+    bound = raw_csv.in_folder_order(raw_csv.bound_raw_rows(records))
+    text = raw_csv.raw_text_columns(bound, raw_csv.field(note).alias("station_note"))
+    typed = text.select("row_id", "station_note", *[raw_csv.typed_column(c) for c in raw_csv.RAW_COLUMNS])
+    return clean_weather(typed, keys=("row_id", "station_note"))
 
 
 def raw_csv_to_clean_csv(spark: SparkSession, path: str, output: str):
     """The first script on CSV files: raw files by header to the clean CSV hand-off.
 
     Extra columns a file carries take part in the missing-value filter. The
-    clean table is written as a new version under ``output`` (one folder per
-    source file, row id first; the newest version replaces earlier ones for
-    readers) and returned with the rejected files.
+    clean table is written to ``output`` (one folder per source file, row id
+    first), replacing earlier output, and returned with the rejected files.
     """
     lines = read_text_lines(spark, path)
     bound = raw_csv.bound_raw_rows(lines)
@@ -100,15 +124,19 @@ WHERE l.line IS DISTINCT FROM h.header
 """
 
 # The quote-aware field split and the typing rules of the line readers, in DuckDB.
-_FIELD_PATTERN_SQL = """'(?:^|,)("(?:[^"]|"")*"|[^,]*)'"""
+_FIELD_PATTERN_SQL = """',("(?:[^"]|"")*(?:"[^,]*|\\z)|[^,]*)'"""
 _WHITE_SPACE_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
 
 
+def _raw_fields_sql(line: str) -> str:
+    return f"regexp_extract_all(',' || {line}, {_FIELD_PATTERN_SQL}, 1)"
+
+
 def _fields_sql(line: str) -> str:
+    quoted = """regexp_extract(x, '^"((?:[^"]|"")*)', 1)"""
     return (
-        f"list_transform(regexp_extract_all({line}, {_FIELD_PATTERN_SQL}, 1), lambda x: "
-        "CASE WHEN length(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
-        "THEN replace(x[2:length(x) - 1], '\"\"', '\"') ELSE x END)"
+        f"list_transform({_raw_fields_sql(line)}, lambda x: CASE WHEN starts_with(x, '\"') "
+        f"THEN replace({quoted}, '\"\"', '\"') || substr(x, length({quoted}) + 3) ELSE x END)"
     )
 
 
@@ -171,11 +199,11 @@ RAW_LINE_REASONS_SQL = f"""
 WITH lines AS (
   SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM raw_lines
 ), headers AS (
-  SELECT file_name, line AS header, len(regexp_extract_all(line, {_FIELD_PATTERN_SQL}, 1)) AS expected
+  SELECT file_name, line AS header, len({_raw_fields_sql("line")}) AS expected
   FROM lines WHERE line_no = 0
 ), body AS (
   SELECT l.file_name, l.line_no, l.line, h.header, h.expected,
-         len(regexp_extract_all(l.line, {_FIELD_PATTERN_SQL}, 1)) AS n
+         len({_raw_fields_sql("l.line")}) AS n
   FROM lines l JOIN headers h USING (file_name) WHERE l.line_no <> 0
 )
 SELECT file_name, line_no,
@@ -196,10 +224,10 @@ WITH lines AS (
   SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM raw_lines
 ), headers AS (
   SELECT file_name, line AS header, {_fields_sql("line")} AS names,
-         len(regexp_extract_all(line, {_FIELD_PATTERN_SQL}, 1)) AS expected
+         len({_raw_fields_sql("line")}) AS expected
   FROM lines WHERE line_no = 0
 ), body AS (
-  SELECT l.file_name, l.line, h.header, h.expected, len(regexp_extract_all(l.line, {_FIELD_PATTERN_SQL}, 1)) AS n
+  SELECT l.file_name, l.line, h.header, h.expected, len({_raw_fields_sql("l.line")}) AS n
   FROM lines l JOIN headers h USING (file_name) WHERE l.line_no <> 0
 ), over_long AS (
   SELECT file_name, count(*) FILTER (WHERE line <> '' AND line <> header AND n > expected) AS too_many

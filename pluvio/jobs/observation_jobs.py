@@ -84,13 +84,14 @@ def clean_weather_job(spark: SparkSession, tables_dir: str, output: str | None =
     """The whole cleaning job: writes the modelling table as a CSV folder and returns it.
 
     ``output`` defaults to a folder under the shared checkpoint folder named
-    after the source folder. Each run adds a new version there, which replaces
-    the earlier ones for readers; the returned table is the version written.
+    after the source folder. Each run replaces the output of earlier ones there; the
+    returned table reads the files of this run.
     """
     clean = modelling_table(spark, tables_dir)
     tag = hashlib.md5(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     folder = output or shared_path(spark, "clean_weather_csv", tag)
-    return read_clean_csv_folder(spark, write_clean_csv(clean, folder))
+    write_clean_csv(clean, folder)
+    return read_clean_csv_folder(spark, folder)
 
 
 def read_clean_csv_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -261,8 +262,8 @@ LABEL_TEXT_COUNTS_SQL = " UNION ALL ".join(
 )
 
 
-def _clean_rows_sql() -> str:
-    """DuckDB rows of the modelling table (without row ids), from the raw observations."""
+def clean_rows_sql(table: str = "observations", keys: str = "") -> str:
+    """DuckDB rows of the modelling table (without row ids, with ``keys``), from raw observations."""
     complete = " AND ".join(f"({_typed_sql(c)}) IS NOT NULL" for c in REQUIRED_COLUMNS)
 
     def code(c):
@@ -270,13 +271,13 @@ def _clean_rows_sql() -> str:
 
     n = {c: _reading_sql(c) for c in RAW_COLUMNS if c not in ("Date", "Location", "RainToday", "RainTomorrow")}
     return (
-        f"SELECT CAST({n['WindGustSpeed']} AS DOUBLE) AS wind_gust, "
+        f"SELECT {keys}CAST({n['WindGustSpeed']} AS DOUBLE) AS wind_gust, "
         f"CAST(({n['Cloud9am']} + {n['Cloud3pm']}) / 2 AS DOUBLE) AS cloud, "
         f"CAST(({n['Pressure9am']} + {n['Pressure3pm']}) / 2 AS DOUBLE) AS pressure, "
         f"CAST(({n['Humidity9am']} + {n['Humidity3pm']}) / 2 AS DOUBLE) AS humidity, "
         f"CAST(({n['Temp9am']} + {n['Temp3pm']} + {n['MinTemp']} + {n['MaxTemp']}) / 4 AS DOUBLE) AS temp, "
         f"CAST({code('RainToday')} AS DOUBLE) AS rain_today, CAST({code('RainTomorrow')} AS DOUBLE) AS rain_tomorrow "
-        f"FROM observations WHERE {complete}"
+        f"FROM {table} WHERE {complete}"
     )
 
 
@@ -285,7 +286,7 @@ _STATION_SQL = (
     " THEN NULL ELSE lower(nfc_normalize(trim(\"Location\"))) END"
 )
 
-LABEL_BALANCE_SQL = "WITH clean AS (" + _clean_rows_sql() + ") " + " UNION ALL ".join(
+LABEL_BALANCE_SQL = "WITH clean AS (" + clean_rows_sql() + ") " + " UNION ALL ".join(
     f"""SELECT '{t}' AS target, CAST(count(*) AS BIGINT) AS rows,
            CAST(count(*) FILTER (WHERE {t} = 0) AS BIGINT) AS dry,
            CAST(count(*) FILTER (WHERE {t} = 1) AS BIGINT) AS rain,
@@ -296,7 +297,7 @@ LABEL_BALANCE_SQL = "WITH clean AS (" + _clean_rows_sql() + ") " + " UNION ALL "
     for t in LABEL_COLUMNS
 )
 
-FEATURE_SUMMARY_SQL = "WITH clean AS (" + _clean_rows_sql() + ") " + " UNION ALL ".join(
+FEATURE_SUMMARY_SQL = "WITH clean AS (" + clean_rows_sql() + ") " + " UNION ALL ".join(
     f"""SELECT '{c}' AS feature, CAST(count({c}) AS BIGINT) AS n, min({c}) AS min, max({c}) AS max,
            avg({c}) AS mean, CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS stddev FROM clean"""
     for c in (*FEATURE_COLUMNS, *LABEL_COLUMNS)
@@ -368,18 +369,27 @@ TYPED_OBSERVATIONS_SQL = (
 
 _MISSING_TEXT_SQL = "({c} IS NULL OR trim({c}) = '' OR {c} IN " + _NA_TOKENS_SQL + ")"
 
-LATEST_STATION_DAY_SQL = f"""
-WITH usable AS (
-  SELECT DISTINCT * FROM observations
+def latest_versions_sql(by: str = "") -> str:
+    """DuckDB tables ``usable`` and ``ranked``; the newest version of a station-day has version_rank 1.
+
+    ``by`` names further columns, each with a comma, for which there is a newest version of its own.
+    """
+    return f"""
+usable AS (
+  SELECT DISTINCT *, year(timezone('UTC', received_at)) AS year FROM observations
   WHERE NOT {_MISSING_TEXT_SQL.format(c='"Location"')} AND NOT {_MISSING_TEXT_SQL.format(c='"Date"')}
 ), ranked AS (
   SELECT lower(nfc_normalize(trim("Location"))) AS station, *,
          row_number() OVER (
-           PARTITION BY lower(nfc_normalize(trim("Location"))), "Date"
+           PARTITION BY {by}lower(nfc_normalize(trim("Location"))), "Date"
            ORDER BY received_at DESC, {", ".join(f'"{c}" DESC NULLS LAST' for c in RAW_COLUMNS)}
          ) AS version_rank
   FROM usable
-)
+)"""
+
+
+LATEST_STATION_DAY_SQL = f"""
+WITH {latest_versions_sql()}
 SELECT station, {", ".join(f'"{c}"' for c in RAW_COLUMNS)}, timezone('UTC', received_at) AS received_at
 FROM ranked WHERE version_rank = 1
 """

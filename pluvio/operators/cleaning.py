@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.functions import NA_TOKENS, label_code, station_name, strip_space
-from pluvio.plans.shared import join_small, new_version_name
+from pluvio.plans.shared import join_small, write_in_place
 from pluvio.sources.clean_csv import CLEAN_COLUMNS
 from pluvio.sources.observations import ARRIVAL_COLUMN, RAW_COLUMNS, require_columns
 
@@ -81,22 +81,16 @@ def drop_incomplete_rows_keyed(typed: DataFrame, keys, extra_missing=None) -> Da
     return typed.filter(complete).select(*keys, *REQUIRED_COLUMNS)
 
 
-def write_clean_csv(clean: DataFrame, folder: str, partition_by=None) -> str:
-    """Write the modelling table as a CSV hand-off with a header, row id first.
+def write_clean_csv(clean: DataFrame, folder: str, partition_by=()) -> None:
+    """Write the modelling table as a CSV hand-off with a header, row id first, replacing earlier output.
 
-    Each run writes a new ``version=<time>-<id>`` folder under ``folder`` and
-    returns its path; the newest committed version replaces earlier output for
-    every reader (``pluvio.plans.shared.latest_version``), and nothing earlier is
-    deleted. Parts are written in parallel; the folder is the hand-off.
+    Parts are written in parallel; the folder is the hand-off. Readers of the folder
+    find the earlier table until the new one is complete
+    (:func:`pluvio.plans.shared.write_in_place`).
     """
-    ordered = clean.select(*[c for c in clean.columns if c == "row_id"],
-                           *[c for c in clean.columns if c != "row_id"])
-    path = f"{folder.rstrip('/')}/{new_version_name()}"
-    writer = ordered.write.mode("errorifexists").option("header", True)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
-    return path
+    first = [c for c in ("row_id",) if c in clean.columns]
+    ordered = clean.select(*first, *[c for c in clean.columns if c not in first])
+    write_in_place(ordered, folder, lambda w, path: w.option("header", True).partitionBy(*partition_by).csv(path))
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
@@ -130,26 +124,23 @@ def is_missing_text(c) -> F.Column:
     return c.isNull() | (strip_space(c) == "") | c.isin(*NA_TOKENS)
 
 
-def latest_station_day(observations: DataFrame) -> DataFrame:
+def latest_station_day(observations: DataFrame, by=()) -> DataFrame:
     """One row per (station, Date): the version that arrived last.
 
     Rows with a missing Location or Date are left out. Among versions tied on
     ``received_at``, the one whose 23 texts compare greatest in column order
     (null lowest) wins; exact repeats count once. The reduction is a
     ``max`` over a struct, which Spark pre-aggregates in every task before
-    the shuffle, so a hot station-day costs one row per task.
+    the shuffle, so a hot station-day costs one row per task. With ``by``, there is
+    one row per station, Date and value of these columns.
     """
     require_columns(observations, (*RAW_COLUMNS, ARRIVAL_COLUMN), "observations")
     usable = observations.filter(~is_missing_text("Location") & ~is_missing_text("Date"))
     keyed = with_station(usable).filter("station is not null")
     version = F.struct(F.col(ARRIVAL_COLUMN).alias("_at"), *[F.col(c) for c in RAW_COLUMNS])
-    latest = keyed.groupBy("station", "Date").agg(F.max(version).alias("_v"))
-    return latest.select(
-        "station",
-        "Date",
-        *[F.col(f"_v.{c}").alias(c) for c in RAW_COLUMNS if c != "Date"],
-        F.col("_v._at").alias(ARRIVAL_COLUMN),
-    ).select("station", *RAW_COLUMNS, ARRIVAL_COLUMN)
+    latest = keyed.groupBy("station", "Date", *by).agg(F.max(version).alias("_v"))
+    texts = [F.col(f"_v.{c}").alias(c) for c in RAW_COLUMNS]
+    return latest.select("station", *texts, F.col("_v._at").alias(ARRIVAL_COLUMN), *by)
 
 
 def first_rows(clean: DataFrame, n: int = 5, order: str = "row_id") -> DataFrame:

@@ -8,6 +8,7 @@ measured; beyond the limit the join stays a shuffle join.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,7 @@ def join_small(
 
     ``small`` is checkpointed to the shared folder (so its lineage is cut and a
     lost executor does not recompute it) and measured: its rows and its
-    approximate size (text lengths, 8 bytes for every other value). Within
+    approximate size. Within
     ``max_rows`` and :data:`BROADCAST_BYTE_LIMIT` it is broadcast, otherwise the
     join is left to the planner as a shuffle join.
     """
@@ -71,20 +72,33 @@ def join_small(
 
 
 def measure(df: DataFrame) -> tuple:
-    """``(rows, approximate bytes)`` of a table, in one aggregation job."""
-    widths = [
-        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if f.dataType.typeName() == "string"
-        else F.coalesce(F.size(F.col(f.name)) * 8, F.lit(8)) if f.dataType.typeName() == "array"
-        else F.lit(8)
-        for f in df.schema.fields
-    ]
-    total = F.lit(0)
-    for w in widths:
-        total = total + w
-    row = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(total), F.lit(0)).alias("bytes")).first()
+    """``(rows, approximate bytes)`` of a table as Spark holds it in memory, in one aggregation job."""
+    width = F.lit(8 * len(df.columns) + 16)
+    for field in df.schema.fields:
+        width = width + _extra_width(F.col(field.name), field.dataType)
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
     return int(row["rows"]), int(row["bytes"])
 
 
+def _extra_width(value, data_type):
+    """Bytes that a value takes beyond the eight of its slot."""
+    kind = data_type.typeName()
+    if kind in ("string", "binary"):
+        return F.coalesce(F.octet_length(value), F.lit(0))
+    if kind == "array":
+        per_item = F.lit(8)
+        if data_type.elementType.typeName() in ("string", "binary", "array", "struct"):
+            total = F.aggregate(value, F.lit(0), lambda n, x: n + 8 + _extra_width(x, data_type.elementType).cast("int"))
+            return F.coalesce(total, F.lit(0))
+        return F.coalesce(F.size(value) * per_item, F.lit(0))
+    if kind == "struct":
+        total = F.lit(8 * len(data_type.fields))
+        for field in data_type.fields:
+            total = total + _extra_width(value[field.name], field.dataType)
+        return total
+    return F.lit(0)
+
+
 def committed_folders(spark: SparkSession, pattern: str) -> list:
     """Folders matching a glob whose write job committed (they hold ``_SUCCESS``), sorted.
 
@@ -98,15 +112,32 @@ def committed_folders(spark: SparkSession, pattern: str) -> list:
     return sorted(str(s.getPath().getParent().toString()) for s in statuses)
 
 
-def new_version_name() -> str:
-    """A folder name that sorts after every earlier one: UTC time plus a random suffix."""
-    import datetime
-
-    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"version={stamp}-{uuid.uuid4().hex[:8]}"
+def write_in_place(df: DataFrame, place: str, write) -> None:
+    """Replaces the folder ``place`` by what ``write(writer, path)`` writes of the table.
 
-
-def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """The newest committed ``version=...`` folder under ``folder``, if any."""
-    found = committed_folders(spark, folder.rstrip("/") + "/version=*")
-    return found[-1] if found else None
+    The new files are written beside the folder under a hidden name. Only when the
+    write has ended well do two renames put them in its place, so readers of the
+    folder find all of the old table or all of the new one, and a run that fails
+    leaves the old one. Nothing is deleted: the folder that was there stays beside
+    the new one as ``.<name>-before-<time>``. If a run was killed just between the two
+    renames, the next one first puts the old folder back.
+    """
+    spark = df.sparkSession
+    parent, name = place.rstrip("/").rsplit("/", 1)
+    stamp = f"{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path
+    there, new, old = path(place), path(f"{parent}/.{name}-new-{stamp}"), path(f"{parent}/.{name}-before-{stamp}")
+    fs = there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(there):
+        left = sorted(str(s.getPath().toString()) for s in fs.globStatus(path(f"{parent}/.{name}-before-*")) or [])
+        if left:
+            fs.rename(path(left[-1]), there)
+    write(df.write.mode("errorifexists"), str(new.toString()))
+    replaces = fs.exists(there)
+    if replaces and not fs.rename(there, old):
+        raise OSError(f"could not move {there} aside")
+    if not fs.rename(new, there):
+        if replaces:
+            fs.rename(old, there)
+        raise OSError(f"could not move the new table to {there}")

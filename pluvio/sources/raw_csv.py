@@ -10,6 +10,12 @@ header are skipped; a data line with fewer fields gets nulls for the rest.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +29,8 @@ __all__ = [
     "classify_raw_lines",
     "dense_positions",
     "extra_fields_missing",
+    "field",
+    "in_folder_order",
     "raw_line_rejects",
     "raw_text_columns",
     "read_raw_csv_lines",
@@ -30,8 +38,11 @@ __all__ = [
     "typed_column",
 ]
 
-# Lines per numbering bucket: positions are counted within buckets of this
-# many lines and offset by the skipped lines of earlier buckets.
+# Functions that run on executors are shipped with the job.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Lines per numbering bucket, a multiple of 64: positions are counted within buckets
+# of this many lines and offset by the skipped lines of earlier buckets.
 POSITION_BUCKET = 1 << 20
 
 # Reasons a raw line is not a data row, in the order they are checked.
@@ -102,6 +113,24 @@ def rejected_raw_files(lines: DataFrame) -> DataFrame:
     return outcome.filter(F.col("reason").isNotNull())
 
 
+def _skip_bits(size: int):
+    """A function that turns the skipped lines of buckets into bits, with a running count for each 64 lines."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits, before = [], []
+            for places in batch.column("_places").to_pylist():
+                skipped = np.zeros(size, np.uint8)
+                skipped[places] = 1
+                bits.append(np.packbits(skipped, bitorder="little").view(np.int64))
+                before.append(np.concatenate([[0], np.cumsum(skipped.reshape(-1, 64).sum(axis=1, dtype=np.int64))[:-1]]))
+            lists = [pa.array(v, pa.list_(pa.int64())) for v in (bits, before)]
+            columns = [batch.column(c) for c in ("file_name", "_bucket", "_skipped_before")]
+            yield pa.RecordBatch.from_arrays([*columns, *lists], ["file_name", "_bucket", "_skipped_before", "_bits", "_before"])
+
+    return pack
+
+
 def dense_positions(df: DataFrame, keep: str, lines_before: int = 1) -> DataFrame:
     """Add ``row_id``: the row's 0-based position among its file's kept lines.
 
@@ -109,28 +138,40 @@ def dense_positions(df: DataFrame, keep: str, lines_before: int = 1) -> DataFram
     before them is not part of it). ``row_id = line_no - lines_before -
     (skipped lines before it)``. Skipped lines are counted
     per bucket of :data:`POSITION_BUCKET` lines and summed over earlier
-    buckets; inside the row's own bucket the skipped line numbers are looked
-    up in a sorted array. No file is ever gathered into one task.
+    buckets. Inside its bucket a row finds them with one lookup: the running
+    count for its 64 lines, and the bits set before its own. No file is ever
+    gathered into one task.
     """
     marked = df.withColumn("_bucket", F.floor(F.col("line_no") / POSITION_BUCKET))
+    place = (F.col("line_no") % POSITION_BUCKET).cast("int")
     buckets = marked.groupBy("file_name", "_bucket").agg(
-        F.count_if(~F.col(keep)).alias("_skipped"),
-        F.array_sort(F.collect_list(F.when(~F.col(keep), F.col("line_no")))).alias("_skip_lines"),
+        F.count_if(~F.col(keep)).alias("_skipped"), F.collect_list(F.when(~F.col(keep), place)).alias("_places")
     )
     earlier = Window.partitionBy("file_name").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    buckets = buckets.select(
-        "file_name",
-        "_bucket",
-        "_skip_lines",
-        F.coalesce(F.sum("_skipped").over(earlier), F.lit(0)).alias("_skipped_before"),
+    before = F.coalesce(F.sum("_skipped").over(earlier), F.lit(0)).alias("_skipped_before")
+    buckets = buckets.select("file_name", "_bucket", before, "_places").mapInArrow(
+        _skip_bits(POSITION_BUCKET),
+        "file_name string, _bucket bigint, _skipped_before bigint, _bits array<bigint>, _before array<bigint>",
     )
     positioned = join_small(marked.filter(F.col(keep)), buckets, ["file_name", "_bucket"])
-    inside = F.size(F.filter("_skip_lines", lambda x: x < F.col("line_no")))
+    word = F.floor(place / 64).cast("int")
+    lower_bits = F.expr("~shiftleft(-1L, cast(line_no % 64 as int))")
+    inside = F.col("_before")[word] + F.bit_count(F.col("_bits")[word].bitwiseAND(lower_bits))
     return positioned.withColumn(
         "row_id", F.col("line_no") - F.lit(lines_before) - F.col("_skipped_before") - inside
-    ).drop("_bucket", "_skip_lines", "_skipped_before")
+    ).drop("_bucket", "_bits", "_before", "_skipped_before")
+
+
+def in_folder_order(rows: DataFrame) -> DataFrame:
+    """``row_id`` counted on through all files of a folder, in the order of their names."""
+    sizes = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("_rows"))
+    # One row for each file, so a running total over all of them is cheap.
+    earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("file_name", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"))
+    placed = join_small(rows, sizes, "file_name")
+    return placed.withColumn("row_id", F.col("row_id") + F.col("_rows_before")).drop("_rows_before")
 
 
 def bound_raw_rows(lines: DataFrame) -> DataFrame:
@@ -148,14 +189,15 @@ def bound_raw_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def _field(name: str):
+def field(name: str):
+    """Text of a row's field under a header name; null where the file or the row lacks it."""
     position = F.array_position(F.col("_names"), F.lit(name)).cast("int")
     return F.when(position > 0, F.try_element_at(F.col("_fields"), position))
 
 
 def raw_text_columns(bound: DataFrame, *extra) -> DataFrame:
     """The 23 observation columns as text, bound by header name (plus ``extra`` columns)."""
-    return bound.select("file_name", "row_id", *extra, *[_field(c).alias(c) for c in RAW_COLUMNS])
+    return bound.select("file_name", "row_id", *extra, *[field(c).alias(c) for c in RAW_COLUMNS])
 
 
 def read_raw_csv_lines(lines: DataFrame) -> DataFrame:

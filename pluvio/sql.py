@@ -5,7 +5,7 @@ scored_holdouts, experiment_specs, ...). Each statement lives beside its job;
 this module only gathers them by job name.
 """
 
-from pluvio.jobs import csv_jobs, holdout_jobs, observation_jobs
+from pluvio.jobs import csv_jobs, holdout_jobs, observation_jobs, publishing_jobs
 
 QUERIES = {
     "confusion_matrix": holdout_jobs.CONFUSION_CELLS_SQL,
@@ -38,4 +38,5 @@ QUERIES = {
     "latest_station_day": observation_jobs.LATEST_STATION_DAY_SQL,
     "rejected_clean_files": csv_jobs.REJECTED_CLEAN_FILES_SQL,
     "rejected_raw_files": csv_jobs.REJECTED_RAW_FILES_SQL,
+    "republish_clean_table": publishing_jobs.YEARLY_CHANGES_SQL,
 }

@@ -72,9 +72,9 @@ def test_raw_lines_reader_binds_by_header(spark):
 
 
 def test_dense_positions_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(raw_csv, "POSITION_BUCKET", 16)
-    keep = [i % 7 != 3 and i % 11 != 0 for i in range(1, 200)]
-    df = spark.createDataFrame([("f", i, k) for i, k in zip(range(1, 200), keep)], "file_name string, line_no bigint, keep boolean")
+    monkeypatch.setattr(raw_csv, "POSITION_BUCKET", 128)
+    keep = [i % 7 != 3 and i % 11 != 0 for i in range(1, 700)]
+    df = spark.createDataFrame([("f", i, k) for i, k in zip(range(1, 700), keep)], "file_name string, line_no bigint, keep boolean")
     got = {r["line_no"]: r["row_id"] for r in raw_csv.dense_positions(df, "keep").collect()}
-    kept = [i for i, k in zip(range(1, 200), keep) if k]
+    kept = [i for i, k in zip(range(1, 700), keep) if k]
     assert got == {line: pos for pos, line in enumerate(kept)}

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from pluvio.jobs import csv_jobs, holdout_jobs, observation_jobs
+from pluvio.jobs import csv_jobs, holdout_jobs, observation_jobs, publishing_jobs
 from pluvio.jobs.observation_jobs import read_table
 from pluvio.sources import clean_csv
 from pluvio.sql import QUERIES
@@ -45,6 +45,7 @@ JOBS = {
     "latest_station_day": observation_jobs.latest_station_day_job,
     "rejected_clean_files": csv_jobs.rejected_clean_files,
     "rejected_raw_files": csv_jobs.rejected_raw_files,
+    "republish_clean_table": publishing_jobs.republish_clean_table,
 }
 
 
