@@ -5,6 +5,9 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from pluvio.jobs.observation_jobs import modelling_table, read_table, typed_with
 from pluvio.operators.audits import valid_day
 from pluvio.operators.cleaning import REQUIRED_COLUMNS, clean_weather, daily_features
 from pluvio.operators.logistic import fit_grouped_logistic, score_grouped_logistic
+from pluvio.operators.logistic_stage import NewtonLogistic
 from pluvio.operators.metrics import confusion_counts, score_row
 from pluvio.operators.splits import TRAIN, keyed_split
 from pluvio.plans import study
@@ -26,19 +30,18 @@ RAIN_TOMORROW = Spec(1, "logistic", "all", FEATURE_COLUMNS, "rain_tomorrow")
 def forecast_unlabelled_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of rain tomorrow for complete observations without a RainTomorrow.
 
-    The model is fitted on the training side, written to a new ``rain-tomorrow-model``
-    folder in the shared folder, and read back from there to forecast.
+    The pipeline is fitted on the training side, saved to a new ``rain-tomorrow-model``
+    folder in the shared folder, and loaded from there to forecast, as a later session would.
     """
     path = fresh_shared_path(spark, "rain-tomorrow-model")
-    study.fit_logistic(keyed_split(modelling_table(spark, tables_dir)), [RAIN_TOMORROW]).write.parquet(path)
+    labelled = keyed_split(modelling_table(spark, tables_dir)).where(study.usable_for(RAIN_TOMORROW))
+    packed = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features")
+    pipeline = Pipeline(stages=[packed, NewtonLogistic(labelCol="rain_tomorrow")])
+    pipeline.fit(labelled.where(F.col("split") == TRAIN)).write().save(path)
     present = [F.col(c).isNotNull() for c in REQUIRED_COLUMNS if c != "RainTomorrow"]
     waiting = typed_with_ids(spark, tables_dir).where(F.col("RainTomorrow").isNull() & reduce(lambda a, b: a & b, present))
-    rows = daily_features(waiting, ("row_id", "Location", "Date")).select(
-        "row_id", "Location", "Date", F.lit(RAIN_TOMORROW.spec_id).cast("bigint").alias("spec_id"),
-        F.array(*FEATURE_COLUMNS).alias("features"),
-    )
-    scored = score_grouped_logistic(rows, spark.read.parquet(path), ["spec_id"], len(FEATURE_COLUMNS))
-    return scored.select("row_id", "Location", "Date", "p_rain", "prediction")
+    scored = PipelineModel.load(path).transform(daily_features(waiting, ("row_id", "Location", "Date")))
+    return scored.select("row_id", "Location", "Date", vector_to_array("probability")[1].alias("p_rain"), "prediction")
 
 
 def yearly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:

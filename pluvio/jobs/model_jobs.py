@@ -8,6 +8,7 @@ Logistic experiments are fitted together; trees and forests through MLlib.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from pluvio.jobs.observation_jobs import modelling_table, read_table, station_rows
 from pluvio.operators.audits import null_counts
 from pluvio.operators.metrics import confusion_counts, score_row
-from pluvio.operators.splits import TEST, TRAIN, grouped_split, keyed_side, keyed_split
-from pluvio.operators.trees import tree_nodes, tree_pipeline, score_with
+from pluvio.operators.splits import grouped_split, keyed_side, keyed_split
+from pluvio.operators.trees import tree_nodes
 from pluvio.plans import study
 from pluvio.plans.study import Spec
 from pluvio.sources.clean_csv import CLEAN_COLUMNS, FEATURE_COLUMNS, parse_clean_lines
@@ -137,43 +138,27 @@ def classifier_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decision_tree_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Splits and leaf votes of each tree spec's fitted Gini tree."""
-    base = _split_base(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = []
+    base = study.spread(_split_base(spark, tables_dir), ["row_id"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for s in _tree_specs(spark, tables_dir, ("tree",)):
-            usable = base.filter(F.col(s.target).isin(0.0, 1.0) & (F.col("split") == TRAIN))
-            usable = usable.select(*s.columns, F.col(s.target).alias("label"))
-            fitted = tree_pipeline(s.columns, "tree", "label", s.max_depth, None, s.seed).fit(usable)
-            nodes = tree_nodes(spark, fitted.stages[-1], list(s.columns))
-            parts.append(nodes.select(F.lit(s.spec_id).cast("bigint").alias("spec_id"), F.lit(s.feature_set).alias("feature_set"), "*"))
+        fits = study.fit_trees(base, _tree_specs(spark, tables_dir, ("tree",)))
     finally:
         base.unpersist()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = []
+    for s, fitted in fits:
+        nodes = tree_nodes(spark, fitted.stages[-1], list(s.columns))
+        names = [F.lit(s.spec_id).cast("bigint").alias("spec_id"), F.lit(s.feature_set).alias("feature_set")]
+        parts.append(nodes.select(*names, "*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout predictions of each forest spec's seeded 20-tree, depth-5 forest."""
-    base = _split_base(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = []
+    base = study.spread(_split_base(spark, tables_dir), ["row_id"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for s in _tree_specs(spark, tables_dir, ("forest",)):
-            usable = base.filter(F.col(s.target).isin(0.0, 1.0)).select(
-                "row_id", "split", *s.columns, F.col(s.target).alias("label")
-            )
-            fitted = tree_pipeline(s.columns, "forest", "label", s.max_depth, s.num_trees, s.seed).fit(
-                usable.filter(F.col("split") == TRAIN)
-            )
-            scored = score_with(fitted, usable.filter(F.col("split") == TEST), ["row_id", "label"])
-            parts.append(scored.select(F.lit(s.spec_id).cast("bigint").alias("spec_id"), "*"))
+        scored = study.run_trees(base, _tree_specs(spark, tables_dir, ("forest",)))
+        return scored.select("spec_id", "row_id", "label", "p_rain", "prediction").checkpoint()
     finally:
         base.unpersist()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def model_comparison_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:

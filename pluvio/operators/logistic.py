@@ -9,10 +9,14 @@ pre-aggregates in every task, so a step costs one pass over the data whatever
 the number of models and however skewed they are.
 
 Models that come from configuration (experiments, folds, years) are solved on
-the driver, which passes their coefficients to the tasks within the plan.
+the driver, which sends their coefficients along with the tasks.
 Models of groups found in the data (stations) can be any number: these are
 solved in tasks, and their table is checkpointed after every step.
 
+Most of the way is gone on samples: each model is first fitted to some thousand of its
+rows, in tasks, and the steps over all rows start from there. They decide alone when a
+model has settled, so the samples change how many steps it takes, not the result.
+
 A step that makes the fit worse is taken back by half until it doesn't. Features
 are standardized per model internally for conditioning; the returned
 coefficients are on the original units. A model whose training rows hold one
@@ -27,6 +31,7 @@ import time
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +59,14 @@ ROUNDING = 1e-9
 # Where a rule separates (some of) the classes, the coefficients would grow for ever.
 LEAST_GAIN = 1e-9
 
+# Rows of a model that the steps over its sample use, about, and coefficients (standardized
+# units) up to which the result is taken: beyond them the sample's classes are separable.
+SAMPLE_ROWS = 5000
+LARGEST_START = 10.0
+
+# Steps over all rows between two writes of the table of models, where models are solved in tasks.
+STEPS_PER_CHECKPOINT = 2
+
 
 def _pairs(m: int):
     return [(i, j) for i in range(m) for j in range(i, m)]
@@ -98,6 +111,56 @@ def advance(model: dict, loss: float, g, h, m: int) -> dict:
     return {"beta": beta.tolist(), "move": move.tolist(), "loss": float(loss), "step": step}
 
 
+def standardized(x, mu, sd):
+    """A leading one and the scaled features of each row; features without spread are 0."""
+    mu, sd = np.asarray(mu, float), np.asarray(sd, float)
+    return np.column_stack([np.ones(len(x)), np.where(sd > 0, (x - mu) / np.where(sd > 0, sd, 1.0), 0.0)])
+
+
+def derivatives(u, y, w, beta) -> np.ndarray:
+    """The loss of rows at some coefficients, then its gradient and the upper triangle of its Hessian."""
+    eta = u @ np.asarray(beta, float)
+    p = np.exp(-np.logaddexp(0.0, -eta))
+    hess = u.T @ (u * (w * p * (1 - p))[:, None])
+    loss = np.sum(w * (np.logaddexp(0.0, eta) - y * eta))
+    return np.concatenate([[loss], u.T @ (w * (y - p)), hess[np.triu_indices(u.shape[1])]])
+
+
+def fit_sample(x, y, w, mu, sd) -> list | None:
+    """Coefficients (standardized units) fitted to a few rows with weights, or None where they aren't usable."""
+    n, rain = float(np.sum(w)), float(np.sum(w * y))
+    if not 0 < rain < n:
+        return None
+    u, m = standardized(x, mu, sd), x.shape[1] + 1
+    model = {"beta": [np.log(rain / (n - rain)), *[0.0] * (m - 1)], "move": [0.0] * m, "loss": None, "sd": sd, "n_train": n}
+    for _ in range(25):
+        sums = derivatives(u, y, w, model["beta"])
+        model.update(advance(model, sums[0], sums[1 : m + 1], sums[m + 1 :], m))
+        if model["step"] < 1e-3:
+            return model["beta"] if np.max(np.abs(model["beta"])) <= LARGEST_START else None
+    return None
+
+
+def _sample_starts(data: DataFrame, start: DataFrame, keys, groups: int) -> DataFrame:
+    """``keys`` and ``_start``: for each model the coefficients fitted to its sample, if they are usable.
+
+    A row belongs to the sample by a hash of its values, with the share that gives
+    about SAMPLE_ROWS rows of its model.
+    """
+    wanted = start.filter(F.col("status") != SINGLE_CLASS).select(*keys, "mu", "sd", (F.lit(SAMPLE_ROWS) / F.col("_rows")).alias("_share"))
+    drawn = F.pmod(F.xxhash64("_x", "_y"), F.lit(1 << 20)) < F.col("_share") * (1 << 20)
+    sample = data.join(_maybe_broadcast(wanted, groups), keys).filter(drawn)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        x, y, w = np.array(pdf["_x"].tolist(), float), pdf["_y"].to_numpy(), pdf["_w"].to_numpy()
+        out = pdf[keys].head(1).copy()
+        out["_start"] = [fit_sample(x, y, w, pdf["mu"].iloc[0], pdf["sd"].iloc[0])]
+        return out
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in start.schema.fields if f.name in keys)
+    return sample.groupBy(*keys).applyInPandas(fit, f"{schema}, _start array<double>")
+
+
 def _advance_all(batches, m: int):
     """:func:`advance` for every row of a table of models joined with their sums."""
     for pdf in batches:
@@ -113,77 +176,59 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROW_LIMIT else df
 
 
-def _sql_value(value, data_type: str) -> str:
-    if data_type == "string":
-        return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-    if data_type in ("double", "float"):
-        return f"CAST('{float(value)!r}' AS DOUBLE)"
-    return f"CAST({int(value)} AS {data_type.upper()})"
-
-
-def _parameter_map(state: dict, keys, key_types: dict):
-    """A map literal from model key to its ``mu``, ``sd`` and ``beta`` arrays."""
-    entries = []
-    for key, row in state.items():
-        if row["status"] == SINGLE_CLASS or any(v is None for v in key):
-            continue
-        if len(keys) == 1:
-            key_sql = _sql_value(key[0], key_types[keys[0]])
-        else:
-            key_sql = "named_struct(" + ", ".join(
-                f"'{k}', {_sql_value(v, key_types[k])}" for k, v in zip(keys, key)
-            ) + ")"
-        arrays = ", ".join(
-            f"'{name}', array({', '.join(_sql_value(v, 'double') for v in row[name])})"
-            for name in ("mu", "sd", "beta")
-        )
-        entries.append(f"{key_sql}, named_struct({arrays})")
-    return F.expr("map(" + ", ".join(entries) + ")") if entries else None
+def _model_rows(batch: pa.RecordBatch, keys):
+    """The rows of each model in an Arrow batch, as positions."""
+    codes = np.zeros(batch.num_rows, np.int64)
+    for key in keys:
+        values = batch.column(key).dictionary_encode(null_encoding="encode")
+        codes = np.unique(codes * len(values.dictionary) + values.indices.to_numpy(), return_inverse=True)[1]
+    order = np.argsort(codes, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(codes[order])) + 1)
 
 
 def _step_sums(data: DataFrame, keys, dim: int):
-    """A function from the current coefficients to per-model gradient and Hessian sums.
+    """A function from the current coefficients to the loss and its derivatives, summed for each model.
 
-    The coefficients come as a table (joined to the rows, broadcast when
-    small) or as a driver-side dict turned into a map literal, which spares a
-    broadcast job per step.
+    Each task adds up its rows with matrix products, a batch at a time, and only these
+    sums are shuffled. The coefficients come as a table that is joined to the rows
+    (broadcast when small), or as a dict by model key that is sent along with the task.
     """
     m = dim + 1
-    x = [F.col("_x")[k] for k in range(dim)]
-    key_types = {f.name: f.dataType.simpleString() for f in data.schema.fields if f.name in keys}
+    n_sums = 1 + m + len(_pairs(m))
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data.schema.fields if f.name in keys)
+
+    def add_up(models: dict | None):
+        def sums(batches):
+            for batch in batches:
+                firsts, found = [], []
+                x = batch.column("_x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, dim)
+                y, w = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("_y", "_w"))
+                for rows in _model_rows(batch, keys) if batch.num_rows else []:
+                    first = int(rows[0])
+                    if models is None:
+                        model = {c: batch.column(c)[first].as_py() for c in ("mu", "sd", "beta")}
+                    else:
+                        model = models.get(tuple(batch.column(k)[first].as_py() for k in keys))
+                    if model:
+                        firsts.append(first)
+                        u = standardized(x[rows], model["mu"], model["sd"])
+                        found.append(derivatives(u, y[rows], w[rows], model["beta"]))
+                columns = [batch.column(k).take(pa.array(firsts, pa.int64())) for k in keys]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.list_(pa.float64()))], [*keys, "_sums"])
+
+        return sums
 
     def sums(coef, broadcast: bool = False) -> DataFrame:
         if isinstance(coef, dict):
-            params = _parameter_map(coef, keys, key_types)
-            if params is None:
-                return None
-            key = F.col(keys[0]) if len(keys) == 1 else F.struct(*[F.col(k).alias(k) for k in keys])
-            looked = data.withColumn("_params", F.try_element_at(params, key)).filter(F.col("_params").isNotNull())
-            joined = looked.select(
-                *keys, "_x", "_y", F.col("_params.mu").alias("mu"), F.col("_params.sd").alias("sd"),
-                F.col("_params.beta").alias("beta"),
-            )
+            wanted = {k: {c: r[c] for c in ("mu", "sd", "beta")} for k, r in coef.items() if r["status"] != SINGLE_CLASS}
+            rows, models = data, wanted
         else:
             current = coef.filter(F.col("status") != SINGLE_CLASS).select(*keys, "mu", "sd", "beta")
-            joined = data.join(F.broadcast(current) if broadcast else current, keys)
-        z = [
-            F.when(F.col("sd")[k] > 0, (x[k] - F.col("mu")[k]) / F.col("sd")[k]).otherwise(F.lit(0.0))
-            for k in range(dim)
-        ]
-        u = [F.lit(1.0), *z]
-        eta = F.col("beta")[0]
-        for k in range(1, m):
-            eta = eta + F.col("beta")[k] * u[k]
-        rows = joined.select(*keys, "_y", F.array(*u).alias("_u"), eta.alias("_eta"))
-        rows = rows.withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta"))))
-        resid = F.col("_y") - F.col("_p")
-        weight = F.col("_p") * (F.lit(1.0) - F.col("_p"))
-        eta = F.col("_eta")
-        loss = F.log1p(F.exp(-F.abs(eta))) + F.greatest(eta, F.lit(0.0)) - F.col("_y") * eta
-        return rows.groupBy(*keys).agg(
-            F.sum(loss).alias("_loss"),
-            F.array(*[F.sum(resid * F.col("_u")[i]) for i in range(m)]).alias("_g"),
-            F.array(*[F.sum(weight * F.col("_u")[i] * F.col("_u")[j]) for i, j in _pairs(m)]).alias("_h"),
+            rows, models = data.join(F.broadcast(current) if broadcast else current, keys), None
+        parts = rows.mapInArrow(add_up(models), f"{types}, _sums array<double>")
+        total = [F.sum(F.col("_sums")[i]) for i in range(n_sums)]
+        return parts.groupBy(*keys).agg(
+            total[0].alias("_loss"), F.array(*total[1 : m + 1]).alias("_g"), F.array(*total[m + 1 :]).alias("_h")
         )
 
     return sums
@@ -194,9 +239,8 @@ def _iterate_on_driver(spark, rows, schema, step_sums, keys, m: int, max_iter: i
     state = {tuple(r[k] for k in keys): r.asDict() for r in rows}
     for iteration in range(1, max_iter + 1):
         started = time.time()
-        step = step_sums(state)
         largest = 0.0
-        for r in step.collect() if step is not None else []:
+        for r in step_sums(state).collect():
             model = state[tuple(r[k] for k in keys)]
             model.update(advance(model, r["_loss"], r["_g"], r["_h"], m))
             largest = max(largest, model["step"])
@@ -208,13 +252,15 @@ def _iterate_on_driver(spark, rows, schema, step_sums, keys, m: int, max_iter: i
 
 def _iterate_distributed(coef: DataFrame, step_sums, keys, m: int, groups: int, max_iter: int,
                          tol: float) -> DataFrame:
-    """Newton steps for any number of models: the solves run in tasks, the table is checkpointed."""
+    """Newton steps for any number of models: the solves run in tasks, the table is checkpointed every few steps."""
     schema = coef.schema
-    for iteration in range(1, max_iter + 1):
+    for iteration in range(STEPS_PER_CHECKPOINT, max_iter + STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT):
         started = time.time()
-        sums = step_sums(coef, groups <= BROADCAST_ROW_LIMIT)
-        step_input = coef.join(_maybe_broadcast(sums, groups), keys, "left")
-        coef = step_input.mapInPandas(lambda it: _advance_all(it, m), schema).checkpoint(eager=True)
+        for _ in range(STEPS_PER_CHECKPOINT):
+            sums = step_sums(coef, groups <= BROADCAST_ROW_LIMIT)
+            step_input = coef.join(_maybe_broadcast(sums, groups), keys, "left")
+            coef = step_input.mapInPandas(lambda it: _advance_all(it, m), schema)
+        coef = coef.checkpoint(eager=True)
         largest = coef.agg(F.max("step")).first()[0]
         LOG.info("newton step %d: largest change %s (%.2fs)", iteration, largest, time.time() - started)
         if largest is None or largest < tol:
@@ -228,6 +274,7 @@ def fit_grouped_logistic(
     dim: int,
     features: str = "features",
     label: str = "label",
+    weight: str | None = None,
     groups_from_data: bool = False,
     max_iter: int = 30,
     tol: float = 1e-6,
@@ -236,31 +283,37 @@ def fit_grouped_logistic(
 
     ``train`` holds the group keys, ``features`` (array<double> of length
     ``dim``; unused trailing entries may be constant) and ``label`` (0.0 or
-    1.0). Returns one row per group: ``n_train``, ``n_rain``, ``status``,
+    1.0), and may hold ``weight``, the number of equal rows that a row stands for.
+    Returns one row per group: ``n_train``, ``n_rain``, ``status``,
     ``intercept``, ``coefficients`` (array<double>, original units) and
     ``constant_class`` (the class predicted by single-class models).
     ``train`` is read once per step, so callers persist what it is made of.
     ``groups_from_data`` tells that the number of groups is not known beforehand.
 
-    Iteration starts from the intercept-only optimum (the log-odds of rain in
-    the training rows). It stops when every standardized coefficient moves by
+    Iteration starts from a fit to a sample of each group, or where that isn't usable from
+    the log-odds of rain in the training rows. It stops when every standardized coefficient moves by
     less than ``tol``, or when steps no longer lower the loss (``LEAST_GAIN``).
     """
     keys = list(keys)
     m = dim + 1
     data = train.select(
-        *keys, F.col(features).alias("_x"), F.col(label).cast("double").alias("_y")
+        *keys, F.col(features).alias("_x"), F.col(label).cast("double").alias("_y"),
+        (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("_w"),
     )
     x = [F.col("_x")[k] for k in range(dim)]
+    w = F.col("_w")
+    # Means and spreads only scale the features, so those of distinct rows serve as well.
     stats = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_train"),
-        F.sum("_y").cast("bigint").alias("n_rain"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(w).cast("bigint").alias("n_train"),
+        F.sum(w * F.col("_y")).cast("bigint").alias("n_rain"),
         F.array(*[F.avg(v) for v in x]).alias("mu"),
         F.array(*[F.coalesce(F.stddev_pop(v), F.lit(0.0)) for v in x]).alias("sd"),
     )
     single = (F.col("n_rain") == 0) | (F.col("n_rain") == F.col("n_train"))
     start = stats.select(
         *keys,
+        "_rows",
         "n_train",
         "n_rain",
         "mu",
@@ -276,10 +329,14 @@ def fit_grouped_logistic(
         F.lit(None).cast("double").alias("step"),
         F.when(single, F.lit(SINGLE_CLASS)).otherwise(F.lit(NOT_CONVERGED)).alias("status"),
     )
+    start = start.checkpoint(eager=True)
+    groups = start.count()
+    sampled = _sample_starts(data, start, keys, groups)
+    columns = [F.coalesce("_start", "beta").alias("beta") if c == "beta" else F.col(c) for c in start.columns if c != "_rows"]
+    start = start.join(_maybe_broadcast(sampled, groups), keys, "left").select(*columns)
     step_sums = _step_sums(data, keys, dim)
     if groups_from_data:
-        coef = start.checkpoint(eager=True)
-        coef = _iterate_distributed(coef, step_sums, keys, m, coef.count(), max_iter, tol)
+        coef = _iterate_distributed(start.checkpoint(eager=True), step_sums, keys, m, groups, max_iter, tol)
     else:
         coef = _iterate_on_driver(data.sparkSession, start.collect(), start.schema, step_sums, keys, m, max_iter, tol)
 

@@ -17,9 +17,11 @@ build the plan; data rows never are.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,9 @@ FEATURE_SETS = (
     (6, "temp", ("temp",)),
 )
 
+# Fits of trees and forests that run at the same time.
+FITS_AT_ONCE = 4
+
 # The study's three model families in report order.
 MODELS = ((1, "logistic"), (2, "tree"), (3, "forest"))
 
@@ -170,20 +175,50 @@ class LogisticRun:
     dim: int
 
 
+def spread(base: DataFrame, keys) -> DataFrame:
+    """The table in at least as many partitions as the cluster has cores, whatever the scan gave.
+
+    A file may be read as one partition; every step of a fit would then run on one core.
+    """
+    spark = base.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return base.repartition(partitions, *keys)
+
+
+def training_rows(base: DataFrame, specs, dim: int, keys=("row_id",), group_cols=()) -> DataFrame:
+    """spec_id, ``group_cols``, features, label and weight of the training rows of every spec.
+
+    A single feature has few distinct readings, so its rows are counted by reading and
+    label: the fits then go through these counts, however many rows there are.
+    """
+    train = base.filter(F.col("split") == TRAIN)
+    columns = ["spec_id", *group_cols, "features", "label"]
+    counted = [s for s in specs if len(s.columns) == 1]
+    whole = [s for s in specs if len(s.columns) > 1]
+    parts = []
+    if whole:
+        rows = experiment_rows(train, whole, dim, keys, group_cols)
+        parts.append(rows.select(*columns, F.lit(1).cast("bigint").alias("weight")))
+    if counted:
+        rows = experiment_rows(train, counted, dim, keys, group_cols)
+        parts.append(rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("weight")))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
 def fit_logistic(base: DataFrame, specs, keys=("row_id",), group_cols=(), groups_from_data: bool = False) -> DataFrame:
     """One model per logistic spec (and group), fitted together on the train side of ``base``.
 
-    Only ``base`` is kept in memory during the fit; the rows of each spec are made from it in every step.
+    The rows that the fits read again and again are made once and kept in memory.
     """
     dim = max(len(s.columns) for s in specs)
-    kept = base.is_cached
-    base = base if kept else base.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = training_rows(base if base.is_cached else spread(base, keys), specs, dim, keys, group_cols)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = experiment_rows(base.filter(F.col("split") == TRAIN), specs, dim, keys, group_cols)
-        return fit_grouped_logistic(rows, ["spec_id", *group_cols], dim, groups_from_data=groups_from_data)
+        return fit_grouped_logistic(
+            rows, ["spec_id", *group_cols], dim, weight="weight", groups_from_data=groups_from_data
+        )
     finally:
-        if not kept:
-            base.unpersist()
+        rows.unpersist()
 
 
 def run_logistic(base: DataFrame, specs, keys=("row_id",), group_cols=()) -> LogisticRun:
@@ -200,28 +235,49 @@ def run_logistic(base: DataFrame, specs, keys=("row_id",), group_cols=()) -> Log
     return LogisticRun(models=models, scored=scored, dim=dim)
 
 
-def run_trees(base: DataFrame, specs, keys=("row_id",)) -> DataFrame:
-    """Fit each tree or forest spec with MLlib and score its test rows.
+def side_by_side(spark: SparkSession, tasks) -> list:
+    """Results of functions that each run Spark jobs, called at the same time, in their order.
 
-    Returns ``spec_id``, ``keys``, ``label``, ``p_rain``, ``prediction``.
+    Small fits leave most cores idle between their jobs; run together they fill the
+    gaps. Each gets a pool of its own, which shares the cluster evenly where the session
+    uses the fair scheduler.
+    """
+    context = spark.sparkContext
+
+    def in_pool(numbered):
+        number, task = numbered
+        context.setLocalProperty("spark.scheduler.pool", f"fit-{number}")
+        return task()
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), FITS_AT_ONCE))) as threads:
+        futures = [threads.submit(inheritable_thread_target(spark)(in_pool), item) for item in enumerate(tasks)]
+        return [future.result() for future in futures]
+
+
+def fit_trees(base: DataFrame, specs) -> list:
+    """``(spec, fitted pipeline)`` of each tree or forest spec, fitted side by side with MLlib."""
+    specs = [s for s in specs if s.model in ("tree", "forest")]
+
+    def fit(s: Spec):
+        usable = base.filter(_usable(s.columns, s.target) & (F.col("split") == TRAIN))
+        rows = usable.select(*s.columns, F.col(s.target).cast("double").alias("label"))
+        return tree_pipeline(s.columns, s.model, "label", s.max_depth, s.num_trees, s.seed).fit(rows)
+
+    return list(zip(specs, side_by_side(base.sparkSession, [partial(fit, s) for s in specs])))
+
+
+def run_trees(base: DataFrame, specs, keys=("row_id",)) -> DataFrame | None:
+    """Fit each tree or forest spec and score its test rows.
+
+    Returns ``spec_id``, ``keys``, ``label``, ``p_rain``, ``prediction``, or None without such a spec.
     """
     parts = []
-    for s in specs:
-        if s.model not in ("tree", "forest"):
-            continue
-        usable = base.filter(_usable(s.columns, s.target)).select(
-            *keys, "split", *s.columns, F.col(s.target).cast("double").alias("label")
-        )
-        pipeline = tree_pipeline(s.columns, s.model, "label", s.max_depth, s.num_trees, s.seed)
-        fitted = pipeline.fit(usable.filter(F.col("split") == TRAIN))
-        scored = score_with(fitted, usable.filter(F.col("split") == TEST), [*keys, "label"])
+    for s, fitted in fit_trees(base, specs):
+        usable = base.filter(_usable(s.columns, s.target) & (F.col("split") == TEST))
+        rows = usable.select(*keys, *s.columns, F.col(s.target).cast("double").alias("label"))
+        scored = score_with(fitted, rows, [*keys, "label"])
         parts.append(scored.select(F.lit(s.spec_id).cast("bigint").alias("spec_id"), *scored.columns))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def score_table(scored: DataFrame, spark: SparkSession, specs, group_cols=()) -> DataFrame:
@@ -241,7 +297,7 @@ def run_specs(spark: SparkSession, base: DataFrame, specs, keys=("row_id",)) ->
     persisted for the fits and released afterwards; the small score table is
     checkpointed first so later reports do not rescan the source.
     """
-    cached = base.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(base, keys).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parts = []
         if any(s.model == "logistic" for s in specs):
