@@ -5,7 +5,14 @@ scored_holdouts, experiment_specs, ...). Each statement lives beside its job;
 this module only gathers them by job name.
 """
 
-from pluvio.jobs import csv_jobs, holdout_jobs, observation_jobs, publishing_jobs
+from pluvio.jobs import (
+    csv_jobs,
+    holdout_jobs,
+    observation_jobs,
+    plausibility_jobs,
+    probability_jobs,
+    publishing_jobs,
+)
 
 QUERIES = {
     "confusion_matrix": holdout_jobs.CONFUSION_CELLS_SQL,
@@ -39,4 +46,7 @@ QUERIES = {
     "rejected_clean_files": csv_jobs.REJECTED_CLEAN_FILES_SQL,
     "rejected_raw_files": csv_jobs.REJECTED_RAW_FILES_SQL,
     "republish_clean_table": publishing_jobs.YEARLY_CHANGES_SQL,
+    "ranking_quality": probability_jobs.RANKING_QUALITY_SQL,
+    "paired_model_test": probability_jobs.PAIRED_MODEL_TEST_SQL,
+    "yearly_feature_drift": plausibility_jobs.FEATURE_DRIFT_SQL,
 }

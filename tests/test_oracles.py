@@ -7,7 +7,14 @@ import os
 import duckdb
 import pytest
 
-from pluvio.jobs import csv_jobs, holdout_jobs, observation_jobs, publishing_jobs
+from pluvio.jobs import (
+    csv_jobs,
+    holdout_jobs,
+    observation_jobs,
+    plausibility_jobs,
+    probability_jobs,
+    publishing_jobs,
+)
 from pluvio.jobs.observation_jobs import read_table
 from pluvio.sources import clean_csv
 from pluvio.sql import QUERIES
@@ -46,6 +53,9 @@ JOBS = {
     "rejected_clean_files": csv_jobs.rejected_clean_files,
     "rejected_raw_files": csv_jobs.rejected_raw_files,
     "republish_clean_table": publishing_jobs.republish_clean_table,
+    "ranking_quality": probability_jobs.ranking_quality,
+    "paired_model_test": probability_jobs.paired_model_test,
+    "yearly_feature_drift": plausibility_jobs.yearly_feature_drift,
 }
 
 
