@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.llm.words import Words, run_hashes, slices
+from pluvio.llm.words import Words, release_memory, run_hashes, slices
 
 #: Bytes of text in which runs are counted together, and how often a run must occur in them to be reported.
 COUNT_BYTES, LEAST = 16 << 20, 4
@@ -34,6 +34,8 @@ def common_runs(docs: DataFrame, length: int, lower: bool = False) -> np.ndarray
             runs = np.sort(run_hashes(words.hashes(), length))
             found = np.unique(runs[LEAST - 1 :][runs[LEAST - 1 :] == runs[: 1 - LEAST]])
             n = np.searchsorted(runs, found, "right") - np.searchsorted(runs, found)
+            del words, runs
+            release_memory()
             yield pa.RecordBatch.from_pydict({"run": found.view(np.int64), "n": n.astype(np.int64)})
 
     counts = docs.select("text").mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))

@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.common_runs import common_runs
 from pluvio.llm.tables import id_or_last, join_measured, read_table, stored, text_key
-from pluvio.llm.words import Words, covered, run_hashes, slices, sums
+from pluvio.llm.words import Words, covered, release_memory, run_hashes, slices, sums
 
 #: Words of a window, and of the runs that minimisers are chosen from.
 WINDOW, RUN = 50, 5
 
-#: Bytes of text whose super-k-mers are packed together.
-PACK_BYTES = 8 << 20
+#: Bytes of text whose super-k-mers are packed together, and of text that they are cut from at a time.
+PACK_BYTES, SLICE_BYTES = 8 << 20, 2 << 20
 
 _SUPER = pa.schema(
     [
@@ -117,13 +117,16 @@ def in_buckets(docs: DataFrame, common: np.ndarray) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, PACK_BYTES):
-            table = pa.concat_tables([super_kmers(part, common) for part in slices(iter([batch]))])
+            table = pa.concat_tables([super_kmers(part, common) for part in slices(iter([batch]), SLICE_BYTES)])
             bucket = table.column("minimiser").to_numpy() % buckets
             order = np.argsort(bucket, kind="stable")
             table, (numbers, cuts) = table.take(pa.array(order)), np.unique(bucket[order], return_index=True)
             packed = [_pack(table.slice(a, b - a)) for a, b in zip(cuts, np.append(cuts[1:], len(order)))]
             columns = {"bucket": pa.array(numbers, pa.int32()), "size": pa.array([n for n, _ in packed], pa.int64())}
-            yield pa.RecordBatch.from_pydict(columns | {"packed": pa.array([p for _, p in packed], pa.binary())})
+            columns["packed"] = pa.array([p for _, p in packed], pa.binary())
+            del table, packed
+            release_memory()
+            yield pa.RecordBatch.from_pydict(columns)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

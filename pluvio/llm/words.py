@@ -8,6 +8,8 @@ without making a Python object for each word.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,6 +40,19 @@ def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
                 yield batch.slice(start, stop - start)
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system.
+
+    Python workers live on from task to task, and their allocators keep what one task
+    needed. With several workers to an executor that can exceed its memory.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' UTF-8 bytes in a row, and where each text starts (and the last ends)."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
