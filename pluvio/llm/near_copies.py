@@ -35,6 +35,8 @@ from pluvio.llm.words import Words, run_hashes, slices
 SHINGLE, SIMILARITY = 5, 80
 #: 64-bit words of a set's sketch, for the suffix filter; and of a second one for sets of more than LONG shingles.
 SKETCH, LONG_SKETCH, LONG = 16, 256, 1000
+#: 64-bit words of the sketch that travels with every shared shingle; the longer ones are looked up for the pairs it leaves.
+SHORT_SKETCH = 4
 #: Comparisons with one set that are made in the same task.
 TOGETHER = 256
 
@@ -140,7 +142,7 @@ def star_candidates(postings: DataFrame) -> DataFrame:
 
 
 def cross_candidates(postings: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a shingle, are in different components and pass the filters.
+    """Pairs (a < b) of nodes that share a shingle, are in different components and pass the filters.
 
     One of the two is outside the largest component of the nodes with this shingle.
     All filters are part of the join, so that pairs they drop are never written.
@@ -152,13 +154,17 @@ def cross_candidates(postings: DataFrame, labels: DataFrame, sketches: DataFrame
     rows = rows.withColumn("members", of_component).withColumn("main", largest["component"] == F.col("component"))
     rows = rows.withColumn("closed", F.min("main").over(of_shingle)).where("not closed")
     rows = stored(rows.select("shingle", "node", "n", "at", "component", "main"), "open-shingles")
-    rows = join_measured(rows, sketches.select("node", "sketch"), ["node"])
+    # Words of a sketch joined by exclusive or are the sketch with fewer, larger parts.
+    parts = [" ^ ".join(f"sketch[{i}]" for i in range(k, SKETCH, SHORT_SKETCH)) for k in range(SHORT_SKETCH)]
+    rows = join_measured(rows, sketches.select("node", F.expr(f"array({', '.join(parts)})").alias("sketch")), ["node"])
     columns = ["node", "n", "at", "component", "main", "sketch"]
     left, right = (rows.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in columns]) for end in "ab")
     apart = "component_a != component_b and (main_b or node_a < node_b)"
     pairs = left.where("not main_a").join(right, "shingle").where(apart).where(_may_link())
-    pairs = pairs.where(_small_difference(_different_bits("sketch_a", "sketch_b")))
-    return pairs.selectExpr("node_a as a", "node_b as b", "n_a", "n_b").distinct()
+    pairs = pairs.where(_small_difference(_different_bits("sketch_a", "sketch_b", SHORT_SKETCH)))
+    ends = [F.struct(F.col(f"node_{end}").alias("node"), F.col(f"n_{end}").alias("n")) for end in "ab"]
+    pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    return pairs.selectExpr("a.node as a", "b.node as b", "a.n as n_a", "b.n as n_b").distinct()
 
 
 def _small_difference(differ: Column) -> Column:
@@ -189,8 +195,9 @@ def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, common: np.ndar
     The set of b is sent to that of a. Where very many are compared with one, they
     are spread over tasks, each of which gets the set of a too.
     """
-    parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("a")) / TOGETHER)
-    visits = pairs.select("a", F.col("b").alias("node"), F.pmod("b", parts).alias("part"))
+    parts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / TOGETHER).alias("parts"))
+    visits = join_measured(pairs, stored(parts, "comparison-parts"), ["a"])
+    visits = visits.select("a", F.col("b").alias("node"), F.pmod("b", "parts").alias("part"))
     visits = visits.union(visits.select("a", F.col("a").alias("node"), "part").distinct())
     visits = visits.groupBy("node").agg(F.collect_list(F.struct("a", "part")).alias("visits"))
     holder = sets.groupBy("node").agg(F.min(F.struct("doc", "key")).alias("holder"))
@@ -240,11 +247,13 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     sketches = stored(sketches.join(postings.select("node").distinct(), "node", "left_semi"), "sketches")
 
     def links(candidates: DataFrame) -> DataFrame:
-        pairs = stored(_near_enough(candidates, sketches), "candidate-pairs")
-        return stored(compared(pairs, docs, sets, common), "near-copies")
+        return stored(compared(candidates, docs, sets, common), "near-copies")
 
-    to_centres = links(star_candidates(postings))
-    across = links(cross_candidates(postings, components(to_centres), sketches))
+    with_centres = stored(_near_enough(star_candidates(postings), sketches), "candidate-pairs")
+    to_centres = links(with_centres)
+    others = _near_enough(cross_candidates(postings, components(to_centres), sketches), sketches)
+    done = with_centres.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    across = links(stored(others.join(done, ["a", "b"], "left_anti"), "candidate-pairs"))
     rows = join_measured(sets.select("doc", "key", "n", "node"), components(to_centres.union(across)), ["node"], "left")
     rows = rows.withColumn("component", F.coalesce("component", "node"))
     smallest = rows.where("n > 0").groupBy("component").agg(F.min("doc").alias("smallest"))
