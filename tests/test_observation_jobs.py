@@ -136,3 +136,32 @@ def test_approximate_counts(spark, folder, raw):
         lo = np.searchsorted(values, r["value"], side="left") + 1
         hi = np.searchsorted(values, r["value"], side="right")
         assert lo <= (r["p"] + 0.01) * n + 1 and hi >= (r["p"] - 0.01) * n
+
+
+def test_cleaned_rows_previews_and_vectors(spark, folder, raw):
+    clean = _clean_by_hand(raw)
+    complete = {r.row_id: r for r in jobs.drop_incomplete(spark, folder).collect()}
+    assert set(complete) == set(clean)
+    for i, row in complete.items():
+        assert [row[c] for c in REQUIRED] == [number(raw[c][i]) if c in NUMERIC else text(raw[c][i]) for c in REQUIRED]
+    assert [tuple(r) for r in jobs.preview_clean(spark, folder).collect()] == [(i, *clean[i]) for i in sorted(clean)[:5]]
+    names = ["wind_gust", "cloud", "pressure", "humidity", "temp"]
+    vectors = {(r.row_id, r.feature_set): r.features for r in jobs.assemble_features(spark, folder).collect()}
+    assert len(vectors) == 6 * len(clean)
+    for i, values in clean.items():
+        assert vectors[i, "all"] == list(values[:5])
+        assert [vectors[i, name] for name in names] == [[v] for v in values[:5]]
+
+
+def test_random_split_and_balance(spark, folder, raw):
+    clean = _clean_by_hand(raw)
+    sides = {r.row_id: r.split for r in jobs.random_split_job(spark, folder).collect()}
+    n = len(clean)
+    assert set(sides) == set(clean) and set(sides.values()) == {"train", "test"}
+    assert abs(list(sides.values()).count("train") - 0.8 * n) <= 4 * math.sqrt(0.16 * n)
+    bucket = {i: int(hashlib.md5(f"200:{i}".encode()).hexdigest()[:8], 16) % 10000 for i in clean}
+    for row in jobs.split_balance_job(spark, folder).collect():
+        at = 5 if row.target == "rain_today" else 6
+        labels = [v[at] for i, v in clean.items() if (bucket[i] < 8000) == (row.split == "train")]
+        usable = [v for v in labels if v in (0.0, 1.0)]
+        assert (row.rows, row.usable, row.rain) == (len(labels), len(usable), usable.count(1.0))
