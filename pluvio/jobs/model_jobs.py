@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.jobs.observation_jobs import modelling_table, read_table, station_rows
-from pluvio.operators.audits import null_counts
+from pluvio.operators.audits import stored_with_null_counts
 from pluvio.operators.metrics import confusion_counts, score_row
 from pluvio.operators.splits import grouped_split, keyed_side, keyed_split
 from pluvio.operators.trees import tree_nodes
@@ -44,8 +44,9 @@ def _logistic_specs(feature_sets: dict, order, targets) -> list:
     return specs
 
 
-def _split_base(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keyed_split(modelling_table(spark, tables_dir))
+def _split_base(spark: SparkSession, tables_dir: str, specs) -> DataFrame:
+    seed, fraction = study.common_split(specs)
+    return keyed_split(modelling_table(spark, tables_dir), "row_id", seed, fraction)
 
 
 def _scores(spark, base, specs) -> DataFrame:
@@ -55,7 +56,7 @@ def _scores(spark, base, specs) -> DataFrame:
 def rain_tomorrow_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well do today's five features predict rain tomorrow? One scored logistic fit."""
     specs = [Spec(1, "logistic", "all", FEATURE_COLUMNS, "rain_tomorrow")]
-    return _scores(spark, _split_base(spark, tables_dir), specs).select(*SCORE_COLUMNS)
+    return _scores(spark, _split_base(spark, tables_dir, specs), specs).select(*SCORE_COLUMNS)
 
 
 def evaluate_all_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def evaluate_all_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         Spec(1, "logistic", "all", FEATURE_COLUMNS, "rain_today", report_confusion=True),
         Spec(2, "logistic", "all", FEATURE_COLUMNS, "rain_tomorrow", report_confusion=True),
     ]
-    return _scores(spark, _split_base(spark, tables_dir), specs).select(*SCORE_COLUMNS)
+    return _scores(spark, _split_base(spark, tables_dir, specs), specs).select(*SCORE_COLUMNS)
 
 
 def single_feature_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def single_feature_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = study.feature_set_columns(sets)
     order = [(p, n) for p, n in study.feature_set_order(sets) if len(columns[n]) == 1]
     specs = _logistic_specs(columns, order, ("rain_today", "rain_tomorrow"))
-    return _scores(spark, _split_base(spark, tables_dir), specs).select(*SCORE_COLUMNS)
+    return _scores(spark, _split_base(spark, tables_dir, specs), specs).select(*SCORE_COLUMNS)
 
 
 def logistic_feature_study(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,14 +83,14 @@ def logistic_feature_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = study.feature_set_columns(sets)
     order = study.feature_set_order(sets)
     specs = _logistic_specs(columns, order, ("rain_today", "rain_tomorrow"))
-    scores = _scores(spark, _split_base(spark, tables_dir), specs)
+    scores = _scores(spark, _split_base(spark, tables_dir, specs), specs)
     return study.feature_comparison(scores, order)
 
 
 def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intercept and original-unit coefficients of every logistic spec, fitted on the train side."""
     specs = [s for s in _specs(spark, tables_dir) if s.model == "logistic"]
-    run = study.run_logistic(_split_base(spark, tables_dir), specs)
+    run = study.run_logistic(_split_base(spark, tables_dir, specs), specs)
     names = spark.createDataFrame(
         [(s.spec_id, i, c) for s in specs for i, c in enumerate(s.columns)],
         "spec_id bigint, pos int, term string",
@@ -103,7 +104,7 @@ def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every test row scored by the five-feature rain-tomorrow model."""
     specs = [Spec(1, "logistic", "all", FEATURE_COLUMNS, "rain_tomorrow")]
-    run = study.run_logistic(_split_base(spark, tables_dir), specs)
+    run = study.run_logistic(_split_base(spark, tables_dir, specs), specs)
     return run.scored.select("row_id", "label", "p_rain", "prediction")
 
 
@@ -133,14 +134,15 @@ def _tree_specs(spark, tables_dir, models=("tree", "forest")) -> list:
 def classifier_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Depth-3 tree and 20-tree forest on humidity and on all features, rain tomorrow."""
     specs = _tree_specs(spark, tables_dir)
-    return _scores(spark, _split_base(spark, tables_dir), specs).select("spec_id", *SCORE_COLUMNS)
+    return _scores(spark, _split_base(spark, tables_dir, specs), specs).select("spec_id", *SCORE_COLUMNS)
 
 
 def decision_tree_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Splits and leaf votes of each tree spec's fitted Gini tree."""
-    base = study.spread(_split_base(spark, tables_dir), ["row_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    specs = _tree_specs(spark, tables_dir, ("tree",))
+    base = study.spread(_split_base(spark, tables_dir, specs), ["row_id"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fits = study.fit_trees(base, _tree_specs(spark, tables_dir, ("tree",)))
+        fits = study.fit_trees(base, specs)
     finally:
         base.unpersist()
     parts = []
@@ -153,9 +155,10 @@ def decision_tree_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout predictions of each forest spec's seeded 20-tree, depth-5 forest."""
-    base = study.spread(_split_base(spark, tables_dir), ["row_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    specs = _tree_specs(spark, tables_dir, ("forest",))
+    base = study.spread(_split_base(spark, tables_dir, specs), ["row_id"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        scored = study.run_trees(base, _tree_specs(spark, tables_dir, ("forest",)))
+        scored = study.run_trees(base, specs)
         return scored.select("spec_id", "row_id", "label", "p_rain", "prediction").checkpoint()
     finally:
         base.unpersist()
@@ -167,7 +170,7 @@ def model_comparison_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame
         s for s in _specs(spark, tables_dir)
         if s.target == "rain_tomorrow" and s.feature_set in ("humidity", "all")
     ]
-    scores = _scores(spark, _split_base(spark, tables_dir), specs)
+    scores = _scores(spark, _split_base(spark, tables_dir, specs), specs)
     return study.model_comparison(scores)
 
 
@@ -177,7 +180,7 @@ def shortlist_then_classifiers(spark: SparkSession, tables_dir: str, k: int = 2)
     columns = study.feature_set_columns(sets)
     order = study.feature_set_order(sets)
     specs = _logistic_specs(columns, order, ("rain_tomorrow",))
-    base = _split_base(spark, tables_dir)
+    base = _split_base(spark, tables_dir, specs)
     scores = _scores(spark, base, specs)
     picked = study.shortlist(study.feature_comparison(scores, order), k).collect()
     tree_params = {s.model: s for s in _tree_specs(spark, tables_dir)}
@@ -204,11 +207,11 @@ def clean_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "clean_lines")
 
 
-def clean_file_rows(lines: DataFrame) -> DataFrame:
+def clean_file_rows(lines: DataFrame, specs) -> DataFrame:
     """Typed hand-off rows with a split chosen from '<file_name>:<line_no>'."""
     rows = parse_clean_lines(lines)
     key = F.concat(F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
-    return rows.withColumn("split", keyed_side(key))
+    return rows.withColumn("split", keyed_side(key, *study.common_split(specs)))
 
 
 def left_out_rows(rows: DataFrame, specs) -> DataFrame:
@@ -240,10 +243,8 @@ def clean_file_study(spark: SparkSession, lines: DataFrame, feature_sets: DataFr
     """
     columns = study.feature_set_columns(feature_sets)
     order = study.feature_set_order(feature_sets)
-    rows = clean_file_rows(lines)
     specs = _logistic_specs(columns, order, ("rain_today", "rain_tomorrow"))
-    # Eager, so that the audit is there before the first fit.
-    audit = null_counts(rows, CLEAN_COLUMNS, floating=CLEAN_COLUMNS[1:]).checkpoint()
+    rows, audit = stored_with_null_counts(clean_file_rows(lines, specs), CLEAN_COLUMNS, "hand-off-rows", floating=CLEAN_COLUMNS[1:])
     LOG.info("null audit of the hand-off rows: %s", audit.first().asDict())
     scores = study.run_specs(spark, rows, specs, keys=("file_name", "line_no"))
     return {
@@ -282,9 +283,8 @@ def rain_prediction_study(spark: SparkSession, clean_csv_path: str, experiment_s
     from pluvio.sources.text_lines import read_text_lines
 
     lines = read_text_lines(spark, clean_csv_path)
-    rows = clean_file_rows(lines)
-    audit = null_counts(rows, CLEAN_COLUMNS, floating=CLEAN_COLUMNS[1:]).checkpoint()
     specs = study.load_specs(experiment_specs, feature_sets)
+    rows, audit = stored_with_null_counts(clean_file_rows(lines, specs), CLEAN_COLUMNS, "hand-off-rows", floating=CLEAN_COLUMNS[1:])
     scores = study.run_specs(spark, rows, specs, keys=("file_name", "line_no"))
     order = study.feature_set_order(feature_sets)
     return {

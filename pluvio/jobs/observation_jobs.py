@@ -183,7 +183,7 @@ def keyed_split_job(spark: SparkSession, tables_dir: str, seed: int = 200, fract
 
 
 def random_split_job(spark: SparkSession, tables_dir: str, weight: float = 0.8, seed: int = 200) -> DataFrame:
-    """Bernoulli train/test split of the modelling rows."""
+    """Random train/test split of the modelling rows, the same in every run."""
     return random_split(modelling_table(spark, tables_dir), weight, seed).select("row_id", "split")
 
 

@@ -1,7 +1,10 @@
-"""What past study runs tell beyond the F score: ranking by probability, and which experiment is truly better."""
+"""What past study runs tell beyond the F score: ranking, honest probabilities, and which experiment is truly better."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,7 +71,50 @@ def paired_model_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("spec_a", "spec_b", "n", "both_right", "only_a", "only_b", z.alias("z"))
 
 
-# DuckDB statements of what the jobs above return; both go through all pairs of rows.
+def pooled(levels: Iterable[tuple]) -> list[list]:
+    """(p_from, p_to, n, rain) in order of p, neighbours joined until the share of rain rises from each to the next."""
+    kept: list[list] = []
+    for p_from, p_to, n, rain in levels:
+        while kept and kept[-1][3] * n >= rain * kept[-1][2]:
+            p_from, _, before, wet = kept.pop()
+            n, rain = n + before, rain + wet
+        kept.append([p_from, p_to, n, rain])
+    return kept
+
+
+def probability_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per experiment, how often it rained at each level of forecast probability (isotonic regression).
+
+    Neighbouring probabilities are joined to one level wherever a higher forecast didn't go
+    with more rain. The order of joining doesn't matter, so each task first joins what
+    it can in its own range of probabilities. What is left has rising shares of rain, which
+    limits it: n rows have at most about n^(2/3) such shares, so an experiment's remaining levels
+    fit into one task.
+    """
+    rows = distinct_scored(read_table(spark, tables_dir, "scored_holdouts"))
+    rows = rows.where(F.col("label").isin(0.0, 1.0) & F.col("p_rain").isNotNull() & ~F.isnan("p_rain"))
+    counted = rows.groupBy("spec_id", "p_rain").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("rain"))
+    levels = counted.select("spec_id", F.col("p_rain").alias("p_from"), F.col("p_rain").alias("p_to"), "n", "rain")
+    names = levels.columns
+
+    def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        spec, kept = None, []
+        for batch in batches:
+            for found, part in batch.groupby("spec_id"):
+                if found != spec and kept:
+                    yield pd.DataFrame([[spec, *level] for level in kept], columns=names)
+                kept = pooled([*(kept if found == spec else []), *part[names[1:]].itertuples(index=False)])
+                spec = found
+        if kept:
+            yield pd.DataFrame([[spec, *level] for level in kept], columns=names)
+
+    ranges = levels.repartitionByRange("spec_id", "p_from").sortWithinPartitions("spec_id", "p_from")
+    narrowed = ranges.mapInPandas(pool, levels.schema)
+    whole = narrowed.repartition("spec_id").sortWithinPartitions("spec_id", "p_from").mapInPandas(pool, levels.schema)
+    return whole.withColumn("calibrated", F.col("rain") / F.col("n"))
+
+
+# DuckDB statements of what the jobs above return; all go through all pairs of rows.
 _SCORED_SQL = """
 WITH scored AS (
   SELECT DISTINCT ON (run_id, spec_id, row_id) * FROM scored_holdouts
@@ -106,3 +152,21 @@ SELECT spec_a, spec_b, coalesce(n, 0) AS n, coalesce(both_right, 0) AS both_righ
        coalesce(only_b, 0) AS only_b, CASE WHEN only_a + only_b > 0 THEN (only_a - only_b) / sqrt(only_a + only_b) END AS z
 FROM pairs LEFT JOIN sums USING (spec_a, spec_b)
 """
+
+# The fitted value at a level is the highest, over all starts up to it, of the lowest mean from there to any end behind it.
+PROBABILITY_CALIBRATION_SQL = _SCORED_SQL + """, levels AS (
+  SELECT spec_id, p_rain AS p, count(*) AS n, count(*) FILTER (WHERE label = 1) AS rain FROM scored
+  WHERE p_rain IS NOT NULL AND NOT isnan(p_rain) AND label IN (0, 1) GROUP BY ALL
+), sums AS (
+  SELECT *, sum(n) OVER up AS n_to, sum(rain) OVER up AS rain_to FROM levels WINDOW up AS (PARTITION BY spec_id ORDER BY p)
+), lowest AS (
+  SELECT b.spec_id, b.p, b.n, b.rain, min((b.rain_to - a.rain_to + a.rain) / (b.n_to - a.n_to + a.n))
+         OVER (PARTITION BY a.spec_id, a.p ORDER BY b.p DESC) AS mean
+  FROM sums a JOIN sums b ON a.spec_id = b.spec_id AND a.p <= b.p
+), fitted AS (
+  SELECT spec_id, p, any_value(n) AS n, any_value(rain) AS rain, max(mean) AS mean FROM lowest GROUP BY spec_id, p
+)
+SELECT spec_id, min(p) AS p_from, max(p) AS p_to, CAST(sum(n) AS BIGINT) AS n, CAST(sum(rain) AS BIGINT) AS rain,
+       sum(rain) / sum(n) AS calibrated
+FROM fitted GROUP BY spec_id, mean
+"""

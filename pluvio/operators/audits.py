@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.functions import is_missing_value, label_code, station_name
+from pluvio.plans.shared import fresh_shared_path
 from pluvio.sources.observations import ARRIVAL_COLUMN, RAW_COLUMNS
 
 
@@ -39,6 +40,19 @@ def null_counts(df: DataFrame, columns, floating=()) -> DataFrame:
     )
 
 
+def stored_with_null_counts(df: DataFrame, columns, name: str, floating=()) -> tuple[DataFrame, DataFrame]:
+    """The table written to the shared folder and read back, and its :func:`null_counts`.
+
+    The source is read and parsed once; the counts come from the written columns.
+    (Spark could count during the write by ``observe``, but a session that has
+    done so can no longer score rows with its tree models.)
+    """
+    path = fresh_shared_path(df.sparkSession, name)
+    df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored, null_counts(stored, columns, floating).checkpoint()
+
+
 def null_counts_by(df: DataFrame, keys, columns, floating=()) -> DataFrame:
     """Per group: ``rows`` and the null (or NaN) count of every column."""
     return df.groupBy(*keys).agg(

@@ -3,8 +3,8 @@
 The default split is keyed: a row's side depends only on a hash of its key
 and a seed, so every model, feature set and target sees the same holdout,
 and the result does not depend on row order or partitioning. It is a plain
-projection (no sort, no shuffle). A Bernoulli random split serves tables
-without a usable key, and a grouped split keeps whole stations on one side.
+projection (no sort, no shuffle). A random split serves tables without a
+usable key, and a grouped split keeps whole stations on one side.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pluvio.functions import md5_bucket
 TRAIN = "train"
 TEST = "test"
 
+# Copies of one row that a single task draws.
+COPIES_AT_ONCE = 10_000
+
 
 def keyed_side(key: Column | str, seed: int = 200, fraction: float = 0.8) -> Column:
     """``'train'`` when the md5 bucket of ``'<seed>:<key>'`` lies below ``10000 × fraction``."""
@@ -34,8 +37,23 @@ def keyed_split(df: DataFrame, key: str = "row_id", seed: int = 200, fraction: f
 
 
 def random_split(df: DataFrame, weight: float = 0.8, seed: int = 200) -> DataFrame:
-    """Add ``split``: each row lands in train independently with probability ``weight``."""
-    return df.withColumn("split", F.when(F.rand(seed) < weight, F.lit(TRAIN)).otherwise(F.lit(TEST)))
+    """Add ``split``: each row lands in train independently with probability ``weight``.
+
+    The draw is a hash of the row's content and of its number among equal rows, so it is
+    the same however the table is partitioned or ordered, and copies are drawn one by one.
+    Equal rows are counted before they are shuffled and written out again afterwards, in
+    portions, so that no task holds or sends all copies of a row.
+    """
+    columns = [df[c] for c in df.columns]
+    counted = df.groupBy(F.struct(*columns).alias("row")).agg(F.count(F.lit(1)).alias("copies"))
+    portions = counted.select("row", "copies", F.explode(F.expr(f"sequence(0, copies - 1, {COPIES_AT_ONCE})")).alias("first"))
+    last = F.least(F.col("copies"), F.col("first") + COPIES_AT_ONCE) - 1
+    numbered = portions.repartition("row", "first").select("row", F.explode(F.sequence("first", last)).alias("number"))
+    fields = [F.col("row")[c] for c in df.columns]
+    # Hashes pass over nulls, so where these stand is hashed as well.
+    drawn = F.xxhash64(F.lit(seed), "number", F.array(*[f.isNull() for f in fields]), *fields)
+    share = drawn.bitwiseAND((1 << 53) - 1) / float(1 << 53)
+    return numbered.select("row.*", F.when(share < weight, F.lit(TRAIN)).otherwise(F.lit(TEST)).alias("split"))
 
 
 def grouped_split(df: DataFrame, group: str, seed: int = 200, fraction: float = 0.8) -> DataFrame:

@@ -123,6 +123,14 @@ def load_specs(experiment_specs: DataFrame, feature_sets: DataFrame | None = Non
     return specs
 
 
+def common_split(specs) -> tuple[int, float]:
+    """Seed and training share of the one holdout that all specs are scored on; specs that differ are refused."""
+    chosen = {(s.seed, s.train_fraction) for s in specs} or {(Spec.seed, Spec.train_fraction)}
+    if len(chosen) > 1:
+        raise ValueError(f"experiments ask for different splits (seed, training share): {sorted(chosen)}")
+    return chosen.pop()
+
+
 def spec_table(spark: SparkSession, specs) -> DataFrame:
     """Spec metadata as a small DataFrame: spec_id, model, target, feature_set."""
     return spark.createDataFrame(

@@ -48,5 +48,6 @@ QUERIES = {
     "republish_clean_table": publishing_jobs.YEARLY_CHANGES_SQL,
     "ranking_quality": probability_jobs.RANKING_QUALITY_SQL,
     "paired_model_test": probability_jobs.PAIRED_MODEL_TEST_SQL,
+    "probability_calibration": probability_jobs.PROBABILITY_CALIBRATION_SQL,
     "yearly_feature_drift": plausibility_jobs.FEATURE_DRIFT_SQL,
 }

@@ -1,5 +1,6 @@
 """Model jobs against an independent numpy fit of the same experiments."""
 
+import dataclasses
 import hashlib
 import os
 
@@ -7,6 +8,8 @@ import numpy as np
 import pytest
 
 from pluvio.jobs import model_jobs, observation_jobs
+from pluvio.operators.audits import null_counts, stored_with_null_counts
+from pluvio.plans import study
 
 FEATURES = ["wind_gust", "cloud", "pressure", "humidity", "temp"]
 
@@ -85,3 +88,49 @@ def test_feature_comparison_and_shortlist_shapes(spark, clean):
     comparison = model_jobs.logistic_feature_study(spark, folder).orderBy("position").collect()
     assert [r["feature_set"] for r in comparison] == ["all", "wind_gust", "cloud", "pressure", "humidity", "temp"]
     assert all(r["f1_today"] is not None and r["f1_tomorrow"] is not None for r in comparison)
+
+
+def _counts(train, test, columns, target):
+    """tn, fp, fn, tp on the test rows of a model fitted to the training rows."""
+    _, beta, shift, scale = _irls(np.array([[r[c] for c in columns] for r in train]), np.array([r[target] for r in train]))
+    x = (np.column_stack([np.ones(len(test)), [[r[c] for c in columns] for r in test]]) - shift) / scale
+    x[:, 0] = 1.0
+    cells = [(r[target], float(p)) for r, p in zip(test, x @ beta > 0)]
+    return [cells.count(cell) for cell in ((0.0, 0.0), (0.0, 1.0), (1.0, 0.0), (1.0, 1.0))]
+
+
+def test_single_features_match_numpy(spark, clean):
+    folder, rows = clean
+    found = {(r.target, r.feature_set): [r.tn, r.fp, r.fn, r.tp] for r in model_jobs.single_feature_sweep(spark, folder).collect()}
+    assert len(found) == 10
+    for (target, feature), counts in found.items():
+        usable = [r for r in rows if r[target] in (0.0, 1.0)]
+        sides = [[r for r in usable if _side(r["row_id"]) == side] for side in ("train", "test")]
+        assert np.abs(np.subtract(counts, _counts(*sides, [feature], target))).max() <= 1
+
+
+def test_held_out_stations_match_numpy(spark, clean):
+    folder, rows = clean
+    stations = {r.row_id: r for r in observation_jobs.station_grouped_split_job(spark, folder).collect()}
+    assert all(r.split == _side(r.station) for r in stations.values() if r.station)
+    usable = [r for r in rows if r["rain_tomorrow"] in (0.0, 1.0) and r["row_id"] in stations]
+    sides = [[r for r in usable if stations[r["row_id"]].split == side] for side in ("train", "test")]
+    found = model_jobs.station_holdout_logistic(spark, folder).first()
+    expected = _counts(*sides, FEATURES, "rain_tomorrow")
+    assert np.abs(np.subtract([found.tn, found.fp, found.fn, found.tp], expected)).max() <= 1
+
+
+def test_nulls_of_stored_hand_off_rows(spark, data_dir):
+    lines = spark.read.parquet(os.path.join(data_dir, "odd", "clean_lines.parquet"))
+    rows = model_jobs.clean_file_rows(lines, study.default_specs())
+    names = ["row_id", *FEATURES]
+    stored, counts = stored_with_null_counts(rows, names, "rows", floating=FEATURES)
+    assert counts.collect() == null_counts(rows, names, floating=FEATURES).collect()
+    assert stored.dtypes == rows.dtypes and stored.exceptAll(rows).count() == 0 == rows.exceptAll(stored).count()
+
+
+def test_experiments_share_one_split():
+    specs = study.default_specs()
+    assert study.common_split(specs) == study.common_split([]) == (200, 0.8)
+    with pytest.raises(ValueError, match="different splits"):
+        study.common_split([*specs, dataclasses.replace(specs[0], train_fraction=0.5)])

@@ -1,5 +1,6 @@
 """Observation jobs against independent pandas versions on small tables with odd rows."""
 
+import collections
 import hashlib
 import math
 import os
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pluvio.jobs import observation_jobs as jobs
+from pluvio.operators.splits import random_split
 
 NA = {"", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>", "#N/A",
       "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"}
@@ -153,6 +155,19 @@ def test_cleaned_rows_previews_and_vectors(spark, folder, raw):
         assert [vectors[i, name] for name in names] == [[v] for v in values[:5]]
 
 
+def test_random_split_is_repeatable_and_draws_copies_one_by_one(spark):
+    rows = [(i, None if i % 3 else i * 0.5) for i in range(2000)] + [(7, 1.5)] * 25_000 + [(None, None)] * 40
+    table = spark.createDataFrame(rows, "row int, split_by double")
+    found = collections.Counter(tuple(r) for r in random_split(table.repartition(7)).collect())
+    assert found == collections.Counter(tuple(r) for r in random_split(table.orderBy("split_by").coalesce(2)).collect())
+    both = collections.Counter()
+    for (row, by, _), n in found.items():
+        both[row, by] += n
+    assert both == collections.Counter(rows)
+    assert abs(found[7, 1.5, "train"] - 20_000) <= 4 * math.sqrt(0.16 * 25_000)
+    assert random_split(table.where("false")).count() == 0
+
+
 def test_random_split_and_balance(spark, folder, raw):
     clean = _clean_by_hand(raw)
     sides = {r.row_id: r.split for r in jobs.random_split_job(spark, folder).collect()}

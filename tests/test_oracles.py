@@ -55,6 +55,7 @@ JOBS = {
     "republish_clean_table": publishing_jobs.republish_clean_table,
     "ranking_quality": probability_jobs.ranking_quality,
     "paired_model_test": probability_jobs.paired_model_test,
+    "probability_calibration": probability_jobs.probability_calibration,
     "yearly_feature_drift": plausibility_jobs.yearly_feature_drift,
 }
 
