@@ -7,7 +7,10 @@ distance from them is too large is rejected. Half of a group may be junk without
 moving the estimate.
 
 The estimate is found by concentration steps: keep the half of each group that is
-nearest to the present estimate, and estimate again from that half. One step is
+nearest to the present estimate, and estimate again from that half. A step can only
+lower the determinant, but where it ends depends on the start. So every group has
+several starts; after two steps the one with the smallest determinant goes on, until
+no group's determinant falls any more. One step is
 two aggregations over a narrow table, for all groups together; both combine
 within tasks first, so that one very large source is no heavier than many small
 ones. Statistics are whole numbers, so sums don't depend on the order of rows.
@@ -41,8 +44,13 @@ FEATURES = {
 LEAST_SPREAD = [0.15, 0.2, 0.08, 0.08, 0.1]
 #: Features are rounded to this fraction.
 UNIT = 1 / 256
-#: Concentration steps after the start from the medians.
-STEPS = 4
+#: Starts of each group: its medians, and documents chosen by hash.
+STARTS = 4
+#: Concentration steps before the best start is chosen.
+FIRST_STEPS = 2
+#: Steps end when no group's determinant falls by more than this factor (as a logarithm), or after MOST_STEPS.
+SMALLEST_FALL = 0.01
+MOST_STEPS = 12
 #: Squared distance from which a long document is rejected: 5 features in a normal
 #: distribution exceed it about once in ten billion documents.
 CUTOFF = 55.0
@@ -96,28 +104,34 @@ def _squared_distance() -> Column:
 
 
 def _estimates(sums: DataFrame, scale: float) -> DataFrame:
-    """Centre and inverse covariance of each group, from its sums and those of its language."""
+    """Centre, inverse covariance and determinant of each group and start, from its sums and those of its language."""
 
     def invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         floor = np.diag(np.square(np.array(LEAST_SPREAD) / UNIT))
         for rows in batches:
-            centres, inverses = [], []
+            centres, inverses, sizes = [], [], []
             for row in rows.itertuples():
                 mean, spread = _moments(row.n, row.sums, row.squares)
                 _, prior = _moments(row.language_n, row.language_sums, row.language_squares)
                 spread = (row.n * spread + PRIOR_DOCUMENTS * prior) / (row.n + PRIOR_DOCUMENTS)
-                inverse = np.linalg.inv(scale * spread + floor)
+                spread = scale * spread + floor
+                inverse = np.linalg.inv(spread)
+                sizes.append(np.linalg.slogdet(spread)[1])
                 centres.append(mean)
                 inverses.append([inverse[i, j] for i, j in _PAIRS])
-            yield pd.DataFrame({"grp": rows.grp, "centre": centres, "inverse": inverses})
+            yield pd.DataFrame(
+                {"grp": rows.grp, "start": rows.start, "centre": centres, "inverse": inverses, "log_determinant": sizes}
+            )
 
-    wide = sums.groupBy("language").agg(
+    wide = sums.groupBy("language", "start").agg(
         F.sum("n").alias("language_n"),
         F.array(*[F.sum(F.col("sums")[i]) for i in range(_P)]).alias("language_sums"),
         F.array(*[F.sum(F.col("squares")[k]) for k in range(len(_PAIRS))]).alias("language_squares"),
     )
-    both = sums.join(wide, "language")
-    return both.mapInPandas(invert, "grp string, centre array<double>, inverse array<double>")
+    both = sums.join(wide, ["language", "start"])
+    return both.mapInPandas(
+        invert, "grp string, start int, centre array<double>, inverse array<double>, log_determinant double"
+    )
 
 
 def _moments(n: int, sums, squares) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +143,7 @@ def _moments(n: int, sums, squares) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sums(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("grp", "language").agg(
+    return rows.groupBy("grp", "language", "start").agg(
         F.count(F.lit(1)).alias("n"),
         F.array(*[F.sum(f"x{i}") for i in range(_P)]).alias("sums"),
         F.array(*[F.sum(F.col(f"x{i}") * F.col(f"x{j}")) for i, j in _PAIRS]).alias("squares"),
@@ -137,28 +151,46 @@ def _sums(rows: DataFrame) -> DataFrame:
 
 
 def _nearest_half(rows: DataFrame) -> DataFrame:
-    """The rows of each group whose distance is at most the median, in steps of 1 %.
+    """The rows of each group and start whose distance is at most the median, in steps of 1 %.
 
     Distances are put into logarithmic steps, so a group's median is found from
     counts of at most a few thousand steps.
     """
     step = F.floor(F.ln(F.greatest(F.col("distance"), F.lit(1e-6))) * 100).cast("int")
     rows = rows.withColumn("step", step)
-    middle = rows.groupBy("grp").agg(F.percentile("step", F.lit(0.5)).alias("middle"))
-    return join_small(rows, middle, "grp").where("step <= middle")
+    middle = rows.groupBy("grp", "start").agg(F.percentile("step", F.lit(0.5)).alias("middle"))
+    return join_small(rows, middle, ["grp", "start"]).where("step <= middle")
+
+
+def _starts(vectors: DataFrame) -> DataFrame:
+    """grp, start, centre, inverse: the medians of each group, and single documents of it, all with the least spread."""
+    values = [F.col(f"x{i}").cast("double") for i in range(_P)]
+    medians = F.array(*[F.percentile(f"x{i}", F.lit(0.5)) for i in range(_P)])
+    documents = [F.min_by(F.array(*values), F.xxhash64(F.lit(k), *values)) for k in range(1, STARTS)]
+    unit = [UNIT**2 / LEAST_SPREAD[i] ** 2 if i == j else 0.0 for i, j in _PAIRS]
+    centres = vectors.groupBy("grp").agg(F.array(medians, *documents).alias("centres"))
+    return centres.select("grp", F.posexplode("centres").alias("start", "centre"), F.array(*map(F.lit, unit)).alias("inverse"))
+
+
+def _concentrated(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
+    """The estimates from the half of each group that is nearest to the present ones."""
+    rows = join_small(vectors, estimate.select("grp", "start", "centre", "inverse"), "grp")
+    return _estimates(_sums(_nearest_half(rows.withColumn("distance", _squared_distance()))), HALF_TO_WHOLE)
 
 
 def robust_estimates(vectors: DataFrame) -> DataFrame:
     """grp, centre, inverse: the MCD estimate of every group."""
-    start = vectors.groupBy("grp").agg(
-        F.array(*[F.percentile(f"x{i}", F.lit(0.5)) for i in range(_P)]).alias("centre")
-    )
-    unit = [UNIT**2 / LEAST_SPREAD[i] ** 2 if i == j else 0.0 for i, j in _PAIRS]
-    estimate = start.withColumn("inverse", F.array(*map(F.lit, unit)))
-    for _ in range(STEPS):
-        near = _nearest_half(join_small(vectors, estimate, "grp").withColumn("distance", _squared_distance()))
-        estimate = _estimates(_sums(near), HALF_TO_WHOLE)
-    return estimate
+    estimate = _starts(vectors)
+    for _ in range(FIRST_STEPS):
+        estimate = _concentrated(vectors, estimate)
+    kept = F.min_by(F.struct("centre", "inverse", "log_determinant"), F.struct("log_determinant", "start"))
+    estimate = estimate.groupBy("grp").agg(kept.alias("kept")).select("grp", F.lit(0).alias("start"), "kept.*").checkpoint()
+    for _ in range(MOST_STEPS):
+        before, estimate = estimate, _concentrated(vectors, estimate).checkpoint()
+        falls = before.select("grp", F.col("log_determinant").alias("before")).join(estimate, "grp")
+        if (falls.agg(F.max(F.col("before") - F.col("log_determinant"))).first()[0] or 0) <= SMALLEST_FALL:
+            break
+    return estimate.select("grp", "centre", "inverse")
 
 
 def judge(counts: DataFrame, estimate: DataFrame) -> DataFrame:
