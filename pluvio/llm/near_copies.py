@@ -130,6 +130,17 @@ def _may_link() -> Column:
     return length & (most * (100 + SIMILARITY) >= (n_a + n_b) * SIMILARITY)
 
 
+def _in_pair_prefixes() -> Column:
+    """Whether the shared shingle can be the first one that two linked sets of these sizes share.
+
+    Linked sets share at least ``both`` shingles, all of which follow the first in both
+    sets. For sets of like size this leaves little more than half of their prefixes.
+    """
+    n_a, n_b, at_a, at_b = map(F.col, ("n_a", "n_b", "at_a", "at_b"))
+    both = F.ceil((n_a + n_b) * SIMILARITY / (100 + SIMILARITY))
+    return (at_a + both <= n_a) & (at_b + both <= n_b)
+
+
 def star_candidates(postings: DataFrame) -> DataFrame:
     """Pairs of each node with the node nearest to the origin of those that share a shingle."""
     centre = F.min(F.struct("rest", "node", "n", "at")).over(Window.partitionBy("shingle"))
@@ -148,10 +159,12 @@ def cross_candidates(postings: DataFrame, labels: DataFrame, sketches: DataFrame
     """
     rows = join_measured(postings, labels, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
     of_shingle = Window.partitionBy("shingle")
+    ends = {"lowest": F.min("component").over(of_shingle), "highest": F.max("component").over(of_shingle)}
+    # The windows by shingle come first: rows that lie by shingle needn't move to be counted by component too.
+    rows = rows.withColumns(ends).where("lowest != highest")
     of_component = F.count(F.lit(1)).over(Window.partitionBy("shingle", "component"))
     largest = F.max(F.struct("members", "component")).over(of_shingle)
     rows = rows.withColumn("members", of_component).withColumn("main", largest["component"] == F.col("component"))
-    rows = rows.withColumn("closed", F.min("main").over(of_shingle)).where("not closed")
     rows = stored(rows.select("shingle", "node", "n", "at", "component", "main"), "open-shingles")
     # Words of a sketch joined by exclusive or are the sketch with fewer, larger parts.
     parts = [" ^ ".join(f"sketch[{i}]" for i in range(k, SKETCH, SHORT_SKETCH)) for k in range(SHORT_SKETCH)]
@@ -159,7 +172,7 @@ def cross_candidates(postings: DataFrame, labels: DataFrame, sketches: DataFrame
     columns = ["node", "n", "at", "component", "main", "sketch"]
     left, right = (rows.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in columns]) for end in "ab")
     apart = "component_a != component_b and (main_b or node_a < node_b)"
-    pairs = left.where("not main_a").join(right, "shingle").where(apart).where(_may_link())
+    pairs = left.where("not main_a").join(right, "shingle").where(apart).where(_may_link() & _in_pair_prefixes())
     pairs = pairs.where(_small_difference(_different_bits("sketch_a", "sketch_b", SHORT_SKETCH)))
     ends = [F.struct(F.col(f"node_{end}").alias("node"), F.col(f"n_{end}").alias("n")) for end in "ab"]
     pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
