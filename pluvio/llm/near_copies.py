@@ -32,9 +32,8 @@ from pluvio.llm.words import Words, run_hashes, slices
 
 #: Words of a shingle, and the least similarity of linked sets in percent.
 SHINGLE, SIMILARITY = 5, 80
-#: 64-bit words of a set's sketch, for the suffix filter; and of a second one for sets of more than LONG shingles.
-SKETCH, LONG_SKETCH, LONG = 16, 256, 1000
-#: 64-bit words of the sketch that travels with every shared shingle; the longer ones are looked up for the pairs it leaves.
+#: 64-bit words of the sketch that travels with every shared shingle, for the suffix filter; longer ones, of one to two
+#: bits for each shingle of the set, are looked up for the pairs it leaves.
 SHORT_SKETCH = 4
 #: Comparisons with one set that are made in the same task.
 TOGETHER = 256
@@ -77,6 +76,11 @@ def sketch(shingles: np.ndarray, words: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def sketch_words(n: int) -> int:
+    """64-bit words of the long sketch of n shingles: a power of two, so that a sketch can be folded to half its length."""
+    return max(SHORT_SKETCH, 1 << (max(n - 1, 0) // 64).bit_length())
+
+
 def prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
     """doc, key, n, node, and the prefix and sketches of every document's set.
 
@@ -86,7 +90,7 @@ def prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sizes, nodes, heads, sketches, longer, seen = [], [], [], [], [], set()
+            sizes, nodes, heads, short, sketches, seen = [], [], [], [], [], set()
             for shingles in shingle_sets(batch.column("text"), common):
                 node = xxh64_intdigest(shingles.tobytes()) - (1 << 63)
                 new = len(shingles) and node not in seen
@@ -94,15 +98,15 @@ def prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 sizes.append(len(shingles))
                 nodes.append(node)
                 heads.append(shingles[: prefix_length(len(shingles))].view(np.int64) if new else None)
-                sketches.append(sketch(shingles, SKETCH) if new else None)
-                longer.append(sketch(shingles, LONG_SKETCH) if new and len(shingles) > LONG else None)
+                short.append(sketch(shingles, SHORT_SKETCH) if new else None)
+                sketches.append(sketch(shingles, sketch_words(len(shingles))) if new else None)
             columns = {"doc": batch.column("doc"), "key": batch.column("key")}
             columns |= {"n": pa.array(sizes, pa.int32()), "node": pa.array(nodes, pa.int64())}
-            for name, values in (("prefix", heads), ("sketch", sketches), ("long_sketch", longer)):
+            for name, values in (("prefix", heads), ("short_sketch", short), ("sketch", sketches)):
                 columns[name] = pa.array(values, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_pydict(columns)
 
-    arrays = "prefix array<bigint>, sketch array<bigint>, long_sketch array<bigint>"
+    arrays = "prefix array<bigint>, short_sketch array<bigint>, sketch array<bigint>"
     schema = f"doc bigint, key bigint, n int, node bigint, {arrays}"
     return docs.select("doc", "key", "text").mapInArrow(prepare, schema)
 
@@ -166,14 +170,13 @@ def cross_candidates(postings: DataFrame, labels: DataFrame, sketches: DataFrame
     largest = F.max(F.struct("members", "component")).over(of_shingle)
     rows = rows.withColumn("members", of_component).withColumn("main", largest["component"] == F.col("component"))
     rows = stored(rows.select("shingle", "node", "n", "at", "component", "main"), "open-shingles")
-    # Words of a sketch joined by exclusive or are the sketch with fewer, larger parts.
-    parts = [" ^ ".join(f"sketch[{i}]" for i in range(k, SKETCH, SHORT_SKETCH)) for k in range(SHORT_SKETCH)]
-    rows = join_measured(rows, sketches.select("node", F.expr(f"array({', '.join(parts)})").alias("sketch")), ["node"])
+    rows = join_measured(rows, sketches.select("node", F.col("short_sketch").alias("sketch")), ["node"])
     columns = ["node", "n", "at", "component", "main", "sketch"]
     left, right = (rows.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in columns]) for end in "ab")
     apart = "component_a != component_b and (main_b or node_a < node_b)"
     pairs = left.where("not main_a").join(right, "shingle").where(apart).where(_may_link() & _in_pair_prefixes())
-    pairs = pairs.where(_small_difference(_different_bits("sketch_a", "sketch_b", SHORT_SKETCH)))
+    differ = F.expr(" + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(SHORT_SKETCH)))
+    pairs = pairs.where(_small_difference(differ))
     ends = [F.struct(F.col(f"node_{end}").alias("node"), F.col(f"n_{end}").alias("n")) for end in "ab"]
     pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     return pairs.selectExpr("a.node as a", "b.node as b", "a.n as n_a", "b.n as n_b").distinct()
@@ -187,18 +190,26 @@ def _small_difference(differ: Column) -> Column:
     return differ * (100 + SIMILARITY) <= (F.col("n_a") + F.col("n_b")) * (100 - SIMILARITY)
 
 
-def _different_bits(a: str, b: str, words: int = SKETCH) -> Column:
-    return F.expr(" + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(words)))
+def _different_bits(a: str, b: str) -> Column:
+    """Bits in which two sketches differ, one of which may be twice as long as the other.
+
+    The halves of a sketch joined by exclusive or are the sketch with half as many, larger parts.
+    """
+    words = F.least(F.size(a), F.size(b))
+
+    def folded(name: str) -> Column:
+        halves = F.slice(name, F.lit(1), words), F.slice(name, words + 1, words)
+        return F.when(F.size(name) > words, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(name))
+
+    bits = F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
 
 
 def _near_enough(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs whose sketches don't prove them too different."""
+    """The pairs whose sketches don't prove them too different. Their sizes differ by a fifth at most."""
     for end in ("a", "b"):
-        pairs = join_measured(pairs, sketches.toDF(end, f"sketch_{end}", f"long_{end}"), [end])
-    bits = F.zip_with("long_a", "long_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    of_long = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
-    differ = F.coalesce(of_long, _different_bits("sketch_a", "sketch_b"))
-    return pairs.where(_small_difference(differ)).select("a", "b")
+        pairs = join_measured(pairs, sketches.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}")), [end])
+    return pairs.where(_small_difference(_different_bits("sketch_a", "sketch_b"))).select("a", "b")
 
 
 def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
@@ -254,7 +265,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     sets = stored(prefixes(docs, common), "shingle-sets")
     postings = stored(shared_postings(sets), "postings")
     sketches = sets.where("sketch is not null").groupBy("node").agg(
-        F.first("sketch").alias("sketch"), F.first("long_sketch").alias("long_sketch")
+        F.first("short_sketch").alias("short_sketch"), F.first("sketch").alias("sketch")
     )
     sketches = stored(sketches.join(postings.select("node").distinct(), "node", "left_semi"), "sketches")
 
