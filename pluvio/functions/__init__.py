@@ -4,10 +4,13 @@ from pluvio.functions.csv import csv_field_count, csv_fields, strip_cr
 from pluvio.functions.text import (
     DECIMAL_PATTERN,
     NA_TOKENS,
+    computed_once,
     is_missing_value,
     is_na_text,
     label_code,
     md5_bucket,
+    packed_items,
+    packed_texts,
     parse_decimal,
     parse_decimal_or_nan,
     parse_whole_number,
@@ -15,17 +18,21 @@ from pluvio.functions.text import (
     reading,
     station_name,
     strip_space,
+    unpacked_texts,
 )
 
 __all__ = [
     "DECIMAL_PATTERN",
     "NA_TOKENS",
+    "computed_once",
     "csv_field_count",
     "csv_fields",
     "is_missing_value",
     "is_na_text",
     "label_code",
     "md5_bucket",
+    "packed_items",
+    "packed_texts",
     "parse_decimal",
     "parse_decimal_or_nan",
     "parse_whole_number",
@@ -34,4 +41,5 @@ __all__ = [
     "station_name",
     "strip_cr",
     "strip_space",
+    "unpacked_texts",
 ]

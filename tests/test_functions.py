@@ -1,6 +1,8 @@
 import hashlib
 import math
+import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pluvio.functions import (
@@ -8,11 +10,14 @@ from pluvio.functions import (
     csv_fields,
     label_code,
     md5_bucket,
+    packed_items,
+    packed_texts,
     parse_decimal,
     parse_decimal_or_nan,
     parse_whole_number,
     reading,
     station_name,
+    unpacked_texts,
 )
 
 
@@ -63,3 +68,15 @@ def test_station_name_normalizes(spark):
     values = ["Brænvik Downs", " brænvik downs ", "São Kelmar", "São Kelmar", "NA", "  ", None]
     got = _one(spark, station_name(F.col("v")), values)
     assert got == ["brænvik downs", "brænvik downs", "são kelmar", "são kelmar", None, None, None]
+
+
+def test_packed_texts_sort_as_their_columns_and_come_back(spark):
+    # Made-up texts with the characters that set packed texts apart.
+    rng = random.Random(3)
+    texts = [None, "", "\x00", "\x01", "\x01\x02", "\x00\x01", "a", "a\x00", "a\x01b", "ab", "é", " a ", "\n", "😀"]
+    rows = [(i, *rng.choices(texts, k=3)) for i in range(800)]
+    df = spark.createDataFrame(rows, "i int, a string, b string, c string").withColumn("packed", packed_texts(["a", "b", "c"]))
+    back = df.select("i", *unpacked_texts(packed_items("packed"), ["a", "b", "c"])).collect()
+    assert sorted(map(tuple, back)) == rows
+    ranks = df.select(F.dense_rank().over(Window.orderBy("a", "b", "c")), F.dense_rank().over(Window.orderBy("packed")))
+    assert all(by_columns == by_packed for by_columns, by_packed in ranks.collect())
