@@ -42,7 +42,8 @@ def stream_holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_upsert_station_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The station-day table merged from arriving observations, latest version winning."""
-    output, checkpoint = _locations(spark, tables_dir, "station_day")
+    # State of "station_day", as earlier versions kept it, can't be continued.
+    output, checkpoint = _locations(spark, tables_dir, "station_day_versions")
     return streams.stream_upsert_station_day(spark, tables_dir, output, checkpoint, "observations*.parquet")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions import label_code, station_name
 from pluvio.operators.audits import valid_day
-from pluvio.operators.cleaning import REQUIRED_COLUMNS, is_missing_text
+from pluvio.operators.cleaning import REQUIRED_COLUMNS, is_missing_text, packed_version, unpacked_version
 from pluvio.operators.metrics import confusion_counts, dry_f1
 from pluvio.plans.shared import committed_folders
 from pluvio.sources.observations import ARRIVAL_COLUMN, RAW_COLUMNS, RAW_SCHEMA_DDL, typed_column
@@ -194,12 +194,12 @@ def stream_holdout_scores(spark: SparkSession, source: str, specs: DataFrame, ou
 
 
 def station_day_versions(stream: DataFrame) -> DataFrame:
-    """Usable rows keyed by (station, Date) with their comparable version struct."""
+    """Usable rows keyed by (station, Date) with their comparable version (``packed_version``)."""
     usable = stream.filter(~is_missing_text("Location") & ~is_missing_text("Date"))
     return usable.select(
         station_name(F.col("Location")).alias("station"),
         "Date",
-        F.struct(F.col(ARRIVAL_COLUMN).alias("_at"), *[F.col(c) for c in RAW_COLUMNS]).alias("_v"),
+        packed_version(),
     ).filter("station is not null")
 
 
@@ -213,12 +213,9 @@ def stream_upsert_station_day(spark: SparkSession, source: str, output: str, che
     """
     versions = station_day_versions(read_stream(spark, source, RAW_SCHEMA_DDL, glob))
     merged = versions.groupBy("station", "Date").agg(F.max("_v").alias("_v"))
-    flat = merged.select(
-        "station", *[F.col(f"_v.{c}").alias(c) for c in RAW_COLUMNS], F.col("_v._at").alias(ARRIVAL_COLUMN)
-    )
-    run_available(flat.writeStream.outputMode("update").foreachBatch(_epoch_writer(output)), checkpoint)
-    schema = "station string, " + RAW_SCHEMA_DDL
-    return latest_by_key(spark, output, ("station", "Date"), schema)
+    run_available(merged.writeStream.outputMode("update").foreachBatch(_epoch_writer(output)), checkpoint)
+    schema = "station string, Date string, _v struct<_at: timestamp, _texts: string>"
+    return unpacked_version(latest_by_key(spark, output, ("station", "Date"), schema))
 
 
 # -- windowed counts -----------------------------------------------------------------
