@@ -87,7 +87,7 @@ def clean_files_with_notes(spark: SparkSession, path: str, note: str = "StationN
     their names.
     """
     records, _ = read_csv_records(spark, path)
-    bound = raw_csv.in_folder_order(raw_csv.bound_raw_rows(records))
+    bound = raw_csv.in_folder_order(raw_csv.bound_raw_rows(raw_csv.counted_lines(records)))
     text = raw_csv.raw_text_columns(bound, raw_csv.field(note).alias("station_note"))
     typed = text.select("row_id", "station_note", *[raw_csv.typed_column(c) for c in raw_csv.RAW_COLUMNS])
     return clean_weather(typed, keys=("row_id", "station_note"))

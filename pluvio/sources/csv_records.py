@@ -17,7 +17,6 @@ A quote inside an unquoted field is text and doesn't open anything, as CSV reade
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 
@@ -34,8 +33,13 @@ from pluvio.sources.text_lines import FILE_NAME, located_lines
 # Functions that run on executors are shipped with the job.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Whole fields, each with the comma behind it, and then a quoted field without an end.
-_ENDS_INSIDE = re.compile(r'(?:(?:"(?:[^"]|"")*+"[^,]*+|(?!")[^,]*+),)*+"(?:[^"]|"")*+')
+# The rest of a quoted field without an end; and whole fields, each with the comma behind
+# it. What follows a closing quote can't begin with a quote, so there is one way to match.
+_OPEN = r'(?:[^"]|"")*'
+_FIELDS = rf'(?:(?:"{_OPEN}"(?:[^",][^,]*)?|(?:[^",][^,]*)?),)*'
+# Lines that end within a quoted field, if they start outside one and if they start within one.
+_FROM_OUTSIDE = rf'\A{_FIELDS}"{_OPEN}\z'
+_FROM_INSIDE = rf'\A{_OPEN}(?:"(?:[^",][^,]*)?,{_FIELDS}"{_OPEN})?\z'
 
 # first: position in the block of the first line that begins a record, last: of the last one.
 _REPORT = (
@@ -44,20 +48,24 @@ _REPORT = (
 )
 
 
-def ends_inside_quotes(line: str, inside: bool) -> bool:
-    """Whether a line ends within a quoted field, given whether it starts within one."""
-    return _ENDS_INSIDE.fullmatch('"' + line if inside else line) is not None
+def line_ends(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each line ends within a quoted field, if it starts outside one and if it starts within one."""
+    found = (pc.match_substring_regex(lines, pattern) for pattern in (_FROM_OUTSIDE, _FROM_INSIDE))
+    return tuple(ends.to_numpy(zero_copy_only=False) for ends in found)
 
 
-def record_starts(lines: pa.Array, inside: bool) -> tuple[np.ndarray, bool]:
-    """Which lines begin a record, and whether the last one ends inside quotes."""
-    starts, at = np.empty(len(lines), bool), 0
-    # Lines without a quote leave the state as it is.
-    for i in np.flatnonzero(pc.match_substring(lines, '"').to_numpy(zero_copy_only=False)).tolist():
-        starts[at : i + 1] = not inside
-        inside, at = ends_inside_quotes(lines[i].as_py(), inside), i + 1
-    starts[at:] = not inside
-    return starts, inside
+def record_starts(ends: tuple[np.ndarray, np.ndarray], inside: bool) -> tuple[np.ndarray, bool]:
+    """Which lines begin a record, given their :func:`line_ends`, and whether the last one ends inside quotes.
+
+    A line that ends the same way from either start settles the state; from there on, it
+    changes with each line that turns it round.
+    """
+    from_outside, from_inside = ends
+    turns = np.concatenate([[0], np.cumsum(from_outside & ~from_inside)])
+    settled = np.concatenate([[0], np.where(from_outside == from_inside, np.arange(1, len(turns)), 0)])
+    settled = np.maximum.accumulate(settled)
+    states = np.concatenate([[inside], from_outside])[settled] ^ ((turns - turns[settled]) % 2 == 1)
+    return ~states[:-1], bool(states[-1])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch]]:
@@ -87,8 +95,9 @@ def _block_reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             place["_first_seq"] = part.column("_seq")[0].as_py()
             rows = [place | {"inside": case, "ends_inside": case, "records": 0} for case in (False, True)]
             n_lines = 0
+        ends = line_ends(part.column("line"))
         for row in rows:
-            starts, row["ends_inside"] = record_starts(part.column("line"), row["ends_inside"])
+            starts, row["ends_inside"] = record_starts(ends, row["ends_inside"])
             found = np.flatnonzero(starts)
             if len(found):
                 row["records"] += len(found)
@@ -106,26 +115,28 @@ def _report_schema() -> pa.Schema:
 
 def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The records that begin and end in the same block, numbered within their file."""
-    number, inside, record = 0, False, None
+    number, inside, begun = 0, False, []
     for new, part in _blocks(batches):
         if new:
-            number, inside, record = part.column("records_before")[0].as_py(), part.column("inside")[0].as_py(), None
-        texts, done = part.column("line").to_pylist(), []
-        starts, inside = record_starts(part.column("line"), inside)
-        cuts = [*np.flatnonzero(starts).tolist(), len(texts)]
-        if record is not None:
-            record += texts[: cuts[0]]
-        for start, stop in zip(cuts, cuts[1:]):
-            if record is not None:
-                done.append("\n".join(record))
-            record = texts[start:stop]
-        if record is not None and not inside:
-            done.append("\n".join(record))
-            record = None
-        names = pa.array([part.column(FILE_NAME)[0].as_py()] * len(done), pa.string())
-        numbers = pa.array(range(number, number + len(done)), pa.int64())
+            number, inside, begun = part.column("records_before")[0].as_py(), part.column("inside")[0].as_py(), []
+        lines = part.column("line")
+        starts, inside = record_starts(line_ends(lines), inside)
+        cuts = np.flatnonzero(starts)
+        if begun and (len(cuts) or not inside):
+            cuts = np.concatenate([[0], cuts + sum(map(len, begun))])
+            lines, begun = pa.concat_arrays([*begun, lines]), []
+        if not len(cuts):
+            begun += [lines] if begun else []
+            continue
+        if inside:
+            begun = [lines[int(cuts[-1]) :]]
+        else:
+            cuts = np.append(cuts, len(lines))
+        done = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), lines), "\n")
+        names = pa.repeat(part.column(FILE_NAME)[0], len(done))
+        numbers = pa.array(np.arange(number, number + len(done)))
         number += len(done)
-        yield pa.RecordBatch.from_arrays([names, numbers, pa.array(done, pa.string())], [FILE_NAME, "line_no", "line"])
+        yield pa.RecordBatch.from_arrays([names, numbers, done], [FILE_NAME, "line_no", "line"])
 
 
 def _block_states(reports: DataFrame) -> DataFrame:

@@ -19,14 +19,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions import csv_field_count, csv_fields, is_na_text, strip_cr
-from pluvio.plans.shared import join_small
+from pluvio.functions import computed_once, csv_field_count, csv_fields, is_na_text, strip_cr
+from pluvio.plans.shared import fresh_shared_path, join_small
 from pluvio.sources.observations import RAW_COLUMNS, typed_column
 
 __all__ = [
     "RAW_COLUMNS",
     "bound_raw_rows",
     "classify_raw_lines",
+    "counted_lines",
     "dense_positions",
     "extra_fields_missing",
     "field",
@@ -58,11 +59,15 @@ def _headers(stripped: DataFrame) -> DataFrame:
 
 
 def classify_raw_lines(lines: DataFrame) -> DataFrame:
-    """Every line after the header with its field count and reason (null for data rows)."""
-    stripped = lines.select("file_name", "line_no", strip_cr("line").alias("line"))
+    """Every line after the header with its field count and reason (null for data rows).
+
+    The count is taken from ``lines`` if they have it (:func:`counted_lines`).
+    """
+    counted = F.col("fields") if "fields" in lines.columns else csv_field_count(strip_cr("line"))
+    stripped = lines.select("file_name", "line_no", strip_cr("line").alias("line"), counted.alias("_count"))
     body = stripped.filter(F.col("line_no") != 0)
     joined = join_small(body, _headers(stripped), "file_name")
-    count = csv_field_count("line")
+    count = F.col("_count")
     reason = (
         F.when(F.col("line") == "", F.lit("blank"))
         .when(F.col("line") == F.col("_header"), F.lit("repeated_header"))
@@ -80,6 +85,17 @@ def classify_raw_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def counted_lines(lines: DataFrame) -> DataFrame:
+    """The lines with their number of ``fields``, written to the shared folder and read back.
+
+    Binding rows to headers goes through the lines several times; this way they are put
+    together and counted once.
+    """
+    path = fresh_shared_path(lines.sparkSession, "counted_lines")
+    lines.withColumn("fields", csv_field_count(strip_cr("line"))).write.parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
 def raw_line_rejects(lines: DataFrame) -> DataFrame:
     """Quarantine report: every non-header line that is not a well-formed data row."""
     return classify_raw_lines(lines).filter(F.col("reason").isNotNull()).select(
@@ -189,15 +205,18 @@ def bound_raw_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def field(name: str):
+def field(name):
     """Text of a row's field under a header name; null where the file or the row lacks it."""
-    position = F.array_position(F.col("_names"), F.lit(name)).cast("int")
+    position = F.array_position(F.col("_names"), F.lit(name)).cast("int")  # name may be a column, too
     return F.when(position > 0, F.try_element_at(F.col("_fields"), position))
 
 
 def raw_text_columns(bound: DataFrame, *extra) -> DataFrame:
     """The 23 observation columns as text, bound by header name (plus ``extra`` columns)."""
-    return bound.select("file_name", "row_id", *extra, *[field(c).alias(c) for c in RAW_COLUMNS])
+    bound = bound.withColumn("_fields", computed_once(F.col("_fields")))
+    texts = F.transform(F.array(*map(F.lit, RAW_COLUMNS)), field)
+    bound = bound.select("file_name", "row_id", *extra, computed_once(texts).alias("_texts"))
+    return bound.select(*bound.columns[:-1], *[F.col("_texts")[i].alias(c) for i, c in enumerate(RAW_COLUMNS)])
 
 
 def read_raw_csv_lines(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ import pytest
 from pluvio.functions import csv_field_count, csv_fields
 from pluvio.plans import shared
 from pluvio.sources.csv_records import read_csv_records
+from pluvio.sources.observations import RAW_COLUMNS
+from pluvio.sources.raw_csv import read_raw_csv_lines
 
 
 def test_fields_are_those_of_the_csv_module(spark):
@@ -64,3 +66,15 @@ def test_records_of_many_blocks_equal_pandas(spark, scratch, monkeypatch, rows_t
         found = sorted((row.line_no, row.fields) for row in got if row.file_name == name)
         assert [n for n, _ in found] == list(range(len(want)))
         assert [fields for _, fields in found] == want.values.tolist()
+
+
+def test_filters_do_not_split_a_line_again(spark):
+    rows = [("a.csv", 0, ",".join(RAW_COLUMNS)), ("a.csv", 1, ",".join(["7"] * len(RAW_COLUMNS)))]
+    typed = read_raw_csv_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+
+    def splits(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(")
+
+    complete = typed.where(" and ".join(f"{c} is not null" for c in RAW_COLUMNS))
+    assert complete.count() == 1
+    assert splits(complete) == splits(typed)
