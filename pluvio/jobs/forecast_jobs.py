@@ -79,7 +79,12 @@ def cross_validated_feature_choice(spark: SparkSession, tables_dir: str, folds:
     try:
         rows = study.experiment_rows(base.where(F.col("split") == TRAIN), specs, dim, group_cols=("fold",))
         others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("fold"))
-        models = fit_grouped_logistic(rows.withColumn("fold", F.explode(others)), ["spec_id", "fold"], dim)
+        # Rows of single features are counted by reading, so only larger sets go through all rows in each step.
+        train = study.training_rows(base, specs, dim, group_cols=("fold",)).persist(StorageLevel.MEMORY_AND_DISK)
+        models = fit_grouped_logistic(
+            train.withColumn("fold", F.explode(others)), ["spec_id", "fold"], dim, weight="weight"
+        )
+        train.unpersist()
         scored = score_grouped_logistic(rows, models, ["spec_id", "fold"], dim)
         scores = {r["spec_id"]: r for r in score_row(confusion_counts(scored, ["spec_id"]), ["spec_id"]).collect()}
         known = [s for s in specs if s.spec_id in scores and scores[s.spec_id]["f1"] is not None]
