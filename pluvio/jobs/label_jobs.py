@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pluvio.functions import label_code
 from pluvio.jobs.observation_jobs import observations, table_path, typed_with_ids
 from pluvio.operators.audits import valid_day
-from pluvio.operators.cleaning import REQUIRED_COLUMNS, daily_features, latest_station_day, with_station
+from pluvio.operators.cleaning import REQUIRED_COLUMNS, daily_features, latest_values, with_station
 from pluvio.operators.splits import TRAIN, keyed_side
-from pluvio.plans.shared import fresh_shared_path, join_small
+from pluvio.plans.shared import fresh_shared_path, join_small, stored
 from pluvio.sources.clean_csv import CLEAN_COLUMNS
 from pluvio.sources.observations import ARRIVAL_COLUMN, NUMERIC_COLUMNS, RAW_COLUMNS, typed_column, with_source_row_id
 
@@ -56,22 +56,23 @@ def fill_missing_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_features(rows, ("row_id", "filled")).select(*CLEAN_COLUMNS, "filled")
 
 
+def usable_labels(observations: DataFrame, keys) -> DataFrame:
+    """The keys, and today and tomorrow: the codes of the two rain labels, null unless 0.0 or 1.0."""
+    codes = {"today": label_code("RainToday"), "tomorrow": label_code("RainTomorrow")}
+    return observations.select(*keys, *[F.when(code.isin(0.0, 1.0), code).alias(name) for name, code in codes.items()])
+
+
 def next_day_pairs(latest: DataFrame) -> DataFrame:
-    """station, day, tomorrow and next_today of every dated station-day.
+    """station, day, tomorrow and next_today of every dated station-day, from its :func:`usable_labels`.
 
     ``tomorrow`` is what the day says of the next one, and ``next_today`` what the next
     calendar day says of itself; both are null unless 0.0 or 1.0. Each row is sent to
     its own day and to the one before, so no station is sorted as a whole.
     """
     dated = latest.withColumn("day", valid_day("Date")).where("day is not null")
-
-    def usable(column: str):
-        return F.when(label_code(column).isin(0.0, 1.0), label_code(column))
-
-    own = dated.select("station", "day", F.lit(True).alias("own"), usable("RainTomorrow").alias("tomorrow"),
-                       F.lit(None).cast("double").alias("next_today"))
+    own = dated.select("station", "day", F.lit(True).alias("own"), "tomorrow", F.lit(None).cast("double").alias("next_today"))
     before = dated.select("station", F.date_sub("day", 1).alias("day"), F.lit(False).alias("own"),
-                          F.lit(None).cast("double").alias("tomorrow"), usable("RainToday").alias("next_today"))
+                          F.lit(None).cast("double").alias("tomorrow"), F.col("today").alias("next_today"))
     pairs = own.union(before).groupBy("station", "day").agg(*[F.max(c).alias(c) for c in own.columns[2:]])
     return pairs.where("own").drop("own")
 
@@ -82,7 +83,7 @@ def next_day_label_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     The contradicting station-days are written as Parquet to a new
     ``label-contradictions`` folder in the shared folder.
     """
-    pairs = next_day_pairs(latest_station_day(observations(spark, tables_dir))).checkpoint()
+    pairs = stored(next_day_pairs(latest_values(observations(spark, tables_dir), usable_labels)), "next-day-pairs")
     pairs.where("tomorrow != next_today").write.parquet(fresh_shared_path(spark, "label-contradictions"))
     counts = pairs.groupBy("station").agg(
         F.count(F.lit(1)).alias("days"),

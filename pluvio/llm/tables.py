@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.plans.shared import BROADCAST_BYTE_LIMIT, fresh_shared_path, measure
+from pluvio.plans.shared import BROADCAST_BYTE_LIMIT, measure, stored
 
 #: Rows and, with BROADCAST_BYTE_LIMIT, bytes up to which a measured table is broadcast.
 MOST_ROWS = 1_000_000
@@ -23,17 +23,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The table written as Parquet to a new shared folder and read back.
-
-    This cuts the lineage: a later failure rereads the files instead of
-    repeating the work. The files stay until the shared folder is cleared.
-    """
-    path = fresh_shared_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
@@ -82,3 +71,16 @@ def rows_that_stay(docs: DataFrame, decided: DataFrame, key: Column, name: str)
     rows = join_measured(docs.select(row, id_or_last().alias("doc"), key.alias("key")), decided, ["doc", "key"], "left")
     merged = rows.where("stays").groupBy("doc", "key").agg(F.first("row").alias("row"))
     return rows.where("stays is null").select("row").union(merged.select("row")).select("row.*")
+
+
+__all__ = [
+    "id_or_last",
+    "id_or_null",
+    "join_measured",
+    "read_table",
+    "rows_that_stay",
+    "stored",
+    "text_digest",
+    "text_key",
+    "text_or_empty",
+]
