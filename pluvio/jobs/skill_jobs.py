@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pluvio.functions import md5_bucket
 from pluvio.jobs.observation_jobs import modelling_table, observations, typed_with_ids
 from pluvio.operators.audits import valid_day
-from pluvio.operators.cleaning import clean_weather, latest_station_day, with_station
+from pluvio.operators.cleaning import clean_values, clean_weather, latest_values, with_station
 from pluvio.operators.logistic import fit_grouped_logistic, score_grouped_logistic
 from pluvio.operators.metrics import confusion_counts, score_row
 from pluvio.operators.splits import TEST, TRAIN, keyed_side, keyed_split
@@ -17,7 +17,6 @@ from pluvio.plans import study
 from pluvio.plans.shared import join_small
 from pluvio.plans.study import Spec
 from pluvio.sources.clean_csv import FEATURE_COLUMNS
-from pluvio.sources.observations import type_observations
 
 RAIN_TOMORROW = Spec(1, "logistic", "all", FEATURE_COLUMNS, "rain_tomorrow")
 
@@ -71,9 +70,8 @@ def yesterday_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both are fitted and scored on the same days: those whose station also has a complete
     observation one calendar day earlier.
     """
-    latest = type_observations(latest_station_day(observations(spark, tables_dir)), keep=("station",))
-    days = clean_weather(latest, keys=("station", "Date")).withColumn("day", valid_day("Date")).where("day is not null")
-    days = days.checkpoint()
+    latest = latest_values(observations(spark, tables_dir), clean_values).where("complete")
+    days = latest.withColumn("day", valid_day("Date")).where("day is not null")
     before = days.select("station", F.date_add("day", 1).alias("day"), F.array(*FEATURE_COLUMNS).alias("earlier"))
     rows = days.where(study.usable_for(RAIN_TOMORROW)).join(before, ["station", "day"])
     today, none = F.array(*FEATURE_COLUMNS), F.array(*[F.lit(0.0)] * len(FEATURE_COLUMNS))
@@ -82,10 +80,11 @@ def yesterday_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(F.lit("today_and_yesterday").alias("feature_set"), F.concat(today, "earlier").alias("features")),
     )
     side = keyed_side(F.concat_ws(":", "station", "Date")).alias("split")
-    rows = rows.select(side, F.col("rain_tomorrow").alias("label"), F.inline(sets)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.select(side, F.col("rain_tomorrow").alias("label"), *FEATURE_COLUMNS, "earlier")
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     names = spark.createDataFrame([("today",), ("today_and_yesterday",)], "feature_set string")
     try:
-        sides = [rows.where(F.col("split") == s).select("feature_set", "features", "label") for s in (TRAIN, TEST)]
+        sides = [rows.where(F.col("split") == s).select(F.inline(sets), "label") for s in (TRAIN, TEST)]
         return compared_fits(*sides, "feature_set", names, 2 * len(FEATURE_COLUMNS))[0].checkpoint()
     finally:
         rows.unpersist()
