@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.jobs.observation_jobs import clean_rows_sql, latest_versions_sql, observations
-from pluvio.operators.cleaning import REQUIRED_COLUMNS, daily_features, latest_station_day
-from pluvio.plans.shared import shared_path, write_in_place
+from pluvio.operators.cleaning import clean_values, latest_values
+from pluvio.plans.shared import shared_path, stored, write_in_place
 from pluvio.sources.clean_csv import CLEAN_COLUMNS
-from pluvio.sources.observations import ARRIVAL_COLUMN, type_observations
+from pluvio.sources.observations import ARRIVAL_COLUMN
 
 #: The seven published values of a station-day.
 VALUES = CLEAN_COLUMNS[1:]
@@ -32,12 +32,7 @@ def yearly_changes(raw: DataFrame) -> DataFrame:
     all of earlier years, so the last one of each year is the one that counts from then on.
     """
     year = F.year(F.to_utc_timestamp(ARRIVAL_COLUMN, F.current_timezone()))
-    latest = latest_station_day(raw.withColumn("year", year), by=["year"])
-    complete = F.lit(True)
-    for c in REQUIRED_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
-    typed = type_observations(latest, keep=("station", "year")).withColumn("published", complete)
-    rows = daily_features(typed, keys=("year", "station", "Date", "published"))
+    rows = latest_values(raw.withColumn("year", year), clean_values, by=["year"]).withColumnRenamed("complete", "published")
     rows = rows.withColumn("new", F.when(F.col("published"), F.struct(*VALUES)))
     of_day = Window.partitionBy("station", "Date").orderBy("year")
     rows = rows.withColumns({"old": F.lag("new").over(of_day), "until": F.lead("year").over(of_day)})
@@ -56,7 +51,7 @@ def publish_yearly(spark: SparkSession, raw: DataFrame, place: str) -> DataFrame
     The versions of all station-days are worked out once. Each year's table is then a
     filter of them, written as Parquet in place of the table before it.
     """
-    changes = yearly_changes(raw).checkpoint()
+    changes = stored(yearly_changes(raw), "yearly-changes")
     years = [row["year"] for row in changes.select("year").distinct().orderBy("year").collect()]
     for year in years:
         table = changes.where("published").where((F.col("year") <= year) & (F.coalesce("until", F.lit(year + 1)) > year))
