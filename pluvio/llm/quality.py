@@ -23,15 +23,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvio.llm.quality_stats import COUNTS, text_counts
 from pluvio.llm.tables import read_table, stored
-from pluvio.llm.words import slices
+from pluvio.llm.words import release_memory, slices
 from pluvio.plans.shared import join_small
 
+#: Bytes of text whose words are counted at once: their arrays take many times as much memory.
+COUNT_BYTES = 1 << 20
+
 #: Transformed statistics, as SQL over the counts. All are near 0 to 8.
 FEATURES = {
     "word_length": "4 * ln(word_chars / n_words)",
@@ -68,12 +72,22 @@ _PAIRS = [(i, j) for i in range(_P) for j in range(i, _P)]
 def document_counts(docs: DataFrame, carried: list[str]) -> DataFrame:
     """The text counts of each document, with its language, its source and, in ``row``, the carried columns."""
 
+    def with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if "text" not in batch.schema.names:
+                batch = batch.append_column("text", pc.struct_field(batch.column("row"), "text"))
+            yield batch
+            release_memory()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(with_text(batches), COUNT_BYTES):
             kept = {name: batch.column(name) for name in ("row", "lang", "source")}
             yield pa.RecordBatch.from_pydict(kept | text_counts(batch.column("text")))
 
-    rows = docs.select(F.struct(*[docs[c] for c in carried] or [F.lit(0)]).alias("row"), "lang", "source", "text")
+    # A text that is carried along is sent to the Python worker once, as part of the row.
+    rows = docs.select(
+        F.struct(*[docs[c] for c in carried] or [F.lit(0)]).alias("row"), "lang", "source", *{"text"}.difference(carried)
+    )
     schema = T.StructType(rows.schema.fields[:3] + [T.StructField(c, T.LongType()) for c in COUNTS])
     return rows.mapInArrow(count, schema)
 
