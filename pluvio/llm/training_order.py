@@ -11,6 +11,9 @@ the same order again.
 Slots are dealt to shards by range. Every shard but the last holds the same number of
 sequences, so slot s starts at byte (s mod sequences) * length of its shard, and
 training can resume at any slot with a single seek.
+
+Shards hold plain ids. On the way there sequences are compressed, those of one shard
+together while they are shuffled, so that stored and shuffled ids take less disk.
 """
 
 from __future__ import annotations
@@ -24,9 +27,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm.pieces import TABLE_BYTES, Encoder, model_path
+from pluvio.llm.pieces import Encoder, model_path
 from pluvio.llm.tables import read_table, stored
-from pluvio.llm.words import slices
+from pluvio.llm.words import release_memory, slices
 from pluvio.plans.shared import fresh_shared_path
 
 #: Bytes of a sequence, and sequences of a shard (32 MB).
@@ -36,6 +39,9 @@ END = b"\xff\xff"
 #: Names the training order.
 KEY = 20_240_229
 ROUNDS = 6
+#: Compression of sequences before they are in shards, and the writer's options for stored ones.
+PACKING, LEVEL = "zstd", 6
+STORING = {"compression": PACKING, "parquet.compression.codec.zstd.level": str(LEVEL)}
 
 
 def piece_ids(model_file: str) -> tuple[Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], bytes]:
@@ -52,12 +58,15 @@ def piece_ids(model_file: str) -> tuple[Callable[[Iterator[pa.RecordBatch]], Ite
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)
-        for batch in slices(batches, TABLE_BYTES):
+        for batch in slices(batches):
             ids, _ = encoder.encode(batch.column("text"), decode=False)
             offsets = pa.py_buffer(ids.offsets.to_numpy() * np.int32(2))
             data = pa.py_buffer(ids.values.to_numpy().astype("<u2"))
             packed = pa.Array.from_buffers(pa.binary(), len(ids), [None, offsets, data])
+            del ids, data
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "ids": packed})
+            del packed, offsets
+            release_memory()
 
     return encode, end
 
@@ -129,6 +138,40 @@ def slots(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
 
 def with_slots(cut: DataFrame, key: int = KEY, per_shard: int = PER_SHARD) -> tuple[DataFrame, int]:
     """Stored sequences with slot, shard and row (their place in the shard), as they lie, and the number of shards."""
+    place, n = _placing(cut, key)
+    placed = cut.mapInArrow(place, "doc_ids array<bigint>, n_bytes int, ids binary, slot bigint")
+    placed = placed.withColumn("shard", F.expr(f"cast(slot div {per_shard} as int)")).withColumn("row", F.col("slot") % per_shard)
+    return placed, max(1, -(-n // per_shard))
+
+
+def packed_by_shard(cut: DataFrame, key: int = KEY, per_shard: int = PER_SHARD) -> DataFrame:
+    """shard, slots and ids of the same sequences, a partition for each shard in order.
+
+    A row has the sequences of one shard that lie near each other, their ids compressed together.
+    """
+    place, n = _placing(cut, key)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec(PACKING, LEVEL)
+        for batch in place(batches):
+            slot = batch.column("slot").to_numpy()
+            order = np.argsort(slot)
+            ids, shard = batch.column("ids").take(pa.array(order)).to_pylist(), slot[order] // per_shard
+            cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(shard)]
+            parts = [slice(start, stop) for start, stop in zip(cuts, cuts[1:]) if stop > start]
+            columns = {
+                "shard": pa.array([shard[part.start] for part in parts], pa.int32()),
+                "slots": pa.array([slot[order[part]] for part in parts], pa.list_(pa.int64())),
+                "ids": pa.array([codec.compress(b"".join(ids[part]), asbytes=True) for part in parts], pa.binary()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    packed = cut.select("part", "at", "ids").mapInArrow(pack, "shard int, slots array<bigint>, ids binary")
+    return packed.repartitionById(max(1, -(-n // per_shard)), "shard")
+
+
+def _placing(cut: DataFrame, key: int) -> tuple[Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], int]:
+    """What gives batches of stored sequences their slot in place of part and at, and the number of all sequences."""
     counts = cut.groupBy("part").agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect()
     n = sum(row["n"] for row in counts)
     before = dict(zip([row["part"] for row in counts], np.cumsum([0, *(row["n"] for row in counts)]).tolist()))
@@ -139,9 +182,7 @@ def with_slots(cut: DataFrame, key: int = KEY, per_shard: int = PER_SHARD) -> tu
             slot = slots(first + batch.column("at").to_numpy(), n, key)
             yield batch.drop_columns(["part", "at"]).append_column("slot", pa.array(slot))
 
-    placed = cut.mapInArrow(place, "doc_ids array<bigint>, n_bytes int, ids binary, slot bigint")
-    placed = placed.withColumn("shard", F.expr(f"cast(slot div {per_shard} as int)")).withColumn("row", F.col("slot") % per_shard)
-    return placed, max(1, -(-n // per_shard))
+    return place, n
 
 
 def in_training_order(placed: DataFrame, shards: int) -> DataFrame:
@@ -149,9 +190,26 @@ def in_training_order(placed: DataFrame, shards: int) -> DataFrame:
     return placed.repartitionById(shards, "shard").sortWithinPartitions("slot")
 
 
-def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
+def unpacked(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """shard and ids of one shard's sequences in order, from the rows of ``packed_by_shard``: as many as a shard holds."""
+    slots, ids, shard = [], [], 0
+    for batch in batches:
+        for row in batch.select(["shard", "slots", "ids"]).to_pylist():
+            shard = row["shard"]
+            slots += row["slots"]
+            data = pa.decompress(row["ids"], len(row["slots"]) * length, PACKING, asbytes=True)
+            ids += [data[start : start + length] for start in range(0, len(data), length)]
+    order = np.argsort(slots)
+    for start in range(0, len(order), 1000):
+        part = [ids[k] for k in order[start : start + 1000]]
+        yield pa.RecordBatch.from_pydict({"shard": pa.array([shard] * len(part), pa.int32()), "ids": pa.array(part, pa.binary())})
+
+
+def write_shards(ordered: DataFrame, folder: str, packed: int = 0) -> DataFrame:
     """Writes each shard's ids to ``folder/shard-<number>.bin``; returns shard, path and sequences.
 
+    packed: the length of the sequences, if they come from ``packed_by_shard``.
+
     The folder is a path or URI that every executor reaches. A file appears under its
     name when it is complete, and a repeated task writes the same bytes again.
     """
@@ -160,7 +218,7 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
         name, out, done = None, None, 0
-        for batch in batches:
+        for batch in unpacked(batches, packed) if packed else batches:
             if batch.num_rows and out is None:
                 shard = batch.column("shard")[0].as_py()
                 name = f"{root}/shard-{shard:08d}.bin"
@@ -174,7 +232,8 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
             store.move(part, name)
             yield pa.RecordBatch.from_pydict({"shard": [shard], "path": [name], "sequences": [done]}, _MANIFEST)
 
-    return stored(ordered.select("shard", "ids").mapInArrow(write, "shard int, path string, sequences bigint"), "shards")
+    rows = ordered if packed else ordered.select("shard", "ids")
+    return stored(rows.mapInArrow(write, "shard int, path string, sequences bigint"), "shards")
 
 
 _MANIFEST = pa.schema([("shard", pa.int32()), ("path", pa.string()), ("sequences", pa.int64())])
@@ -189,7 +248,8 @@ def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     encode, end = piece_ids(model_path())
-    placed, n_shards = with_slots(stored(sequences(docs, end=end, encode=encode), "sequences"))
-    shards = write_shards(in_training_order(placed, n_shards), fresh_shared_path(spark, "training-order"))
+    cut = stored(sequences(docs, end=end, encode=encode), "sequences", **STORING)
+    shards = write_shards(packed_by_shard(cut), fresh_shared_path(spark, "training-order"), packed=LENGTH)
+    placed, _ = with_slots(cut)
     placed = placed.join(F.broadcast(shards.select("shard", "path")), "shard")
     return placed.select("slot", "shard", "row", "path", "doc_ids", "n_bytes", "ids")

@@ -1,5 +1,6 @@
 """URL rules, source mixing and training order on small made-up tables."""
 
+import os
 import re
 from collections import Counter
 
@@ -90,6 +91,10 @@ def test_shards_hold_every_document_in_training_order(spark, scratch):
     rows = ordered.orderBy("slot").collect()
     assert [row.slot for row in rows] == list(range(len(rows)))
     assert data == b"".join(bytes(row.ids) for row in rows)
+    packed = training_order.packed_by_shard(cut, 5, 40)
+    again = training_order.write_shards(packed, f"file://{scratch}/again", packed=100)
+    assert data == b"".join(open(row.path, "rb").read() for row in again.orderBy("shard").collect())
+    assert [row.sequences for row in again.orderBy("shard").collect()] == [row.sequences for row in shards.orderBy("shard").collect()]
     found = Counter()
     for part in {row.part for row in cut.collect()}:
         stream = b"".join(bytes(r.ids)[: r.n_bytes] for r in cut.where(f"part = {part}").orderBy("at").collect())
@@ -99,6 +104,18 @@ def test_shards_hold_every_document_in_training_order(spark, scratch):
     assert owners == set(range(len(texts)))
 
 
+def test_sequences_take_less_disk_on_the_way_to_shards(spark, scratch):
+    # Made-up ids of two bytes, the common ones more often.
+    rng = np.random.default_rng(4)
+    texts = [(rng.geometric(0.01, 3000) % 30_000).astype("<u2").tobytes() for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, ids binary").repartition(2)
+    cut = stored(training_order.sequences(docs), "sequences", **training_order.STORING)
+    files = sum(os.path.getsize(path.removeprefix("file://")) for path in cut.inputFiles())
+    moved = sum(len(row.ids) for row in training_order.packed_by_shard(cut).select("ids").collect())
+    plain = cut.count() * training_order.LENGTH
+    assert files < 0.7 * plain and moved < 0.7 * plain
+
+
 def test_training_order_writes_the_ids_of_pieces(spark, scratch):
     # Made-up documents.
     texts = [None, "", "One more text.", "</s> \u6f22\u5b57"] + [f"Text {i} of many words. " * i for i in range(90)]
