@@ -4,9 +4,9 @@ SentencePiece writes each space as a marker and then joins characters to pieces.
 If no piece of the model has a marker after another character, no piece crosses
 from one word into the next marker, and each marked word (its spaces and what
 follows up to the next space) can be encoded on its own. Texts repeat their words,
-so every distinct marked word is encoded and decoded once, and the results are put
-back by position. There is a table for every few thousand texts; one of the whole
-corpus would need a shuffle of every word of every text.
+so distinct marked words are encoded and decoded once, and the results are put back
+by position. Each task has a table of its own, which it goes on using from slice to
+slice of its texts; one of the whole corpus would need a shuffle of every word of every text.
 """
 
 from __future__ import annotations
@@ -24,13 +24,13 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from pluvio.llm.tables import read_table
-from pluvio.llm.words import slices, text_bytes
+from pluvio.llm.words import release_memory, slices, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
-#: Bytes of text that share a table. Larger tables repeat less work and take more memory.
-TABLE_BYTES = 16 << 20
+#: Bytes that a table of marked words may take before it starts anew. Larger tables repeat less work.
+TABLE_BYTES = 32 << 20
 
 
 def model_path(folder: str | None = None) -> str:
@@ -38,6 +38,9 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+_TABLE = pa.schema([(name, pa.large_binary()) for name in ("word", "ids", "text")])
+
+
 class Encoder:
     """Encodes texts through a table of their distinct marked words."""
 
@@ -46,17 +49,30 @@ class Encoder:
         pieces = (self.model.id_to_piece(i) for i in range(self.model.get_piece_size()))
         self.marker = self.model.piece_to_id(MARKER)
         self.split = not any(MARKER in piece.lstrip(MARKER) for piece in pieces)
-
-    def entries(self, words: list[bytes], decode: bool) -> tuple[list[bytes], list[str]]:
-        """The ids of each word, as 32-bit integers in a row, and the text they decode to if asked for."""
-        ids, texts = [], []
-        for start in range(0, len(words), 10_000):
+        self.table, self.decoded = _TABLE.empty_table(), False
+
+    def positions(self, words: pa.Array, decode: bool) -> np.ndarray:
+        """Where the table has each of the distinct marked words, after adding those it doesn't have.
+
+        It holds the ids of a word as 32-bit integers in a row, and the text they decode to if asked for.
+        """
+        if self.table.nbytes > TABLE_BYTES or self.decoded != decode:
+            self.table, self.decoded = _TABLE.empty_table(), decode
+        at = pc.fill_null(pc.index_in(words, value_set=self.table.column("word")), -1).to_numpy().astype(np.int64)
+        new = words.filter(pa.array(at < 0))
+        added = [self.table]
+        for start in range(0, len(new), 10_000):
+            part = new.slice(start, 10_000)
             # The model puts a marker before each text, which stands for the word's first space.
-            part = [word[1:].decode() for word in words[start : start + 10_000]]
-            encoded = [found or [self.marker] for found in self.model.encode(part, num_threads=1)]
-            ids += [array("i", found).tobytes() for found in encoded]
-            texts += self.model.decode(encoded, num_threads=1) if decode else []
-        return ids, texts
+            encoded = self.model.encode([word[1:].decode() for word in part.to_pylist()], num_threads=1)
+            encoded = [found or [self.marker] for found in encoded]
+            ids = [array("i", found).tobytes() for found in encoded]
+            # A marked word decodes without its first space.
+            texts = [" " + text for text in self.model.decode(encoded, num_threads=1)] if decode else [None] * len(ids)
+            added.append(pa.Table.from_pydict({"word": part, "ids": ids, "text": texts}, _TABLE))
+        at[at < 0] = len(self.table) + np.arange(len(new))
+        self.table = pa.concat_tables(added).combine_chunks()
+        return at
 
     def encode(self, texts: pa.Array, decode: bool = True) -> tuple[pa.Array, pa.Array | None]:
         """The ids of each text, and the text that they decode to (None without ``decode``)."""
@@ -73,22 +89,21 @@ class Encoder:
         offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(data)])
         words = words.dictionary_encode()
-        which = words.indices.to_numpy(zero_copy_only=False)
+        which = self.positions(words.dictionary, decode)[words.indices.to_numpy(zero_copy_only=False)]
         first = np.searchsorted(starts, bounds)  # words before each text
-        ids, decoded = self.entries(words.dictionary.to_pylist(), decode)
-        data, bounds = _by_position(ids, which)
+        data, bounds = _by_position(self.table.column("ids"), which)
         ids = pa.ListArray.from_arrays(pa.array(bounds[first] // 4, pa.int32()), pa.array(data.view(np.int32)))
         if not decode:
             return ids, None
-        data, bounds = _by_position([" " + text for text in decoded], which)
+        data, bounds = _by_position(self.table.column("text"), which)
         offsets = pa.py_buffer(bounds[first])
         decoded = pa.Array.from_buffers(pa.large_string(), len(texts), [None, offsets, pa.py_buffer(data)])
         return ids, pc.utf8_slice_codeunits(decoded, 1).cast(pa.string())
 
 
-def _by_position(values: list, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _by_position(values: pa.ChunkedArray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values chosen by ``which`` in a row, as bytes, and where each begins (and the last ends)."""
-    values = pa.array(values, pa.large_binary()).take(pa.array(which))
+    values = values.combine_chunks().take(pa.array(which))
     bounds = np.frombuffer(values.buffers()[1], np.int64)[: len(which) + 1]
     data = values.buffers()[2]
     return np.frombuffer(data, np.uint8)[: bounds[-1]] if data else np.zeros(0, np.uint8), bounds
@@ -105,9 +120,11 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)
-        for batch in slices(batches, TABLE_BYTES):
+        for batch in slices(batches):
             ids, decoded = encoder.encode(batch.column("text"))
             yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "ids": ids, "decoded": decoded})
+            del ids, decoded
+            release_memory()
 
     carried = [c for c in docs.columns if c not in ("ids", "decoded")]
     rows = docs.select(F.struct(*[docs[c] for c in carried]).alias("row"), "text")
