@@ -28,7 +28,7 @@ from xxhash import xxh64_intdigest
 from pluvio.llm.common_runs import common_runs
 from pluvio.llm.components import components
 from pluvio.llm.tables import id_or_last, id_or_null, join_measured, read_table, rows_that_stay, stored, text_key
-from pluvio.llm.words import Words, run_hashes, slices
+from pluvio.llm.words import Words, release_memory, run_hashes, slices
 
 #: Words of a shingle, and the least similarity of linked sets in percent.
 SHINGLE, SIMILARITY = 5, 80
@@ -104,7 +104,10 @@ def prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
             columns |= {"n": pa.array(sizes, pa.int32()), "node": pa.array(nodes, pa.int64())}
             for name, values in (("prefix", heads), ("short_sketch", short), ("sketch", sketches)):
                 columns[name] = pa.array(values, pa.list_(pa.int64()))
+            del heads, short, sketches
             yield pa.RecordBatch.from_pydict(columns)
+            del columns, values
+            release_memory()
 
     arrays = "prefix array<bigint>, short_sketch array<bigint>, sketch array<bigint>"
     schema = f"doc bigint, key bigint, n int, node bigint, {arrays}"
@@ -231,6 +234,8 @@ def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, common: np.ndar
             found = [s.view(np.int64) for s in shingle_sets(batch.column("text"), common)]
             columns = {"node": batch.column("node"), "visits": batch.column("visits")}
             yield pa.RecordBatch.from_pydict(columns | {"shingles": pa.array(found, pa.list_(pa.int64()))})
+            del found, columns
+            release_memory()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, mine = None, np.zeros(0, np.int64)
