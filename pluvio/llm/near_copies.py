@@ -2,17 +2,24 @@
 
 A document's set holds its distinct shingles of five words. Two documents are linked
 if their sets share at least four fifths of their union, and groups are what links
-connect. All sets are put in one order with rare shingles first. Two linked sets then
-share a shingle within their prefixes, the first fifth of each. Candidates that meet
-in a prefix shingle are dropped by the sizes of their sets (length), by how many
-shingles can still be shared after the position where they met (position), and by a
-lower bound of their difference (suffix). Each pair that is left is compared once.
+connect. All sets are put in one order with rare shingles first. Two successive
+shingles of a set are a step. Linked sets share at least four shingles for each one
+that only one of them has, so somewhere two shared shingles have no other between them
+in either set: linked sets share a step, and do so within their prefixes, the first two
+fifths of each. Documents that only quote the same passage share many shingles but
+hardly a step, since their own shingles come in between; so they seldom meet.
 
 Copies with equal sets are one node. For near copies not all pairs are formed: in
-each group that meets in a shingle, all are first compared with the one that looks
-most like the origin, whose prefix shares most shingles with others. After that only
+each group that meets in a step, all are first compared with the one that looks
+most like the origin, whose prefix shares most steps with others. After that only
 pairs are compared that these links leave in different components. This finds the
 same components as comparing all pairs.
+
+For these pairs the shingles of the nodes that are left are counted, and put in order
+again with the rarest first. Linked sets share a shingle within the first fifth of each.
+Candidates are dropped by the sizes of their sets (length), by how many shingles can
+still be shared after the position where they met (position), and by a lower bound of
+their difference (suffix). Each pair that is left is compared once.
 """
 
 from __future__ import annotations
@@ -23,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from pluvio.llm.common_runs import common_runs
@@ -64,7 +72,16 @@ def shingle_sets(texts: pa.Array, common: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def prefix_length(n: int) -> int:
-    return n - (n * SIMILARITY + 99) // 100 + 1 if n else 0
+    """Steps of a set of n shingles among which is the first one that it shares with any linked set.
+
+    A shingle that only this set has breaks two of its steps, one that only the other has breaks one.
+    """
+    return 2 * n * (100 - SIMILARITY) // 100 + 1
+
+
+def prefix_steps(shingles: np.ndarray) -> np.ndarray:
+    """Hashes of the steps in the prefix of a set."""
+    return run_hashes(shingles[: prefix_length(len(shingles)) + 1], 2)
 
 
 def sketch(shingles: np.ndarray, words: int) -> np.ndarray:
@@ -97,7 +114,7 @@ def prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 seen.add(node)
                 sizes.append(len(shingles))
                 nodes.append(node)
-                heads.append(shingles[: prefix_length(len(shingles))].view(np.int64) if new else None)
+                heads.append(prefix_steps(shingles).view(np.int64) if new else None)
                 short.append(sketch(shingles, SHORT_SKETCH) if new else None)
                 sketches.append(sketch(shingles, sketch_words(len(shingles))) if new else None)
             columns = {"doc": batch.column("doc"), "key": batch.column("key")}
@@ -115,17 +132,17 @@ def prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
 
 
 def shared_postings(sets: DataFrame) -> DataFrame:
-    """shingle, node, n, at of the prefix shingles that several nodes have.
+    """step, node, n, at of the prefix steps that several nodes have.
 
-    rest: how many shingles of its prefix the node has alone.
+    rest: how many steps of its prefix the node has alone.
     """
-    rows = sets.where("prefix is not null").select("node", "n", F.posexplode("prefix").alias("at", "shingle"))
-    group = Window.partitionBy("shingle")
+    rows = sets.where("prefix is not null").select("node", "n", F.posexplode("prefix").alias("at", "step"))
+    group = Window.partitionBy("step")
     rows = rows.withColumns({"lowest": F.min("node").over(group), "highest": F.max("node").over(group)})
-    shared = rows.where("lowest != highest").select("shingle", "node", "n", "at").distinct()
-    shared = stored(shared, "shared-shingles")
+    shared = rows.where("lowest != highest").select("step", "node", "n", "at").distinct()
+    shared = stored(shared, "shared-steps")
     counts = shared.groupBy("node", "n").agg(F.count(F.lit(1)).alias("shared"))
-    prefix = F.col("n") - F.ceil(F.col("n") * SIMILARITY / 100) + 1
+    prefix = F.floor(F.col("n") * (2 * (100 - SIMILARITY)) / 100) + 1
     return join_measured(shared, stored(counts.select("node", (prefix - F.col("shared")).alias("rest")), "rests"), ["node"])
 
 
@@ -149,8 +166,8 @@ def _in_pair_prefixes() -> Column:
 
 
 def star_candidates(postings: DataFrame) -> DataFrame:
-    """Pairs of each node with the node nearest to the origin of those that share a shingle."""
-    centre = F.min(F.struct("rest", "node", "n", "at")).over(Window.partitionBy("shingle"))
+    """Pairs of each node with the node nearest to the origin of those that share a step."""
+    centre = F.min(F.struct("rest", "node", "n", "at")).over(Window.partitionBy("step"))
     pairs = postings.withColumn("centre", centre).where("node != centre.node")
     pairs = pairs.selectExpr(
         "centre.node as a", "centre.n as n_a", "centre.at as at_a", "node as b", "n as n_b", "at as at_b"
@@ -158,6 +175,35 @@ def star_candidates(postings: DataFrame) -> DataFrame:
     return pairs.where(_may_link()).select("a", "b", "n_a", "n_b").distinct()
 
 
+def open_nodes(postings: DataFrame, labels: DataFrame) -> DataFrame:
+    """node and component of the nodes that share a step with a node of another component."""
+    rows = join_measured(postings, labels, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
+    of_step = Window.partitionBy("step")
+    ends = {"lowest": F.min("component").over(of_step), "highest": F.max("component").over(of_step)}
+    return rows.withColumns(ends).where("lowest != highest").select("node", "component").distinct()
+
+
+def rare_postings(nodes: DataFrame) -> DataFrame:
+    """shingle, node, n, at of the prefix shingles that nodes of several components have.
+
+    ``nodes`` has node, component and all shingles. Here the order is by exact counts:
+    first what only one component has, then by the number of nodes that have it. Variants
+    of one text that differ too much have enough shingles of their own to fill their
+    prefixes, and never meet.
+    """
+    rows = nodes.select("node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    rows = rows.repartition("shingle").distinct()
+    group = Window.partitionBy("shingle")
+    ends = {"lowest": F.min("component").over(group), "highest": F.max("component").over(group)}
+    rows = rows.withColumns(ends | {"holders": F.count(F.lit(1)).over(group)}).where("lowest != highest")
+    rows = rows.select("shingle", "node", "n", "holders")
+    of_node = Window.partitionBy("node")
+    follows = F.row_number().over(of_node.orderBy("holders", "shingle")) - 1
+    rows = rows.withColumn("follows", follows).withColumn("several", F.count(F.lit(1)).over(of_node))
+    rows = rows.withColumn("at", (F.col("n") - F.col("several") + F.col("follows")).cast("int"))
+    return rows.where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * SIMILARITY / 100)).select("shingle", "node", "n", "at")
+
+
 def cross_candidates(postings: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs (a < b) of nodes that share a shingle, are in different components and pass the filters.
 
@@ -215,6 +261,24 @@ def _near_enough(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.where(_small_difference(_different_bits("sketch_a", "sketch_b"))).select("a", "b")
 
 
+def with_shingles(nodes: DataFrame, docs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
+    """The nodes and their shingles, cut again from the text of one document of each."""
+    names = nodes.columns
+    holder = sets.groupBy("node").agg(F.min(F.struct("doc", "key")).alias("holder"))
+    held = stored(nodes.join(holder, "node").select("holder.*", *names), "set-holders")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [s.view(np.int64) for s in shingle_sets(batch.column("text"), common)]
+            columns = {name: batch.column(name) for name in names}
+            yield pa.RecordBatch.from_pydict(columns | {"shingles": pa.array(found, pa.list_(pa.int64()))})
+            del found, columns
+            release_memory()
+
+    texts = join_measured(docs, held, ["doc", "key"]).select(*names, "text")
+    return texts.mapInArrow(cut, StructType([*nodes.schema.fields, StructField("shingles", ArrayType(LongType()))]))
+
+
 def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, common: np.ndarray) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough.
 
@@ -226,16 +290,6 @@ def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, common: np.ndar
     visits = visits.select("a", F.col("b").alias("node"), F.pmod("b", "parts").alias("part"))
     visits = visits.union(visits.select("a", F.col("a").alias("node"), "part").distinct())
     visits = visits.groupBy("node").agg(F.collect_list(F.struct("a", "part")).alias("visits"))
-    holder = sets.groupBy("node").agg(F.min(F.struct("doc", "key")).alias("holder"))
-    visits = stored(visits.join(holder, "node").select("holder.*", "node", "visits"), "set-visits")
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = [s.view(np.int64) for s in shingle_sets(batch.column("text"), common)]
-            columns = {"node": batch.column("node"), "visits": batch.column("visits")}
-            yield pa.RecordBatch.from_pydict(columns | {"shingles": pa.array(found, pa.list_(pa.int64()))})
-            del found, columns
-            release_memory()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, mine = None, np.zeros(0, np.int64)
@@ -253,8 +307,7 @@ def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, common: np.ndar
             ends = zip(*linked) if linked else ([], [])
             yield pa.RecordBatch.from_arrays([pa.array(e, pa.int64()) for e in ends], ["a", "b"])
 
-    texts = join_measured(docs, visits, ["doc", "key"]).select("node", "visits", "text")
-    sent = texts.mapInArrow(send, "node bigint, visits array<struct<a: bigint, part: bigint>>, shingles array<bigint>")
+    sent = with_shingles(visits, docs, sets, common)
     sent = sent.select(F.explode("visits").alias("visit"), "node", "shingles").select("visit.*", "node", "shingles")
     sent = sent.repartition("a", "part").sortWithinPartitions("a", "part", F.col("node") != F.col("a"))
     return sent.mapInArrow(compare, "a bigint, b bigint")
@@ -279,7 +332,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
     with_centres = stored(_near_enough(star_candidates(postings), sketches), "candidate-pairs")
     to_centres = links(with_centres)
-    others = _near_enough(cross_candidates(postings, components(to_centres), sketches), sketches)
+    labels = components(to_centres)
+    rare = rare_postings(with_shingles(open_nodes(postings, labels), docs, sets, common))
+    others = _near_enough(cross_candidates(stored(rare, "rare-shingles"), labels, sketches), sketches)
     done = with_centres.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     across = links(stored(others.join(done, ["a", "b"], "left_anti"), "candidate-pairs"))
     rows = join_measured(sets.select("doc", "key", "n", "node"), components(to_centres.union(across)), ["node"], "left")
